@@ -1,6 +1,6 @@
 """Fitted classifiers, and the model that bundles them with their feature preparation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -30,7 +30,7 @@ class Classifier:
     sigmoids: Sequence[Sigmoid] = ()
 
     def with_scores(self, prepared: DataFrame, column: str) -> DataFrame:
-        """Add an array with an uncalibrated score for each of ``codes``: a margin or a share of votes."""
+        """Add an array with a score for each of ``codes``: its share of votes or log-odds against the rest."""
         outputs = [f"_output_{i}" for i in range(len(self.parts))]
         for output, part in zip(outputs, self.parts):
             predicted = part.transform(prepared).withColumn(output, vector_to_array("rawPrediction"))
@@ -39,7 +39,7 @@ class Classifier:
         if not outputs:
             scores = "array(1D)"
         elif self.combination is Combination.SOFTMAX:
-            scores = outputs[0]
+            scores = array(_against_the_rest([f"{outputs[0]}[{label}]" for label in labels]))
         elif self.combination is Combination.ONE_AGAINST_REST:
             # Boosted trees give half the log-odds.
             scores = array(f"2 * {output}[1]" for output in outputs)
@@ -54,17 +54,21 @@ class Classifier:
         if self.sigmoids:
             log_odds = (f"{literal(s.slope)} * {x} + {literal(s.intercept)}" for s, x in zip(self.sigmoids, scores))
             masses = list(map(_logistic, log_odds))
-        elif self.combination is Combination.SOFTMAX:
-            masses = [f"exp({score} - array_max({column}))" for score in scores]
-        elif self.combination is Combination.ONE_AGAINST_REST:
-            masses = list(map(_logistic, scores))
         else:
-            masses = scores
+            masses = scores if self.combination is Combination.VOTES else list(map(_logistic, scores))
         weighed = derive(self.with_scores(prepared, column), **{column: computed_once(array(masses))})
         shares = {code: f"{mass} / {total(scores)}" for code, mass in zip(self.codes, scores)}
         return derive(weighed, **{column: array(shares.get(code, "0D") for code in range(len(CLASSES)))})
 
 
+def _against_the_rest(margins: Sequence[str]) -> Iterator[str]:
+    """Softmax margins as log-odds. A margin alone says little: only its lead over the others counts."""
+    for margin in margins:
+        others = [other for other in margins if other != margin]
+        highest = f"array_max({array(others)})"
+        yield f"{margin} - {highest} - ln({total(f'exp({other} - {highest})' for other in others)})"
+
+
 def _logistic(log_odds: str) -> str:
     # The floor keeps every mass above zero, so that the four can always be normalised.
     return f"1 / (1 + exp(-greatest({log_odds}, -700D)))"

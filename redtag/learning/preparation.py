@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redtag.errors import InvalidInput
 from redtag.functions.sql import array, literal, struct, translated
 from redtag.learning.categories import POSITIONS_SCHEMA, Categories, category_name, hot_index_column
 from redtag.learning.numeric import Figures, NumericScaling
@@ -58,7 +57,7 @@ class Preparation:
     def transform(self, patients: DataFrame) -> DataFrame:
         """Add the ``features`` vector to a batch or stream; the patients' own columns stay unchanged."""
         if not self.width:
-            raise InvalidInput("The training rows hold no value for any feature.")
+            return patients.withColumn(VECTOR, array_to_vector(F.expr("cast(array() AS array<double>)")))
         as_filed = {f"_filed_{name}": name for name in CATEGORICAL_FEATURES}
         rows = self.categories.encode(project(patients, "*", **as_filed))
         blocks = []

@@ -9,6 +9,8 @@ from redtag.sources.assessment_log import export_log, read_log
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import read_table
 
+__all__ = ["request_validate", "recent_assessments", "assessment_log_export"]
+
 RECENT_ENTRIES = 50
 
 

@@ -15,6 +15,20 @@ from redtag.sources.documents import publish_document, read_document, records
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import read_table
 
+__all__ = [
+    "expected_cost_decision",
+    "argmax_vs_cost",
+    "decision_rule_savings",
+    "confusion_matrix",
+    "confusion_wide",
+    "per_class_metrics",
+    "model_comparison",
+    "saved_metrics",
+    "best_model_metrics_json",
+    "prediction_diagnostics",
+    "sigmoid_calibration_fit",
+]
+
 _SCORE_KEY = ("score_id", "model_name", "case_id")
 
 

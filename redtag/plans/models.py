@@ -22,6 +22,22 @@ from redtag.sources.documents import publish_document, read_document
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import read_encounters, read_test, read_train
 
+__all__ = [
+    "model_logistic",
+    "model_forest",
+    "model_boosting",
+    "short_boosting",
+    "calibrated_classifier",
+    "oof_predictions",
+    "train_diagnostics",
+    "model_save_reload",
+    "field_cohort_model_score",
+    "logistic_coefficients",
+    "saved_word_importances",
+    "word_importance",
+    "feature_importance_top",
+]
+
 TOP_WORDS = 20
 TOP_FEATURES = 10
 

@@ -13,6 +13,14 @@ from redtag.session import map_concurrently
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import ENCOUNTER_TABLES, locate_table, read_as_stored, read_test
 
+__all__ = [
+    "clinical_note",
+    "note_arrival_consciousness",
+    "note_breathing_pain",
+    "note_vitals",
+    "dataset_add_descriptions",
+]
+
 logger = logging.getLogger(__name__)
 
 

@@ -24,6 +24,23 @@ from redtag.sources.tables import (
     read_train,
 )
 
+__all__ = [
+    "dataset_inspection_report",
+    "train_test_compare",
+    "leakage_check",
+    "subject_overlap",
+    "class_distribution",
+    "missing_profile",
+    "duplicate_rows",
+    "numeric_describe",
+    "feature_correlation",
+    "vitals_by_class",
+    "category_value_counts",
+    "dataset_preview",
+    "approx_distinct_profile",
+    "approx_numeric_quartiles",
+]
+
 BOX_PLOT_VITALS = ("resprate", "heartrate", "gcs_total", "o2sat")
 PREVIEW_ROWS = 5
 COMPARED_ROWS = 3

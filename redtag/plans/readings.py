@@ -10,6 +10,8 @@ from redtag.plans.inputs import load_scorer
 from redtag.sources.storage import checkpointed, output_folder, publish_table
 from redtag.sources.tables import ENCOUNTER_TABLES, read_table, read_test
 
+__all__ = ["vital_summary", "retriage_from_readings"]
+
 
 def vital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise raw bedside readings into the model's per-visit vital features."""

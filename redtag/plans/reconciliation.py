@@ -22,6 +22,17 @@ from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table
 from redtag.sources.tables import read_table
 
+__all__ = [
+    "reconcile_by_id",
+    "reconcile_by_position",
+    "reconcile_id_audit",
+    "check_row_results",
+    "check_confusion",
+    "check_predictions_report",
+    "check_unscored_upload",
+    "check_files",
+]
+
 _RATIOS = ("accuracy", "macro_f1", "weighted_f1")
 _NO_VALID_PAIRS = "'No matched pair has a triage class on both sides.'"
 

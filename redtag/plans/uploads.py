@@ -28,6 +28,18 @@ from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table, read_published
 from redtag.sources.tables import ENCOUNTER_TABLES, read_as_stored, read_table
 
+__all__ = [
+    "upload_quarantine",
+    "upload_resolve_columns",
+    "upload_schema_match",
+    "upload_standardise",
+    "upload_description_gate",
+    "description_default",
+    "upload_batch_predict",
+    "upload_results",
+    "upload_batch_report",
+]
+
 
 def _lines(spark: SparkSession, data_dir: str, uploads_path: str | None, out: str | None = None) -> DataFrame:
     if uploads_path is None:
