@@ -1,7 +1,7 @@
 """The learners that compete for the job, and how large they are grown.
 
-A learner fits one or more MLlib models on rows with ``features``, ``label`` and ``weight``, and names the
-rule by which their raw outputs combine into class scores.
+A learner sets up one or more MLlib fits on rows with ``features``, ``label`` and ``weight``, and names the
+rule by which the raw outputs of the fitted models combine into class scores.
 """
 
 import logging
@@ -10,13 +10,12 @@ from enum import StrEnum
 from importlib import import_module
 from typing import ClassVar, Protocol
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from redtag.operators.frames import derive
 from redtag.schema import SEED
-from redtag.session import map_concurrently
 
 MAX_ITERATIONS = 2000
 MIN_LEAF_ROWS = 2
@@ -25,6 +24,8 @@ MIN_LEAF_ROWS = 2
 # few smaller fits side by side finish much sooner than one large fit.
 TREES_PER_GROVE = 50
 
+Fit = tuple[Estimator, DataFrame]
+
 logger = logging.getLogger(__name__)
 
 
@@ -62,8 +63,8 @@ class Learner(Protocol):
     balanced: bool
     combination: Combination
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
-        """Fit on labels 0 to ``n_classes - 1``, whose weights sum to ``n_rows``."""
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
+        """The estimators with their rows, for labels 0 to ``n_classes - 1`` and weights that sum to ``n_rows``."""
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Logistic:
     name: ClassVar[str] = "logistic"
     combination: ClassVar[Combination] = Combination.SOFTMAX
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
         # MLlib averages the loss, so the same optimum needs the penalty divided by the total weight.
         estimator = LogisticRegression(
             family="multinomial",
@@ -86,7 +87,7 @@ class Logistic:
             maxIter=MAX_ITERATIONS,
             tol=self.tolerance,
         )
-        return [estimator.fit(rows)]
+        return [(estimator, rows)]
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,8 @@ class Forest:
     name: ClassVar[str] = "forest"
     combination: ClassVar[Combination] = Combination.VOTES
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
-        def grow(first_tree: int) -> Model:
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
+        def grove(first_tree: int) -> Estimator:
             # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
             return RandomForestClassifier(
                 numTrees=min(TREES_PER_GROVE, self.sizes.trees - first_tree),
@@ -111,9 +112,9 @@ class Forest:
                 seed=SEED + (first_tree << 32),
                 cacheNodeIds=True,
                 checkpointInterval=4,
-            ).fit(rows)
+            )
 
-        return map_concurrently(rows.sparkSession, grow, range(0, self.sizes.trees, TREES_PER_GROVE))
+        return [(grove(first_tree), rows) for first_tree in range(0, self.sizes.trees, TREES_PER_GROVE)]
 
 
 @dataclass(frozen=True)
@@ -126,17 +127,18 @@ class Boosting:
     name: ClassVar[str] = "boosting"
     combination: ClassVar[Combination] = Combination.ONE_AGAINST_REST
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
-        def boost(label: int) -> Model:
-            return GBTClassifier(
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
+        def against_the_rest(label: int) -> Fit:
+            estimator = GBTClassifier(
                 maxIter=self.sizes.boosting_steps,
                 stepSize=self.sizes.learning_rate,
                 maxDepth=self.sizes.boosting_depth,
                 weightCol="weight",
                 seed=SEED,
-            ).fit(derive(rows, label=f"double(label = {label})"))
+            )
+            return estimator, derive(rows, label=f"double(label = {label})")
 
-        return map_concurrently(rows.sparkSession, boost, range(n_classes))
+        return [against_the_rest(label) for label in range(n_classes)]
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,7 @@ class XGBoost:
     module: ClassVar[str] = "xgboost.spark"
     combination: ClassVar[Combination] = Combination.SOFTMAX
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
         estimator = import_module(self.module).SparkXGBClassifier(
             n_estimators=self.sizes.boosting_steps,
             learning_rate=self.sizes.learning_rate,
@@ -159,7 +161,7 @@ class XGBoost:
             random_state=SEED,
             num_workers=min(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism),
         )
-        return [estimator.fit(rows)]
+        return [(estimator, rows)]
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ class LightGBM:
     module: ClassVar[str] = "synapse.ml.lightgbm"
     combination: ClassVar[Combination] = Combination.SOFTMAX
 
-    def fit(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Model]:
+    def fits(self, rows: DataFrame, n_classes: int, n_rows: int) -> list[Fit]:
         estimator = import_module(self.module).LightGBMClassifier(
             objective="multiclass",
             numIterations=self.sizes.boosting_steps,
@@ -182,7 +184,7 @@ class LightGBM:
             weightCol="weight",
             seed=SEED,
         )
-        return [estimator.fit(rows)]
+        return [(estimator, rows)]
 
 
 OPTIONAL_LEARNER_NAMES = (XGBoost.name, LightGBM.name)

@@ -7,6 +7,7 @@ and is joined, by broadcast only when it has been measured to be small.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from redtag.functions.sql import literal
 from redtag.operators.frames import aggregate, derive, project
@@ -14,10 +15,14 @@ from redtag.operators.joins import Lookup
 from redtag.operators.ordering import with_place
 from redtag.operators.profiling import value_counts
 from redtag.schema import CATEGORICAL_FEATURES
+from redtag.session import broadcast_bytes
 from redtag.sources.storage import checkpointed
 
 POSITIONS_SCHEMA = "category_name string, feature string, hot_index int"
 
+# Bytes that an entry of the positions table takes beside its category's text.
+_ENTRY_OVERHEAD = 64
+
 
 def hot_index_column(feature: str) -> str:
     """The column in which ``Categories.encode`` leaves a feature's position."""
@@ -30,8 +35,13 @@ def category_name(feature: str, category: str) -> str:
 
 
 def _per_feature(counts: DataFrame) -> list[Row]:
-    commonest = "min(named_struct('rarity', -n_rows, 'category', category)).category"
-    rows = aggregate(counts, ["column_name"], mode=commonest, width="count(*)").collect()
+    rows = aggregate(
+        counts,
+        ["column_name"],
+        mode="min(named_struct('rarity', -n_rows, 'category', category)).category",
+        width="count(*)",
+        n_bytes=f"sum(octet_length(category) + {_ENTRY_OVERHEAD})",
+    ).collect()
     return sorted(rows, key=lambda row: CATEGORICAL_FEATURES.index(row.column_name))
 
 
@@ -42,33 +52,39 @@ def fit_modes(training: DataFrame) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Categories:
-    """Per feature with training values: its mode, its number of categories and their sorted positions."""
+    """Per feature with training values: its mode, the number and size of its categories, and their positions."""
 
     modes: dict[str, str]
     widths: dict[str, int]
-    positions: Lookup
+    n_bytes: dict[str, int]
+    positions: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Categories":
         """Fit all six features in one scan."""
         counts = checkpointed(value_counts(training, CATEGORICAL_FEATURES))
         features = _per_feature(counts)
-        widths = {row.column_name: row.width for row in features}
-        placed = with_place(counts, ["category"], ["column_name"], largest_group=max(widths.values(), default=0))
+        modes, widths, n_bytes = (
+            {row.column_name: row[figure] for row in features} for figure in ("mode", "width", "n_bytes")
+        )
         positions = project(
-            placed,
+            with_place(counts, ["category"], ["column_name"], largest_group=max(widths.values(), default=0)),
             category_name=category_name("column_name", "category"),
             feature="column_name",
             hot_index="int(place - 1)",
         )
-        return cls({row.column_name: row.mode for row in features}, widths, Lookup.of(positions))
+        return cls(modes, widths, n_bytes, checkpointed(positions))
 
     def encode(self, patients: DataFrame) -> DataFrame:
         """Fill the six features and add each one's position, which is null for an unseen value."""
+        allowance = broadcast_bytes(patients.sparkSession) // len(CATEGORICAL_FEATURES)
+        small = [name for name in CATEGORICAL_FEATURES if self.n_bytes.get(name, 0) <= allowance]
+        # The small features' joins have the same right side, so Spark builds one broadcast for them all.
+        shared = self.positions.where(F.col("feature").isin(small))
         patients = patients.fillna(self.modes)
         for feature in CATEGORICAL_FEATURES:
-            # All six joins have the same right side, so Spark builds a single broadcast for them.
-            table = project(self.positions.table, "category_name", **{hot_index_column(feature): "hot_index"})
+            listed = shared if feature in small else self.positions.where(f"feature = {literal(feature)}")
+            table = project(listed, "category_name", **{hot_index_column(feature): "hot_index"})
             keyed = derive(patients, category_name=category_name(literal(feature), feature))
-            patients = Lookup(table, self.positions.fits_broadcast).attach_to(keyed, ["category_name"])
+            patients = Lookup(table, fits_broadcast=feature in small).attach_to(keyed, ["category_name"])
         return patients.drop("category_name")

@@ -14,7 +14,6 @@ from redtag.learning.categories import POSITIONS_SCHEMA, Categories, category_na
 from redtag.learning.numeric import Figures, NumericScaling
 from redtag.learning.text import TextWeights
 from redtag.operators.frames import local_table, project
-from redtag.operators.joins import Lookup
 from redtag.schema import CATEGORICAL_FEATURES
 from redtag.session import concurrently
 from redtag.sources.documents import read_json, write_json
@@ -91,7 +90,7 @@ class Preparation:
 
     def slots(self) -> DataFrame:
         """What each ``slot`` of the vector holds: its ``block`` (num, cat or text) and its ``name``."""
-        positions, widths = self.categories.positions.table, self.categories.widths
+        positions, widths = self.categories.positions, self.categories.widths
         first_term = self.width - len(self.text.terms)
         fixed = local_table(
             positions.sparkSession,
@@ -126,12 +125,11 @@ class Preparation:
 
     def save(self, folder: str) -> None:
         """Write the fitted figures as JSON and the category lists as Parquet into a new folder."""
-        positions = self.categories.positions.table
+        positions = self.categories.positions
         positions.write.parquet(f"{folder}/categories")
         figures = {
             "numeric": {name: fitted._asdict() for name, fitted in self.numeric.figures.items()},
-            "modes": self.categories.modes,
-            "widths": self.categories.widths,
+            "categories": {name: getattr(self.categories, name) for name in ("modes", "widths", "n_bytes")},
             "text": asdict(self.text),
         }
         write_json(positions.sparkSession, f"{folder}/preparation.json", figures)
@@ -140,9 +138,9 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read what ``save`` wrote; the training table is not needed."""
         figures = read_json(spark, f"{folder}/preparation.json")
-        positions = Lookup.of_stored(spark.read.schema(POSITIONS_SCHEMA).parquet(f"{folder}/categories"))
+        positions = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{folder}/categories")
         return cls(
             NumericScaling({name: Figures(**fitted) for name, fitted in figures["numeric"].items()}),
-            Categories(figures["modes"], figures["widths"], positions),
+            Categories(**figures["categories"], positions=positions),
             TextWeights(**figures["text"]),
         )

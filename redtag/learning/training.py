@@ -4,7 +4,9 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from threading import Semaphore
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from redtag.errors import InvalidInput
 from redtag.functions.labels import class_code
 from redtag.functions.sql import literal, translated
 from redtag.learning.calibration import fit_sigmoids
-from redtag.learning.candidates import Learner
+from redtag.learning.candidates import Fit, Learner
 from redtag.learning.folds import INNER_FOLDS, OUTER_FOLDS, balanced_weights, labelled, with_turn, without_fold
 from redtag.learning.model import Classifier, TriageModel, with_mean_probabilities
 from redtag.learning.preparation import VECTOR, Preparation
@@ -23,19 +25,31 @@ from redtag.schema import PROBABILITIES
 from redtag.session import map_concurrently
 from redtag.sources.storage import checkpointed
 
+MAX_CONCURRENT_FITS = 16
+
 
 def deal(encounters: DataFrame) -> DataFrame:
     """The labelled rows with their ``turn``, stored once for the many fits that read them."""
     return checkpointed(with_turn(labelled(encounters)))
 
 
+def _fit_permits(stored: DataFrame) -> Semaphore:
+    """Allow as many fits at once as keep the cores busy.
+
+    Each running fit caches its own copy of the rows, so a table that fills the cluster by itself is
+    fitted on one at a time.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return Semaphore(min(max(1, 4 * cores // max(1, stored.rdd.getNumPartitions())), MAX_CONCURRENT_FITS))
+
+
 class TrainingSet:
     """Labelled rows as feature vectors, under a preparation fitted on those rows alone.
 
     Calibration needs folds, so it is available only for rows that have a ``turn``.
     """
 
-    def __init__(self, rows: DataFrame, stop_words: Sequence[str]):
+    def __init__(self, rows: DataFrame, stop_words: Sequence[str], permits: Semaphore | None = None):
         self.preparation = Preparation.fit(rows, stop_words)
         if not self.preparation.width:
             raise InvalidInput("There are no labelled rows with feature values to train on.")
@@ -44,6 +58,7 @@ class TrainingSet:
             project(self.preparation.transform(rows), VECTOR, fold=fold, code=class_code("actual_triage"))
         )
         self._sizes = self._vectors.groupBy("fold", "code").count().collect()
+        self._permits = permits or _fit_permits(self._vectors)
 
     def fit(self, learner: Learner, calibrated: bool = False) -> TriageModel:
         """Fit once on all rows or, if ``calibrated``, once per inner fold with sigmoids from that fold."""
@@ -75,7 +90,13 @@ class TrainingSet:
             F.expr(label).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(codes)}}),
             F.expr(f"{weight} AS weight"),
         )
-        return Classifier(learner.combination, codes, learner.fit(rows, len(codes), counts.total()))
+        fits = learner.fits(rows, len(codes), counts.total())
+        return Classifier(learner.combination, codes, map_concurrently(rows.sparkSession, self._run, fits))
+
+    def _run(self, fit: Fit) -> Model:
+        estimator, rows = fit
+        with self._permits:
+            return estimator.fit(rows)
 
     def _calibrate(self, members: Sequence[Classifier]) -> list[Classifier]:
         def held_out_scores(fold: int) -> DataFrame:
@@ -100,12 +121,12 @@ def out_of_fold(
 ) -> DataFrame:
     """Each row's probabilities and decision per ``model_name``, from fits that never saw its ``fold_no``.
 
-    The preparation is refitted for every fold and shared by the learners. All fits run side by side.
+    The preparation is refitted for every fold and shared by the learners.
     """
-    spark = dealt.sparkSession
+    spark, permits = dealt.sparkSession, _fit_permits(dealt)
 
     def hold_out(fold: int) -> DataFrame:
-        training = TrainingSet(without_fold(dealt, fold, n_folds), stop_words)
+        training = TrainingSet(without_fold(dealt, fold, n_folds), stop_words, permits)
         prepared = training.preparation.transform(dealt.where(f"turn % {n_folds} = {fold}"))
         held_out = prepared.selectExpr("encounter_id", "actual_triage", VECTOR)
         if len(learners) > 1:

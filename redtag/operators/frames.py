@@ -1,6 +1,7 @@
 """Small conveniences for building DataFrames from SQL expression text."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFr
     return rows.groupBy(*keys).agg(*map(F.expr, named(columns)))
 
 
+def only_value(rows: DataFrame, aggregate_expression: str) -> Any:
+    """Compute one aggregate over all rows now."""
+    return rows.selectExpr(aggregate_expression).collect()[0][0]
+
+
 def present_values(rows: DataFrame) -> dict[str, str]:
     """For each column, an expression that is null exactly where its value is missing."""
     return {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.sql import quoted, total
-from redtag.operators.frames import aggregate, derive, project, union_all
+from redtag.operators.frames import aggregate, derive, only_value, project, union_all
 from redtag.session import broadcast_bytes, task_rows
 from redtag.sources.storage import checkpointed
 
@@ -27,13 +27,9 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint and measure a table of numbers, texts and arrays of numbers."""
-        return cls.of_stored(checkpointed(table))
-
-    @classmethod
-    def of_stored(cls, stored: DataFrame) -> "Lookup":
-        """Measure a table that is already on storage."""
+        stored = checkpointed(table)
         row_bytes = total(_value_bytes(quoted(name), sql_type) for name, sql_type in stored.dtypes)
-        (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0]
+        size = only_value(stored, f"coalesce(sum({row_bytes}), 0)")
         return cls(stored, size <= broadcast_bytes(stored.sparkSession))
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redtag.operators.frames import aggregate, derive
+from redtag.functions.sql import quoted
+from redtag.operators.frames import aggregate, derive, only_value
+from redtag.operators.joins import Lookup
 from redtag.session import task_rows
 from redtag.sources.storage import checkpointed
 
@@ -17,14 +19,14 @@ def with_place(
     name: str = "place",
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add each row's 1-based place in its group; ``order_by`` must not tie within a group.
+    """Add each row's 1-based place in its group. ``within`` must not be null, nor ``order_by`` tie.
 
     Groups are measured first, unless the caller knows the ``largest_group``. If all fit a task, a window
     numbers them. Otherwise the rows are range partitioned, so that a large group spans many tasks, and
     the pieces are numbered end to end.
     """
     if largest_group is None:
-        (largest_group,) = rows.groupBy(*within).count().selectExpr("coalesce(max(count), 0)").collect()[0]
+        largest_group = only_value(rows.groupBy(*within).count(), "coalesce(max(count), 0)")
     if largest_group <= task_rows(rows.sparkSession):
         window = Window.partitionBy(*within).orderBy(*order_by)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
@@ -45,6 +47,5 @@ def number_pieces(rows: DataFrame, piece: Sequence[str], within: Sequence[str],
     sizes = aggregate(marked, keys, _first="min(_position)", _size="count(*)")
     rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(*piece)) - F.col("_size")
     shifts = sizes.select(*keys, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    same_piece = " AND ".join(f"marked.{key} <=> shifts.{key}" for key in keys)
-    joined = marked.alias("marked").join(shifts.alias("shifts"), F.expr(same_piece))
-    return joined.selectExpr("marked.*", f"_position + _shift AS {name}").drop("_position")
+    shifted = Lookup.of(shifts).attach_to(marked, keys)
+    return shifted.selectExpr(*map(quoted, rows.columns), f"_position + _shift AS {name}")

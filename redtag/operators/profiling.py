@@ -28,8 +28,9 @@ from redtag.sources.storage import checkpointed
 
 # 2^14 registers give a relative standard error of 0.8%.
 SKETCH_PRECISION = 14
+SKETCHES_PER_BUNDLE = 1000
 # The rank of an estimated quantile is off by at most one part in this many.
-RANK_ACCURACY = 10_000
+RANK_ACCURACY = 2000
 
 COLUMN_ROLES = {
     **dict.fromkeys(IDENTIFIERS, "identifier"),
@@ -40,6 +41,12 @@ COLUMN_ROLES = {
 }
 
 
+def _for_each_column(per_slot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Name the rows of a per-slot summary; a column that an empty table left without one gets nulls."""
+    listing = local_table(per_slot.sparkSession, enumerate(columns), "slot int, column_name string")
+    return listing.join(F.broadcast(per_slot), "slot", "left").drop("slot")
+
+
 def column_roles(rows: DataFrame) -> list[dict[str, str]]:
     """Each column's name, type and part in the model."""
     return [
@@ -110,20 +117,21 @@ def distinct_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
-    """Per column, the exact ``n_present`` and an ``approx_distinct``; only sketches are shuffled."""
-
-    def estimate(value: str) -> str:
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
-        return f"hll_sketch_estimate({sketch})"
+    """Per column, the exact ``n_present`` and an ``approx_distinct``; only sketches are shuffled.
 
-    values = present_values(rows).values()
-    totals = project(rows, present=array(f"count({v})" for v in values), estimates=array(map(estimate, values)))
-    return project(
-        totals.selectExpr("estimates", "posexplode(present) AS (slot, n_present)"),
-        column_name=slot_name(rows.columns),
-        n_present="n_present",
-        approx_distinct="least(estimates[slot], n_present)",
+    The tasks' sketches are merged in two steps, so that no task has to merge all those of a column.
+    """
+    hashes = array(f"if({value} IS NULL, NULL, xxhash64({value}))" for value in present_values(rows).values())
+    stacked = rows.selectExpr(f"posexplode({hashes}) AS (slot, hash)")
+    sketches = aggregate(
+        derive(stacked, bundle=f"spark_partition_id() div {SKETCHES_PER_BUNDLE}"),
+        ["slot", "bundle"],
+        n="count(hash)",
+        sketch=f"hll_sketch_agg(hash, {SKETCH_PRECISION})",
     )
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n))"
+    merged = aggregate(sketches, ["slot"], n_present="sum(n)", approx_distinct=estimate)
+    return _for_each_column(merged, rows.columns).fillna(0)
 
 
 def copy_groups(rows: DataFrame, row_id: str) -> DataFrame:
@@ -149,10 +157,8 @@ def shape(rows: DataFrame, row_id: str) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    listing = local_table(rows.sparkSession, enumerate(columns), "slot int, feature string")
-    summary = summarise(stack_numbers(rows, columns), ["slot"])
-    return listing.join(F.broadcast(summary), "slot", "left").selectExpr(
-        "feature",
+    return _for_each_column(summarise(stack_numbers(rows, columns), ["slot"]), columns).selectExpr(
+        "column_name AS feature",
         "coalesce(n_values, 0) AS n_values",
         "mean_value",
         "if(n_values > 1, sqrt(squared_error / (n_values - 1)), NULL) AS std_value",
@@ -164,23 +170,21 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count and extremes with sketched quartiles of each numeric column, in one pass."""
-    values = present_values(rows)
-    levels = literal(list(QUARTILES.values()))
-    sketched = {
-        name: (
-            f"struct(count({values[name]}) AS n, min({values[name]}) AS low, max({values[name]}) AS high, "
-            f"percentile_approx({values[name]}, {levels}, {RANK_ACCURACY}) AS quartiles)"
-        )
-        for name in columns
-    }
-    totals = project(rows, figures=array(sketched.values()))
+    sketched = aggregate(
+        stack_numbers(rows, columns),
+        ["slot"],
+        n="count(value)",
+        low="min(value)",
+        high="max(value)",
+        quartiles=f"percentile_approx(value, {literal(list(QUARTILES.values()))}, {RANK_ACCURACY})",
+    )
     return project(
-        totals.selectExpr("posexplode(figures) AS (slot, figure)"),
-        column_name=slot_name(columns),
-        n_values="figure.n",
-        min_value="figure.low",
-        **{name: f"figure.quartiles[{i}]" for i, name in enumerate(QUARTILES)},
-        max_value="figure.high",
+        _for_each_column(sketched, columns),
+        "column_name",
+        n_values="coalesce(n, 0)",
+        min_value="low",
+        **{name: f"quartiles[{i}]" for i, name in enumerate(QUARTILES)},
+        max_value="high",
     )
 
 

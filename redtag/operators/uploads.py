@@ -6,6 +6,7 @@ join, after which files of all shapes go through the same projection.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from redtag.functions.labels import triage_class
 from redtag.functions.notes import full_note
 from redtag.functions.sql import computed_once, first_match, literal
 from redtag.functions.values import finite, numeral_value, unless_missing
-from redtag.operators.frames import aggregate, derive, project
+from redtag.operators.frames import aggregate, derive, only_value, project
 from redtag.operators.joins import Lookup
 from redtag.operators.ordering import with_place
 from redtag.operators.scoring import Scorer, assess
@@ -98,8 +99,8 @@ def column_differences(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     return differences.selectExpr("upload_id", "explode(names) AS column_name", "side")
 
 
-def standardise_records(records: DataFrame, *kept: str, **further: str) -> DataFrame:
-    """Each record's key, the ``kept`` and ``further`` expressions, and its 38 typed features."""
+def standardise_records(records: DataFrame, **further: str) -> DataFrame:
+    """Each record's key, the ``further`` expressions, and its 38 typed features."""
     numbers = (
         f"transform(slice(positions, 1, {len(NUMERIC_FEATURES)}), "
         f"slot -> {numeral_value('get(fields, slot)')})"
@@ -108,7 +109,6 @@ def standardise_records(records: DataFrame, *kept: str, **further: str) -> DataF
         derive(records, numbers=computed_once(numbers)),
         *LINE_KEY,
         "positions",
-        *kept,
         **further,
         **{name: finite(f"numbers[{slot}]") for slot, name in enumerate(NUMERIC_FEATURES)},
         **{name: field(name) for name in STRING_FEATURES},
@@ -162,29 +162,35 @@ class Uploads:
             n_left_blank="if(n_described = 0, 0, n_records - n_described)",
         )
 
-    def patients(self) -> DataFrame:
-        """The records ready for any model: features, ``patient_id``, ``actual_triage`` and notes.
+    @cached_property
+    def _gate(self) -> Lookup:
+        return Lookup.of(self.note_gate().select("upload_id", "compose_notes", "n_records"))
 
-        Patients of an upload without an id column are numbered ``PAT_0001`` onward; only those uploads
-        are shuffled.
-        """
-        records = self.records()
-        identified = derive(records.where(has_column("id")), patient_id=field("id"))
-        anonymous = with_place(records.where(f"NOT {has_column('id')}"), ["line_no"], ["upload_id"])
-        numbered = derive(anonymous, patient_id="format_string('PAT_%04d', place)").drop("place")
-        return self._with_notes(
-            standardise_records(
-                identified.unionByName(numbered), "patient_id", actual_triage=triage_class(field("label"))
-            )
-        )
+    def _with_notes(self, patients: DataFrame) -> DataFrame:
+        gated = self._gate.attach_to(patients, ["upload_id"])
+        return derive(gated, **{NOTE: f"if(compose_notes, {full_note()}, {NOTE})"}).drop("compose_notes", "n_records")
 
     def assessed(self, scorer: Scorer, where: str = "true", **further: str) -> DataFrame:
         """The records that meet ``where``, scored and decided, beside the ``further`` expressions."""
         patients = standardise_records(self.records().where(where), **further)
         return assess(self._with_notes(patients) if scorer.reads_notes else patients, scorer)
 
-    def _with_notes(self, patients: DataFrame) -> DataFrame:
-        """Compose notes for the standardised records of uploads in which no record has one."""
-        gate = Lookup.of(self.note_gate().select("upload_id", "compose_notes"))
-        gated = gate.attach_to(patients, ["upload_id"])
-        return derive(gated, **{NOTE: f"if(compose_notes, {full_note()}, {NOTE})"}).drop("compose_notes")
+    def results(self, scorer: Scorer) -> DataFrame:
+        """Each record's patient id, decision, probabilities, label and note, clustered by upload.
+
+        Patients of an upload without an id column are numbered ``PAT_0001`` onward. The one shuffle that
+        numbers them also brings each upload's rows together in line order.
+        """
+        patients = standardise_records(
+            self.records(), has_id=has_column("id"), patient_id=field("id"), actual_triage=triage_class(field("label"))
+        )
+        figures = ("predicted_triage", *PROBABILITIES, "actual_triage")
+        assessed = assess(self._with_notes(patients), scorer).selectExpr(*LINE_KEY, "has_id", "patient_id", *figures, NOTE)
+        largest = only_value(self._gate.table, "coalesce(max(n_records), 0)")
+        return with_place(assessed, ["line_no"], ["upload_id"], largest_group=largest).selectExpr(
+            *LINE_KEY,
+            "if(has_id, patient_id, format_string('PAT_%04d', place)) AS patient_id",
+            *figures,
+            "predicted_triage = actual_triage AS is_correct",
+            NOTE,
+        )

@@ -207,6 +207,6 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of each vital over all bedside readings, to one rank in ten thousand."""
+    """Estimate the quartiles of each vital over all bedside readings, to one rank in two thousand."""
     readings = distinct_readings(read_table(spark, data_dir, "vital_readings"))
     return profiling.estimated_quartiles(readings, CHARTED_VITALS).withColumnRenamed("column_name", "vital")

@@ -113,22 +113,11 @@ def upload_batch_predict(
     out = output_folder(spark, output_dir)
     scorer = load_scorer(spark, data_dir, model_dir)
     uploads = Uploads(_lines(spark, data_dir, uploads_path, out))
-
-    def publish_results() -> DataFrame:
-        results = assess(uploads.patients(), scorer).selectExpr(
-            *LINE_KEY,
-            "patient_id",
-            "predicted_triage",
-            *PROBABILITIES,
-            "actual_triage",
-            "predicted_triage = actual_triage AS is_correct",
-            NOTE,
-        )
-        # Rebalancing, unlike repartitioning, splits an oversized upload between tasks.
-        clustered = results.hint("rebalance", "upload_id").sortWithinPartitions(*LINE_KEY)
-        return publish_table(clustered, f"{out}/upload_results")
-
-    stored, _ = concurrently(spark, publish_results, lambda: publish_table(uploads.bad_lines(), f"{out}/quarantine"))
+    stored, _ = concurrently(
+        spark,
+        lambda: publish_table(uploads.results(scorer), f"{out}/upload_results"),
+        lambda: publish_table(uploads.bad_lines(), f"{out}/quarantine"),
+    )
     return stored.drop(NOTE)
 
 

@@ -37,6 +37,11 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     return start_session({**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task is given before that key is split."""
     return int(spark.conf.get(TASK_ROWS, "500000"))

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import MissingInput
+from redtag.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
@@ -26,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -70,10 +71,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise MissingInput(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="redtag-")
-    if not context.getCheckpointDir():
+    file_system, location = _resolve(spark, folder)
+    if not f"{context.getCheckpointDir()}/".startswith(f"{file_system.makeQualified(location).toString()}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
