@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.errors import TriageError
 from redtag.plans import (
     assessments,
+    calibration,
     cohorts,
     decisions,
     features,
@@ -31,7 +32,7 @@ from redtag.sources.storage import output_folder, publish_table
 SHOWN_ROWS = 20
 
 _JOB_MODULES = (
-    profiles, notes, features, models, selection, submissions, decisions,
+    profiles, notes, features, models, selection, submissions, decisions, calibration,
     cohorts, uploads, reconciliation, readings, assessments, streams,
 )
 

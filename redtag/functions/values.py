@@ -1,6 +1,6 @@
 """Cleaning single values: white space, missing numbers, numerals, decimals and UTC clock times."""
 
-from redtag.functions.sql import literal
+from redtag.functions.sql import first_match, literal
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = "".join(
@@ -48,9 +48,12 @@ def is_numeral(text: str) -> str:
 def numeral_value(field: str) -> str:
     """The number that a possibly padded CSV field spells, else null.
 
-    A plain cast would not do: Spark reads ``98.6F`` and ``0x1p3`` as numbers.
+    A plain cast would not do: Spark reads ``98.6F`` and ``0x1p3`` as numbers. Trimming is the
+    costly part, so it is tried second.
     """
-    return f"if({field} RLIKE {_PADDED_NUMERAL}, cast({trimmed(field)} AS double), NULL)"
+    bare = (is_numeral(field), f"double({field})")
+    padded = (f"{field} RLIKE {_PADDED_NUMERAL}", f"double({trimmed(field)})")
+    return first_match([bare, padded])
 
 
 def rounded(number: str, decimals: int) -> str:

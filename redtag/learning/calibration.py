@@ -36,6 +36,11 @@ class Sigmoid(NamedTuple):
     intercept: float
 
 
+def logistic(log_odds: str) -> str:
+    """The probability for an expression of log-odds, kept above zero so that it can be normalised."""
+    return f"1 / (1 + exp(-greatest({log_odds}, -700D)))"
+
+
 class _Descent:
     """A damped Newton search that is told the sums at each ``trial`` point it proposes."""
 

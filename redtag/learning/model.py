@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import InvalidInput, MissingInput
 from redtag.functions.sql import array, computed_once, literal, total
-from redtag.learning.calibration import Sigmoid
+from redtag.learning.calibration import Sigmoid, logistic
 from redtag.learning.candidates import Combination
 from redtag.learning.preparation import VECTOR, Preparation
 from redtag.operators.frames import derive
@@ -53,9 +53,9 @@ class Classifier:
         scores = [f"{column}[{label}]" for label in range(len(self.codes))]
         if self.sigmoids:
             log_odds = (f"{literal(s.slope)} * {x} + {literal(s.intercept)}" for s, x in zip(self.sigmoids, scores))
-            masses = list(map(_logistic, log_odds))
+            masses = list(map(logistic, log_odds))
         else:
-            masses = scores if self.combination is Combination.VOTES else list(map(_logistic, scores))
+            masses = scores if self.combination is Combination.VOTES else list(map(logistic, scores))
         weighed = derive(self.with_scores(prepared, column), **{column: computed_once(array(masses))})
         shares = {code: f"{mass} / {total(scores)}" for code, mass in zip(self.codes, scores)}
         return derive(weighed, **{column: array(shares.get(code, "0D") for code in range(len(CLASSES)))})
@@ -69,11 +69,6 @@ def _against_the_rest(margins: Sequence[str]) -> Iterator[str]:
         yield f"{margin} - {highest} - ln({total(f'exp({other} - {highest})' for other in others)})"
 
 
-def _logistic(log_odds: str) -> str:
-    # The floor keeps every mass above zero, so that the four can always be normalised.
-    return f"1 / (1 + exp(-greatest({log_odds}, -700D)))"
-
-
 def with_mean_probabilities(prepared: DataFrame, members: Sequence[Classifier]) -> DataFrame:
     """Add the four probability columns, averaged over ``members``."""
     columns = [f"_member_{i}" for i in range(len(members))]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.errors import InvalidInput
-from redtag.functions.sql import computed_once, literal, struct
+from redtag.functions.sql import literal
 from redtag.operators.frames import aggregate, derive, project
 from redtag.schema import NOTE
 
@@ -34,7 +34,7 @@ def with_terms(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     if stop_words:
         words = f"filter({words}, word -> word NOT IN ({', '.join(map(literal, stop_words))}))"
     pairs = "transform(slice(_words, 2, array_size(_words)), (word, i) -> concat(_words[i], ' ', word))"
-    return derive(derive(notes, _words=computed_once(words)), terms=f"concat(_words, {pairs})").drop("_words")
+    return derive(derive(notes, _words=words), terms=f"concat(_words, {pairs})").drop("_words")
 
 
 def term_counts(notes: DataFrame, stop_words: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +42,12 @@ def term_counts(notes: DataFrame, stop_words: Sequence[str], kept: Sequence[str]
 
     Equal terms are neighbours once a note's terms are sorted, so counting needs no shuffle.
     """
-    ordered = project(with_terms(notes, stop_words), *kept, terms=computed_once("sort_array(terms)"))
-    run_ends = "filter(transform(terms, (term, i) -> if(term = get(terms, i + 1), -1, i)), i -> i >= 0)"
-    run = struct({"term": "terms[last]", "n_occurrences": "bigint(last - coalesce(get(run_ends, i - 1), -1))"})
-    return derive(ordered, run_ends=run_ends).selectExpr(*kept, f"inline(transform(run_ends, (last, i) -> {run}))")
+    ordered = project(with_terms(notes, stop_words), *kept, terms="sort_array(terms)")
+    is_run_end = "NOT get(terms, i) <=> get(terms, i + 1)"
+    marked = derive(ordered, bounds=f"filter(sequence(-1, array_size(terms) - 1), i -> {is_run_end})")
+    # The outer form keeps Catalyst from adding an emptiness filter that would split every note again.
+    runs = marked.selectExpr("*", "posexplode_outer(bounds) AS (run, last)").where("run > 0")
+    return project(runs, *kept, term="terms[last]", n_occurrences="bigint(last - bounds[run - 1])")
 
 
 def vocabulary(notes: DataFrame, stop_words: Sequence[str], size: int = VOCABULARY_SIZE) -> DataFrame:

@@ -22,17 +22,25 @@ def with_place(
     """Add each row's 1-based place in its group. ``within`` must not be null, nor ``order_by`` tie.
 
     Groups are measured first, unless the caller knows the ``largest_group``. If all fit a task, a window
-    numbers them. Otherwise the rows are range partitioned, so that a large group spans many tasks, and
-    the pieces are numbered end to end.
+    numbers them. Otherwise groups are cut into ordered pieces that are numbered end to end: by arithmetic
+    where the order is a line or row number, else by range partitioning.
     """
-    if largest_group is None:
-        largest_group = only_value(rows.groupBy(*within).count(), "coalesce(max(count), 0)")
-    if largest_group <= task_rows(rows.sparkSession):
-        window = Window.partitionBy(*within).orderBy(*order_by)
-        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
+    limit = task_rows(rows.sparkSession)
+    if (_largest_group(rows, within) if largest_group is None else largest_group) <= limit:
+        return rows.withColumn(name, _row_number(within, order_by))
+
+    key, *further = order_by
+    if not further and isinstance(key, str) and dict(rows.dtypes)[key] == "bigint":
+        cut, keys = derive(rows, _piece=f"{key} div {limit}"), [*within, "_piece"]
+        sizes = checkpointed(aggregate(cut, keys, _size="count(*)"))
+        # Very sparse numbers give almost a piece per row, and then range partitioning does better.
+        if _largest_group(sizes, within) <= limit:
+            shifts = Lookup.of(sizes.select(*keys, _rows_before(within, ["_piece"]).alias("_shift")))
+            place = F.col("_shift") + _row_number(keys, order_by)
+            return shifts.attach_to(cut, keys).select(*map(quoted, rows.columns), place.alias(name))
+
     ranged = rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by)
-    pieces = derive(ranged, _piece="spark_partition_id()")
-    return number_pieces(pieces, ["_piece"], within, name).drop("_piece")
+    return number_pieces(derive(ranged, _piece="spark_partition_id()"), ["_piece"], within, name).drop("_piece")
 
 
 def number_pieces(rows: DataFrame, piece: Sequence[str], within: Sequence[str], name: str) -> DataFrame:
@@ -45,7 +53,18 @@ def number_pieces(rows: DataFrame, piece: Sequence[str], within: Sequence[str],
     marked = checkpointed(derive(rows, _position="monotonically_increasing_id()"))
     keys = [*within, *piece]
     sizes = aggregate(marked, keys, _first="min(_position)", _size="count(*)")
-    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(*piece)) - F.col("_size")
-    shifts = sizes.select(*keys, (rows_before + 1 - F.col("_first")).alias("_shift"))
+    shifts = sizes.select(*keys, (_rows_before(within, piece) + 1 - F.col("_first")).alias("_shift"))
     shifted = Lookup.of(shifts).attach_to(marked, keys)
     return shifted.selectExpr(*map(quoted, rows.columns), f"_position + _shift AS {name}")
+
+
+def _largest_group(rows: DataFrame, within: Sequence[str]) -> int:
+    return only_value(rows.groupBy(*within).count(), "coalesce(max(count), 0)")
+
+
+def _row_number(within: Sequence[str], order_by: Sequence[str | Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order_by)).cast("bigint")
+
+
+def _rows_before(within: Sequence[str], piece: Sequence[str]) -> Column:
+    return F.sum("_size").over(Window.partitionBy(*within).orderBy(*piece)) - F.col("_size")

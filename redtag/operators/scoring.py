@@ -6,7 +6,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 
 from redtag.errors import InvalidInput, MissingInput
-from redtag.functions.sql import literal, total
+from redtag.functions.sql import inline, literal, total
 from redtag.functions.values import finite
 from redtag.operators.decisions import at_decimals, with_decision
 from redtag.operators.frames import derive
@@ -63,9 +63,11 @@ class LinearScorer:
         # Subtracting the largest sum keeps a sensor spike from overflowing the exponential.
         odds = {f"_odds{name}": f"exp({name} - greatest({', '.join(sums)}))" for name in sums}
         shares = {name: f"{share} / {total(odds)}" for name, share in zip(PROBABILITIES, odds)}
-        for step in (inputs, sums, odds, shares):
+        patients = patients.drop(*PROBABILITIES)
+        for step in (inputs, sums, odds):
             patients = derive(patients, **step)
-        return patients.drop(*inputs, *sums, *odds)
+        # The generator stops a later filter, which would otherwise be given a copy of every step.
+        return patients.selectExpr(f"* EXCEPT ({', '.join([*inputs, *sums, *odds])})", inline([shares]))
 
 
 def assess(patients: DataFrame, scorer: Scorer, decimals: int = 6) -> DataFrame:

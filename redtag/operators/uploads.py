@@ -106,7 +106,7 @@ def standardise_records(records: DataFrame, **further: str) -> DataFrame:
         f"slot -> {numeral_value('get(fields, slot)')})"
     )
     typed = project(
-        derive(records, numbers=computed_once(numbers)),
+        derive(records, numbers=numbers),
         *LINE_KEY,
         "positions",
         **further,

@@ -6,6 +6,7 @@ from redtag.plans.shared_sql import (
     ENCOUNTERS,
     FIELD_CASUALTIES,
     FIELD_FEATURES,
+    LABELLED_TRAIN,
     class_of,
     each,
     not_missing,
@@ -52,3 +53,25 @@ SELECT cohort, triage_class, count(*) FILTER (predicted_triage = triage_class) A
 FROM results LEFT JOIN {COSTS} USING (actual_triage, predicted_triage), {CLASSES}
 GROUP BY cohort, triage_class
 """
+
+TRIAGE_BASELINES_SQL = f"""
+WITH decisions AS (
+    SELECT 'model' AS method, actual_triage, predicted_triage FROM {scored(FIELD_CASUALTIES, FIELD_FEATURES)}
+    UNION ALL SELECT 'start_rules', actual_triage, predicted_triage FROM {_RULED}
+    UNION ALL SELECT 'always_' || lower(triage_class), actual_triage, triage_class FROM {_RULED}, {CLASSES})
+SELECT method, count(*) AS n_rows, avg((cost = 0)::INT) AS accuracy,
+       coalesce(avg((cost = 0)::INT) FILTER (actual_triage = 'RED'), 0) AS red_recall,
+       sum(cost)::BIGINT AS total_cost, avg(cost) AS cost_per_patient
+FROM decisions JOIN {COSTS} USING (actual_triage, predicted_triage) GROUP BY ALL
+"""
+
+SUBGROUP_COSTS_SQL = f"""
+SELECT attribute, nullif(upper({trim('answer')}), '') AS subgroup, count(*) AS n_rows,
+       avg((cost = 0)::INT) AS accuracy, avg(cost) AS cost_per_patient,
+       count(*) FILTER (actual_triage = 'RED') AS n_red,
+       avg((cost = 0)::INT) FILTER (actual_triage = 'RED') AS red_recall
+FROM (SELECT unnest(['gender', 'race', 'arrival_transport']) AS attribute,
+             unnest([gender, race, arrival_transport]) AS answer, triage_class AS actual_triage, predicted_triage
+      FROM {scored(LABELLED_TRAIN)})
+JOIN {COSTS} USING (actual_triage, predicted_triage) GROUP BY ALL
+"""

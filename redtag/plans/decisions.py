@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.functions.labels import class_code, triage_class
 from redtag.functions.sql import array
 from redtag.functions.values import rounded
-from redtag.learning.calibration import fit_sigmoids
 from redtag.learning.folds import labelled
 from redtag.operators import metrics
 from redtag.operators.decisions import HAS_PROBABILITIES, cost_matrix_document, with_decision, with_likeliest
-from redtag.operators.frames import aggregate, derive, local_table, project
-from redtag.schema import CLASSES, EXPECTED_COSTS, LABEL, PROBABILITIES
+from redtag.operators.frames import aggregate, derive, project
+from redtag.schema import CLASSES, EXPECTED_COSTS, LABEL
 from redtag.sources.documents import publish_document, read_document, records
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import read_table
@@ -26,7 +25,6 @@ __all__ = [
     "saved_metrics",
     "best_model_metrics_json",
     "prediction_diagnostics",
-    "sigmoid_calibration_fit",
 ]
 
 _SCORE_KEY = ("score_id", "model_name", "case_id")
@@ -147,17 +145,3 @@ def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.diagnostics(decided, ["model_name"]).selectExpr(
         "model_name", "triage_class", "n_decided", "100D * n_decided / n_scored AS decided_pct", "mean_probability"
     )
-
-
-def sigmoid_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a sigmoid calibration curve for each model and class from its held-out probabilities."""
-    cases = project(
-        labelled(_usable_scores(spark, data_dir)), "model_name", *PROBABILITIES, actual=class_code("actual_triage")
-    )
-    by_class = cases.selectExpr("model_name", "actual", f"posexplode({array(PROBABILITIES)}) AS (code, score)")
-    curves = fit_sigmoids(derive(by_class, positive="actual = code"), ["model_name", "code"])
-    return local_table(
-        spark,
-        [(model, CLASSES[code], *curve) for (model, code), curve in curves.items()],
-        "model_name string, triage_class string, n_positive bigint, n_negative bigint, slope double, intercept double",
-    )

@@ -19,7 +19,7 @@ from redtag.plans.cohorts import score_cohort
 from redtag.plans.inputs import load_stop_words
 from redtag.schema import NOTE, NUMERIC_FEATURES, PROBABILITIES
 from redtag.sources.documents import publish_document, read_document
-from redtag.sources.storage import output_folder, publish_table
+from redtag.sources.storage import current_version, output_folder, publish_table
 from redtag.sources.tables import read_encounters, read_test, read_train
 
 __all__ = [
@@ -54,6 +54,14 @@ def fit_model(spark: SparkSession, data_dir: str, learner: Learner, calibrated:
     return TrainingSet(rows, load_stop_words(spark, data_dir)).fit(learner, calibrated)
 
 
+def starter_model(spark: SparkSession, data_dir: str, out: str) -> str:
+    """The folder of the model saved in ``out``; a logistic model is trained first if there is none."""
+    path = f"{out}/model"
+    if current_version(spark, path) is None:
+        fit_model(spark, data_dir, Logistic(balanced=False)).save(spark, path)
+    return path
+
+
 def _probabilities(spark: SparkSession, data_dir: str, learner: Learner, calibrated: bool = False) -> DataFrame:
     scored = fit_model(spark, data_dir, learner, calibrated).score(read_encounters(spark, data_dir))
     return scored.selectExpr("dataset", "encounter_id", *PROBABILITIES)

@@ -21,6 +21,7 @@ from redtag.operators.uploads import (
     standardise_records,
 )
 from redtag.plans.inputs import load_scorer
+from redtag.plans.models import starter_model
 from redtag.schema import CLASSES, FEATURES, IDENTIFIERS, LABEL, NOTE, PROBABILITIES
 from redtag.session import concurrently
 from redtag.sources.csv_files import read_uploaded_files
@@ -36,6 +37,7 @@ __all__ = [
     "upload_description_gate",
     "description_default",
     "upload_batch_predict",
+    "upload_model_predict",
     "upload_results",
     "upload_batch_report",
 ]
@@ -121,6 +123,17 @@ def upload_batch_predict(
     return stored.drop(NOTE)
 
 
+def upload_model_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, uploads_path: str | None = None
+) -> DataFrame:
+    """Score the uploads with the output folder's model, which also weighs complaints and notes.
+
+    A logistic model is trained first if the folder has none.
+    """
+    out = output_folder(spark, output_dir)
+    return upload_batch_predict(spark, data_dir, out, uploads_path, starter_model(spark, data_dir, out))
+
+
 def upload_results(spark: SparkSession, output_dir: str, upload_id: int) -> DataFrame:
     """Serve one upload's stored results, notes included, in the order of its lines."""
     stored = read_published(spark, f"{output_dir}/upload_results")

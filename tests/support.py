@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -73,6 +75,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def published_files(spark: SparkSession, path: str) -> list[Path]:
     """The data files of a published result, in name order."""
     return sorted(Path(current_version(spark, path)).glob("part-*"))
