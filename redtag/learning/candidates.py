@@ -8,6 +8,7 @@ import logging
 from dataclasses import dataclass
 from enum import StrEnum
 from importlib import import_module
+from math import ceil
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator
@@ -20,6 +21,10 @@ from redtag.schema import SEED
 MAX_ITERATIONS = 2000
 MIN_LEAF_ROWS = 2
 
+# A forest is shipped to every task that scores with it, so its size must not follow the data's. Beyond
+# 32,768 rows the smallest leaf grows in proportion instead.
+MAX_LEAVES_PER_TREE = 1 << 14
+
 # A forest is grown as several groves at once. MLlib ships all open nodes of a fit with every task, so a
 # few smaller fits side by side finish much sooner than one large fit.
 TREES_PER_GROVE = 50
@@ -106,7 +111,7 @@ class Forest:
             return RandomForestClassifier(
                 numTrees=min(TREES_PER_GROVE, self.sizes.trees - first_tree),
                 maxDepth=self.sizes.tree_depth,
-                minInstancesPerNode=MIN_LEAF_ROWS,
+                minInstancesPerNode=max(MIN_LEAF_ROWS, ceil(n_rows / MAX_LEAVES_PER_TREE)),
                 featureSubsetStrategy="sqrt",
                 weightCol="weight",
                 seed=SEED + (first_tree << 32),

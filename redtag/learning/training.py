@@ -7,7 +7,7 @@ from functools import partial
 from threading import Semaphore
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redtag.errors import InvalidInput
@@ -27,20 +27,26 @@ from redtag.sources.storage import checkpointed
 
 MAX_CONCURRENT_FITS = 16
 
+# Every task of a fit sends back statistics as large as the model, so a fit wants few, large tasks.
+MIN_ROWS_PER_FIT_TASK = 20_000
+
 
 def deal(encounters: DataFrame) -> DataFrame:
     """The labelled rows with their ``turn``, stored once for the many fits that read them."""
     return checkpointed(with_turn(labelled(encounters)))
 
 
-def _fit_permits(stored: DataFrame) -> Semaphore:
+def _fit_tasks(stored: DataFrame, n_rows: int) -> int:
+    return max(1, min(stored.rdd.getNumPartitions(), n_rows // MIN_ROWS_PER_FIT_TASK))
+
+
+def _fit_permits(spark: SparkSession, tasks_per_fit: int) -> Semaphore:
     """Allow as many fits at once as keep the cores busy.
 
     Each running fit caches its own copy of the rows, so a table that fills the cluster by itself is
     fitted on one at a time.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return Semaphore(min(max(1, 4 * cores // max(1, stored.rdd.getNumPartitions())), MAX_CONCURRENT_FITS))
+    return Semaphore(min(max(1, 2 * spark.sparkContext.defaultParallelism // tasks_per_fit), MAX_CONCURRENT_FITS))
 
 
 class TrainingSet:
@@ -54,11 +60,12 @@ class TrainingSet:
         if not self.preparation.width:
             raise InvalidInput("There are no labelled rows with feature values to train on.")
         fold = f"int(turn % {INNER_FOLDS})" if "turn" in rows.columns else "0"
-        self._vectors = checkpointed(
-            project(self.preparation.transform(rows), VECTOR, fold=fold, code=class_code("actual_triage"))
-        )
-        self._sizes = self._vectors.groupBy("fold", "code").count().collect()
-        self._permits = permits or _fit_permits(self._vectors)
+        prepared = self.preparation.transform(rows)
+        vectors = checkpointed(project(prepared, VECTOR, fold=fold, code=class_code("actual_triage")))
+        self._sizes = vectors.groupBy("fold", "code").count().collect()
+        n_tasks = _fit_tasks(vectors, sum(size["count"] for size in self._sizes))
+        self._vectors = vectors.coalesce(n_tasks)
+        self._permits = permits or _fit_permits(rows.sparkSession, n_tasks)
 
     def fit(self, learner: Learner, calibrated: bool = False) -> TriageModel:
         """Fit once on all rows or, if ``calibrated``, once per inner fold with sigmoids from that fold."""
@@ -123,7 +130,8 @@ def out_of_fold(
 
     The preparation is refitted for every fold and shared by the learners.
     """
-    spark, permits = dealt.sparkSession, _fit_permits(dealt)
+    spark = dealt.sparkSession
+    permits = _fit_permits(spark, _fit_tasks(dealt, dealt.count()))
 
     def hold_out(fold: int) -> DataFrame:
         training = TrainingSet(without_fold(dealt, fold, n_folds), stop_words, permits)

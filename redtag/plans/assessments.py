@@ -7,7 +7,7 @@ from redtag.operators.requests import validate_requests
 from redtag.schema import NOTE, PROBABILITIES
 from redtag.sources.assessment_log import export_log, read_log
 from redtag.sources.storage import output_folder, publish_table
-from redtag.sources.tables import read_table
+from redtag.sources.tables import read_spread
 
 __all__ = ["request_validate", "recent_assessments", "assessment_log_export"]
 
@@ -19,7 +19,7 @@ def request_validate(spark: SparkSession, data_dir: str, output_dir: str | None
 
     One pass stores both: typed features under ``accepted=true``, body and reason under ``accepted=false``.
     """
-    requests = read_table(spark, data_dir, "triage_requests").dropDuplicates(["request_id"])
+    requests = read_spread(spark, data_dir, "triage_requests").distinct()
     path = f"{output_folder(spark, output_dir)}/requests"
     stored = publish_table(validate_requests(requests), path, partition_by="accepted")
     return stored.selectExpr("request_id", "accepted", "reason", "bad_fields")

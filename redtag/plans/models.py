@@ -1,7 +1,6 @@
 """Training one kind of model and looking at what it predicts and has learned."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,6 @@ __all__ = [
     "model_logistic",
     "model_forest",
     "model_boosting",
-    "short_boosting",
     "calibrated_classifier",
     "oof_predictions",
     "train_diagnostics",
@@ -41,15 +39,12 @@ __all__ = [
 TOP_WORDS = 20
 TOP_FEATURES = 10
 
-# A tenth of the steps at a higher rate, for a tenth of the passes over the rows.
-SHORT_BOOSTING = replace(PRODUCTION_SIZES, boosting_steps=30, learning_rate=0.3)
-
 logger = logging.getLogger(__name__)
 
 
 def fit_model(spark: SparkSession, data_dir: str, learner: Learner, calibrated: bool = False) -> TriageModel:
     """Fit feature preparation and one learner on all labelled training rows."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir, spread=not calibrated)
     rows = deal(train) if calibrated else labelled(train)
     return TrainingSet(rows, load_stop_words(spark, data_dir)).fit(learner, calibrated)
 
@@ -63,7 +58,7 @@ def starter_model(spark: SparkSession, data_dir: str, out: str) -> str:
 
 
 def _probabilities(spark: SparkSession, data_dir: str, learner: Learner, calibrated: bool = False) -> DataFrame:
-    scored = fit_model(spark, data_dir, learner, calibrated).score(read_encounters(spark, data_dir))
+    scored = fit_model(spark, data_dir, learner, calibrated).score(read_encounters(spark, data_dir, spread=True))
     return scored.selectExpr("dataset", "encounter_id", *PROBABILITIES)
 
 
@@ -82,11 +77,6 @@ def model_boosting(spark: SparkSession, data_dir: str, sizes: Sizes = PRODUCTION
     return _probabilities(spark, data_dir, Boosting(sizes))
 
 
-def short_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the boosted trees on a short schedule and give class probabilities for train and test."""
-    return model_boosting(spark, data_dir, SHORT_BOOSTING)
-
-
 def calibrated_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic classifier with cross-fitted sigmoid calibration and score train and test."""
     return _probabilities(spark, data_dir, Logistic(), calibrated=True)

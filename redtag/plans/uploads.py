@@ -27,7 +27,7 @@ from redtag.session import concurrently
 from redtag.sources.csv_files import read_uploaded_files
 from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table, read_published
-from redtag.sources.tables import ENCOUNTER_TABLES, read_as_stored, read_table
+from redtag.sources.tables import ENCOUNTER_TABLES, read_as_stored, read_spread
 
 __all__ = [
     "upload_quarantine",
@@ -45,7 +45,7 @@ __all__ = [
 
 def _lines(spark: SparkSession, data_dir: str, uploads_path: str | None, out: str | None = None) -> DataFrame:
     if uploads_path is None:
-        return read_table(spark, data_dir, "upload_lines")
+        return read_spread(spark, data_dir, "upload_lines")
     lines = read_uploaded_files(spark, uploads_path)
     if out:
         publish_table(lines.select("upload_id", "file_name").distinct(), f"{out}/upload_files")

@@ -98,6 +98,6 @@ def read_uploaded_files(spark: SparkSession, path: str) -> DataFrame:
 def _require_files(spark: SparkSession, path: str) -> DataFrame:
     if exists(spark, path):
         lines = spark.read.text(path)
-        if len(lines.inputFiles()) > 0:
+        if not lines.isEmpty():
             return lines
     raise MissingInput(f"There are no CSV files at {path}.")

@@ -11,13 +11,15 @@ from redtag.errors import MissingInput
 from redtag.operators.frames import project, tagged_union
 from redtag.schema import TABLES, ddl
 from redtag.sources.csv_files import in_file_order, read_csv, typed_fields
-from redtag.sources.storage import current_version, exists
+from redtag.sources.storage import current_version, exists, stored_bytes
 
 ENCOUNTER_TABLES = {"train": "train_encounters", "test": "test_encounters"}
 
 # Row ids that only record file order, and are given on loading to a CSV file that lacks them.
 _FILE_ORDER_IDS = ("encounter_id", "casualty_id", "log_id", "score_id")
 
+_BYTES_WORTH_A_TASK = 128 << 10
+
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The path of a table's files; None if the folder has no such table."""
@@ -41,6 +43,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that is costly per row, such as parsing or splitting text.
+
+    Spark sizes its splits for cheap scans, so a table of a few megabytes would keep only one core busy.
+    Such a table is shuffled over the cores; one that already has enough splits is left as it is.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_splits = rows.rdd.getNumPartitions()
+    if n_splits >= cores:
+        return rows
+    wanted = min(cores, stored_bytes(spark, require_table(spark, data_dir, name)) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(wanted, *rows.columns[:2]) if wanted > 2 * n_splits else rows
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` in the declared columns and types of the table ``name``."""
     stored = set(rows.columns)
@@ -64,16 +80,17 @@ def load_csv_table(texts: DataFrame, name: str) -> DataFrame:
     return typed_fields(texts, columns)
 
 
-def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_train(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The labelled visits."""
-    return read_table(spark, data_dir, ENCOUNTER_TABLES["train"])
+    return (read_spread if spread else read_table)(spark, data_dir, ENCOUNTER_TABLES["train"])
 
 
-def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_test(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The visits to be predicted."""
-    return read_table(spark, data_dir, ENCOUNTER_TABLES["test"])
+    return (read_spread if spread else read_table)(spark, data_dir, ENCOUNTER_TABLES["test"])
 
 
-def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_encounters(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Both encounter tables as one, told apart by ``dataset``."""
-    return tagged_union("dataset", {key: read_table(spark, data_dir, name) for key, name in ENCOUNTER_TABLES.items()})
+    tables = {"train": read_train(spark, data_dir, spread), "test": read_test(spark, data_dir, spread)}
+    return tagged_union("dataset", tables)
