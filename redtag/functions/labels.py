@@ -17,8 +17,8 @@ def clean_label(label: str) -> str:
 
 
 def triage_class(label: str) -> str:
-    """The class that a raw label names; null for any other label."""
-    return translated(clean_label(label), {name: name for name in CLASSES})
+    """The class that a raw label names; null for any other label. Only untidy labels pay for cleaning."""
+    return f"if({is_class(label)}, {label}, {translated(clean_label(label), {name: name for name in CLASSES})})"
 
 
 def class_code(name: str) -> str:

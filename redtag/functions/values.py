@@ -4,7 +4,10 @@ from redtag.functions.sql import first_match, literal
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+    chr(code)
+    for code in (
+        *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
 )
 
 # The ways in which CSV files spell a missing value.

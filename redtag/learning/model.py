@@ -112,7 +112,8 @@ class TriageModel:
                 lambda: self.preparation.save(folder),
                 lambda: map_concurrently(spark, save_member, range(len(members))),
             )
-            write_json(spark, f"{folder}/model.json", {"name": self.name, "classes": self.class_order, "members": members})
+            contents = {"name": self.name, "classes": self.class_order, "members": members}
+            write_json(spark, f"{folder}/model.json", contents)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TriageModel":

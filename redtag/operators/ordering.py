@@ -1,4 +1,4 @@
-"""Numbering rows in order without sending a large group through one task."""
+"""Picking and numbering rows in order without sending a large group through one task."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,18 @@ from redtag.session import task_rows
 from redtag.sources.storage import checkpointed
 
 
+def first_rows(rows: DataFrame, row_id: str, n_rows: int, from_end: bool = False) -> DataFrame:
+    """The rows with the smallest, or largest, values of a unique id.
+
+    The cut-off is found from the id column alone and pushed into a second scan, so the other columns are
+    read only from the few row groups that hold a wanted row.
+    """
+    order = F.desc(row_id) if from_end else F.asc(row_id)
+    ids = rows.select(row_id).orderBy(order).limit(n_rows)
+    cut_off = ids.select(F.min(row_id) if from_end else F.max(row_id)).scalar()
+    return rows.where(F.col(row_id) >= cut_off if from_end else F.col(row_id) <= cut_off).orderBy(order).limit(n_rows)
+
+
 def with_place(
     rows: DataFrame,
     order_by: Sequence[str | Column],

@@ -32,7 +32,7 @@ def _with_sent_fields(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Judge each request and read its 38 features as sent; aliases and unknown keys are ignored.
+    """Check each request and read its 38 features as sent; aliases and unknown keys are ignored.
 
     ``reason`` is ``bad_json``, ``bad_number``, ``gcs_range`` or null, and ``bad_fields`` names the
     features behind it. ``request_body`` is kept for rejected requests only. ``subject_id`` falls back on

@@ -185,7 +185,8 @@ class Uploads:
             self.records(), has_id=has_column("id"), patient_id=field("id"), actual_triage=triage_class(field("label"))
         )
         figures = ("predicted_triage", *PROBABILITIES, "actual_triage")
-        assessed = assess(self._with_notes(patients), scorer).selectExpr(*LINE_KEY, "has_id", "patient_id", *figures, NOTE)
+        kept = (*LINE_KEY, "has_id", "patient_id", *figures, NOTE)
+        assessed = assess(self._with_notes(patients), scorer).selectExpr(*kept)
         largest = only_value(self._gate.table, "coalesce(max(n_records), 0)")
         return with_place(assessed, ["line_no"], ["upload_id"], largest_group=largest).selectExpr(
             *LINE_KEY,

@@ -1,8 +1,8 @@
 """Single-patient requests and the log of their assessments, as batch jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from redtag.operators.ordering import first_rows
 from redtag.operators.requests import validate_requests
 from redtag.schema import NOTE, PROBABILITIES
 from redtag.sources.assessment_log import export_log, read_log
@@ -28,7 +28,7 @@ def request_validate(spark: SparkSession, data_dir: str, output_dir: str | None
 def recent_assessments(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Show the last 50 entries of the assessment log together with its total size."""
     log = read_log(spark, data_dir, log_dir)
-    latest = log.orderBy(F.desc("log_id")).limit(RECENT_ENTRIES).selectExpr(
+    latest = first_rows(log, "log_id", RECENT_ENTRIES, from_end=True).selectExpr(
         "log_id",
         "assessed_at",
         "subject_id",

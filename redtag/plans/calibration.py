@@ -80,7 +80,9 @@ def calibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     joined = with_decision(cases).join(F.broadcast(for_other_half), ["model_name", "half"], "left")
     before = derive(joined, triage_before="predicted_triage", brier_before=brier, **masses)
-    shares = {name: f"if(curves IS NULL, {name}, {mass} / {total(masses)})" for name, mass in zip(PROBABILITIES, masses)}
+    shares = {
+        name: f"if(curves IS NULL, {name}, {mass} / {total(masses)})" for name, mass in zip(PROBABILITIES, masses)
+    }
     return aggregate(
         with_decision(derive(before, **shares)),
         ["model_name"],

@@ -53,7 +53,8 @@ vocabulary AS (
     FROM terms WHERE dataset = 'train' GROUP BY term ORDER BY total DESC, term LIMIT 60),
 weights AS (
     SELECT dataset, encounter_id, term,
-           n_occurrences * idf / sqrt(sum((n_occurrences * idf) ** 2) OVER (PARTITION BY dataset, encounter_id)) AS tfidf
+           n_occurrences * idf
+               / sqrt(sum((n_occurrences * idf) ** 2) OVER (PARTITION BY dataset, encounter_id)) AS tfidf
     FROM terms JOIN vocabulary USING (term))"""
 
 ENCODED_LABELS_SQL = f"""

@@ -27,7 +27,8 @@ def _opening(no_complaint: str, no_transport: str) -> str:
 
 
 def _consciousness(code: str) -> str:
-    unresponsive, obeying = f"{code} = 'U' OR (resprate = 0 AND heartrate = 0)", f"{code} = 'A' AND follows_commands = 1"
+    unresponsive = f"{code} = 'U' OR (resprate = 0 AND heartrate = 0)"
+    obeying = f"{code} = 'A' AND follows_commands = 1"
     return _cases([unresponsive, f"{code} = 'P'", f"{code} = 'V'", obeying, f"{code} = 'A'"], notes.CONSCIOUSNESS)
 
 

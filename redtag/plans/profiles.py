@@ -10,6 +10,7 @@ from redtag.operators import profiling
 from redtag.operators.correlation import correlation_matrix
 from redtag.operators.frames import aggregate, derive, present_values, project, tagged_union
 from redtag.operators.joins import Lookup
+from redtag.operators.ordering import first_rows
 from redtag.operators.vitals import distinct_readings
 from redtag.schema import CATEGORICAL_FEATURES, CHARTED_VITALS, IDENTIFIERS, LABEL, NUMERIC_FEATURES
 from redtag.session import concurrently, map_concurrently
@@ -72,8 +73,8 @@ def train_test_compare(spark: SparkSession, data_dir: str, output_dir: str | Non
     target = profiling.infer_target(tables["train"].columns, tables["test"].columns)
 
     def outline(rows: DataFrame) -> dict:
-        first_rows = project(rows, **present_values(rows)).orderBy("encounter_id").limit(COMPARED_ROWS)
-        return records(profiling.shape(rows, "encounter_id"))[0] | {"first_rows": records(first_rows)}
+        head = project(first_rows(rows, "encounter_id", COMPARED_ROWS), **present_values(rows))
+        return records(profiling.shape(rows, "encounter_id"))[0] | {"first_rows": records(head)}
 
     outlines, _ = concurrently(
         spark,
@@ -185,8 +186,8 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five visits of the train and test tables in file order."""
 
-    def first_rows(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name).orderBy("encounter_id").limit(PREVIEW_ROWS).selectExpr(
+    def preview(name: str) -> DataFrame:
+        return first_rows(read_table(spark, data_dir, name), "encounter_id", PREVIEW_ROWS).selectExpr(
             "row_number() OVER (ORDER BY encounter_id) AS row_place",
             *IDENTIFIERS,
             *(f"{finite(vital)} AS {vital}" for vital in ("heartrate", "resprate", "gcs_total")),
@@ -195,7 +196,7 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
             "description",
         )
 
-    return tagged_union("dataset", {key: first_rows(name) for key, name in ENCOUNTER_TABLES.items()})
+    return tagged_union("dataset", {key: preview(name) for key, name in ENCOUNTER_TABLES.items()})
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from redtag.functions.labels import triage_class
 from redtag.functions.sql import first_match
 from redtag.operators import metrics
 from redtag.operators.frames import derive, project
-from redtag.operators.scoring import assess
 from redtag.operators.uploads import (
     LINE_KEY,
     Uploads,
@@ -22,7 +21,7 @@ from redtag.operators.uploads import (
 )
 from redtag.plans.inputs import load_scorer
 from redtag.plans.models import starter_model
-from redtag.schema import CLASSES, FEATURES, IDENTIFIERS, LABEL, NOTE, PROBABILITIES
+from redtag.schema import CLASSES, FEATURES, IDENTIFIERS, LABEL, NOTE
 from redtag.session import concurrently
 from redtag.sources.csv_files import read_uploaded_files
 from redtag.sources.documents import publish_json_lines

@@ -14,6 +14,7 @@ from redtag.schema import CHARTED_VITALS, CLASSES, NUMERIC_FEATURES, PROBABILITI
 
 START = datetime(2025, 3, 30, 0, 59, 58, tzinfo=UTC)
 HOT_SUBJECT = 7
+FIELD_COLUMNS = TABLES["field_casualties"]
 
 GAPS = [None, nan, inf, -inf]
 NUMBERS = [*GAPS, 0.0, -0.0, -0.5, 0.5, 1.0, 1.0, 3.0, 4.0, 6.0, 7.0, 8.0, 9.99, 10.0, 13.0, 28.0, 28.5, 30.0, 31.0]
@@ -39,12 +40,17 @@ HEADERS = [
     ["subject_id", "heartrate", "sbp", "avpu", "description", "start_category"],
     ["pulse", "pulse_rate", "rr", "systolic", "temp", "gcs", "avpu", "complaint", "Actual"],
     ["ID", "HR", "sbp", "sbp", "ward, bed", 'the "odd" one', "", "chiefcomplaint", "Target", "target"],
-    ["patient_id", "Patient ID", "vs_heartrate_max", "hr", "bp_unobtainable", "avpu", "follows_commands", "avpu_ordinal"],
+    [
+        "patient_id", "Patient ID", "vs_heartrate_max", "hr",
+        "bp_unobtainable", "avpu", "follows_commands", "avpu_ordinal",
+    ],
     ["description", "o2sat", "spo2"],
     ["subject_id"],
 ]
-FIELDS = ["88", "+9", "7.", ".5", "1.2e1", " 120\xa0", "0", "-3", "98.6F", "120/80", "9,5", "0x1p3", "1e999", "Infinity"]
-FIELDS += ["", "NA", " NA", "None", "n/a", "Alert", " U ", "RED", "green ", "BLACK", 'say "hi"', "back\\", " ", "1", "2"]
+FIELDS = [
+    "88", "+9", "7.", ".5", "1.2e1", " 120\xa0", "0", "-3", "98.6F", "120/80", "9,5", "0x1p3", "1e999", "Infinity",
+    "", "NA", " NA", "None", "n/a", "Alert", " U ", "RED", "green ", "BLACK", 'say "hi"', "back\\", " ", "1", "2",
+]
 BROKEN_LINES = ["", '"unclosed,1', '5\'10",2', '"a"b,1', ",,,,,,,,,,,,,,", " ", '""', "1,2,", '"x",']
 
 BODIES = [
@@ -54,7 +60,8 @@ BODIES = [
     '{"sbp":{"x":1}}', '{"sbp":true}', '{"gcs_total":3}', '{"gcs_total":15}', '{"gcs_total":"2.9"}', '{"gcs_total":25}',
     '{"gcs_total":null,"GCS_TOTAL":1,"gcs":1,"device":{"gcs_total":99}}', '{"pulse_rate":"fast","avpu":"Alert"}',
     '{"subject_id":0,"patient_id":"B"}', '{"subject_id":"","patient_id":12345678901234567890}', '{"sbp":"NaN"}',
-    '{"subject_id":null,"patient_id":"","chiefcomplaint":""}', json.dumps({"subject_id": " x ", "chiefcomplaint": 'é"\n'}),
+    '{"subject_id":null,"patient_id":"","chiefcomplaint":""}',
+    json.dumps({"subject_id": " x ", "chiefcomplaint": 'é"\n'}),
 ]
 
 
@@ -74,7 +81,8 @@ def _features(rng: Random) -> dict:
 def _encounters(rng: Random, n_rows: int, **fixed: object) -> list[dict]:
     rows = [
         _features(rng)
-        | {"subject_id": rng.choice([HOT_SUBJECT, rng.randrange(60), 2**60 + index]), "start_category": rng.choice(LABELS)}
+        | {"subject_id": rng.choice([HOT_SUBJECT, rng.randrange(60), 2**60 + index])}
+        | {"start_category": rng.choice(LABELS)}
         | fixed
         for index in range(n_rows)
     ]
@@ -106,7 +114,8 @@ def _checked_files(rng: Random) -> tuple[list[dict], list[dict]]:
     known = {1: (ids, 30), 2: (["y"], 14), 3: (ids, 6), 5: (ids, 3), 6: (["1"], 2)}
     known |= {upload_id: (ids, 20) for upload_id in range(101, 110)}
     predictions = [
-        {"upload_id": upload_id, "row_no": row_no, "patient_id": rng.choice(pool), "predicted_triage": rng.choice(LABELS)}
+        {"upload_id": upload_id, "row_no": row_no}
+        | {"patient_id": rng.choice(pool), "predicted_triage": rng.choice(LABELS)}
         | dict(zip(PROBABILITIES, rng.choice(CHANCES)))
         for upload_id, (pool, n_rows) in sent.items()
         for row_no in rng.sample(range(-5, 2**50), n_rows)
@@ -137,14 +146,15 @@ def awkward_tables() -> dict[str, list[dict]]:
         for index, body in enumerate([*BODIES, "{}"])
     ]
     casualties = [
-        {name: rng.choice(NUMBERS if kind == "double" else ANSWERS) for name, kind in TABLES["field_casualties"].items()}
+        {name: rng.choice(NUMBERS if kind == "double" else ANSWERS) for name, kind in FIELD_COLUMNS.items()}
         | {"casualty_id": index, "avpu": rng.choice(AVPU), "triage_label": rng.choice(LABELS)}
         for index in range(150)
     ]
     log = [
         _features(rng)
         | {"log_id": log_id, "assessed_at": START + timedelta(seconds=rng.choice([0, 1, 2, 2, -86400 * 90]))}
-        | {"subject_id": rng.choice(["7", "7", " 7\xa0", "a", "A", "", "NA"]), "predicted_triage": rng.choice(LABELS[:-1])}
+        | {"subject_id": rng.choice(["7", "7", " 7\xa0", "a", "A", "", "NA"])}
+        | {"predicted_triage": rng.choice(LABELS[:-1])}
         | dict(zip(PROBABILITIES, rng.choice([chances for chances in CHANCES if None not in chances])))
         for log_id in rng.sample(range(1000), 70)
     ]

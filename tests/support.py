@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.schema import TABLES
 from redtag.sources.storage import current_version
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def write_tables(folder: Path, n_files: int = 1, **tables: Sequence[dict]) -> str:

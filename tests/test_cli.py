@@ -31,7 +31,10 @@ def test_a_command_publishes_and_shows_its_result(spark, small_dir, out, capsys)
 
 @pytest.mark.parametrize(
     ("command", "message"),
-    [(["cohort-report", "--cohorts", "ward"], "Unknown cohorts"), (["predict", "--model-dir", "none"], "No model is saved")],
+    [
+        (["cohort-report", "--cohorts", "ward"], "Unknown cohorts"),
+        (["predict", "--model-dir", "none"], "No model is saved"),
+    ],
 )
 def test_a_failure_is_one_line_and_a_status(spark, small_dir, out, capsys, command, message):
     assert cli.main([*command, "--data-dir", small_dir, "--output-dir", out], spark) == 1

@@ -57,15 +57,20 @@ def test_filtering_on_a_decision_does_not_repeat_the_scoring(spark, small_dir):
     assert physical_plan(urgent.select("encounter_id")).count("EXP(") == 4
 
 
-@pytest.mark.parametrize(("features", "error"), [([], MissingInput), (["age"], InvalidInput), (["sbp"] * 2, InvalidInput)])
+@pytest.mark.parametrize(
+    ("features", "error"), [([], MissingInput), (["age"], InvalidInput), (["sbp"] * 2, InvalidInput)]
+)
 def test_an_unusable_weights_table_is_refused(spark, features, error):
+    table = local_table(spark, [(name, *[0.0] * 5) for name in features], ddl(TABLES["model_weights"]))
     with pytest.raises(error):
-        LinearScorer.from_table(local_table(spark, [(name, *[0.0] * 5) for name in features], ddl(TABLES["model_weights"])))
+        LinearScorer.from_table(table)
 
 
 def test_standardising_prefers_own_names_then_the_first_alias(spark):
     cohort = local_table(
-        spark, [(70, 130, "36", None, 90.0, " Pain")], "hr int, pulse int, rr string, sbp double, systolic double, avpu string"
+        spark,
+        [(70, 130, "36", None, 90.0, " Pain")],
+        "hr int, pulse int, rr string, sbp double, systolic double, avpu string",
     )
     row = standardise(cohort).first()
     assert (row.heartrate, row.vs_heartrate_mean, row.resprate, row.sbp, row.o2sat) == (130, 130, 36, None, None)

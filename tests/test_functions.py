@@ -20,7 +20,9 @@ def evaluate(spark, expression, inputs, sql_type="string"):
     return [row[0] for row in local_table(spark, zip(inputs), f"x {sql_type}").selectExpr(expression).collect()]
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\b\\", "${spark.app.name}", "\n\té", -0.1, 1e-300, inf, 7, [["a"], ["b"]]])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\b\\", "${spark.app.name}", "\n\té", -0.1, 1e-300, inf, 7, [["a"], ["b"]]]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert evaluate(spark, literal(value), [""]) == [value]
 
@@ -33,7 +35,8 @@ def test_trimming_removes_unicode_white_space_only_at_the_ends(spark):
 def test_only_decimal_numerals_are_numbers(spark):
     numerals = {"88": 88.0, "+9": 9.0, "7.": 7.0, ".5": 0.5, "1.2e1": 12.0, "\xa0-3 ": -3.0}
     others = ["98.6F", "1d", "120/80", "9,5", "0x1p3", "NaN", "Infinity", ".", "e5", "1 2", "٣", "", None]
-    assert evaluate(spark, values.numeral_value("x"), [*numerals, *others]) == [*numerals.values()] + [None] * len(others)
+    assert evaluate(spark, values.numeral_value("x"), numerals) == list(numerals.values())
+    assert evaluate(spark, values.numeral_value("x"), others) == [None] * len(others)
 
 
 def test_whole_numbers_are_cut_toward_zero_at_any_size(spark):
@@ -74,7 +77,10 @@ def test_a_full_note_reads_as_documented(spark):
     # Made-up patients.
     patients = local_table(
         spark,
-        [("AMBULANCE", " CHEST PAIN ", "Pain", 36.9, 130.0, 84.9, 82.0, 7.0), ("UNKNOWN", "None", "?", nan, *[None] * 4)],
+        [
+            ("AMBULANCE", " CHEST PAIN ", "Pain", 36.9, 130.0, 84.9, 82.0, 7.0),
+            ("UNKNOWN", "None", "?", nan, None, None, None, None),
+        ],
         "arrival_transport string, complaint string, avpu string, rr double, pulse double, "
         "systolic double, spo2 double, pain_score double",
     )

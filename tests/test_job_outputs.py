@@ -51,7 +51,8 @@ def test_strict_checks_fail_with_their_findings(spark, awkward_dir, job, message
 def test_the_inspection_is_delivered_with_roles_and_two_decimals(spark, awkward_dir, out):
     profiles.dataset_inspection_report(spark, awkward_dir, out)
     document = load_document(spark, f"{out}/inspection")
-    assert {column["role"] for column in document["columns"]} == {"identifier", "numeric", "categorical", "text", "target"}
+    roles = {column["role"] for column in document["columns"]}
+    assert roles == {"identifier", "numeric", "categorical", "text", "target"}
     mean = document["figures"]["numeric"]["heartrate"]["mean"]
     assert mean == round(mean, 2) and document["figures"]["shape"]["table"]["duplicate_rows"] >= 3
 
@@ -59,7 +60,8 @@ def test_the_inspection_is_delivered_with_roles_and_two_decimals(spark, awkward_
 def test_the_comparison_reports_shapes_first_rows_and_the_target(spark, awkward_dir, out):
     profiles.train_test_compare(spark, awkward_dir, out)
     document = load_document(spark, f"{out}/comparison")
-    assert (document["target"], document["train"]["n_rows"], document["test"]["n_columns"]) == ("start_category", 96, 39)
+    assert document["target"] == "start_category"
+    assert (document["train"]["n_rows"], document["test"]["n_columns"]) == (96, 39)
     assert len(document["test"]["first_rows"]) == 3
     assert ("PENDING",) in tuples(read_published(spark, f"{out}/target_counts"), "category")
 
@@ -67,7 +69,8 @@ def test_the_comparison_reports_shapes_first_rows_and_the_target(spark, awkward_
 def test_adding_descriptions_keeps_other_columns_and_is_repeatable(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", train_encounters=awkward_tables()["train_encounters"])
     copy_dir = str(tmp_path / "training")
-    assert tuples(notes.dataset_add_descriptions(spark, data_dir, out, copy_dir).select("dataset").distinct()) == [("train",)]
+    described = notes.dataset_add_descriptions(spark, data_dir, out, copy_dir)
+    assert tuples(described.select("dataset").distinct()) == [("train",)]
     enriched = read_train(spark, out)
     assert_same_rows(enriched.drop("description"), read_train(spark, data_dir).drop("description"))
     assert_same_rows(read_train(spark, copy_dir), enriched)
@@ -127,9 +130,11 @@ def test_a_folder_of_files_is_scored_each_by_its_own_header(spark, small_dir, tm
     (folder / "2.csv").write_text("description,subject_id\ntyped by staff,A7\n,A8\n")
     uploads.upload_batch_predict(spark, small_dir, out, str(folder))
     first, second = uploads.upload_results(spark, out, 1).collect()
-    assert (first.patient_id, first.actual_triage, second.patient_id, second.is_correct) == ("PAT_0001", "BLACK", "PAT_0002", None)
+    assert (first.patient_id, first.actual_triage) == ("PAT_0001", "BLACK")
+    assert (second.patient_id, second.is_correct) == ("PAT_0002", None)
     assert first.description.startswith("Patient presented with CRASH. Patient is unresponsive")
-    assert tuples(uploads.upload_results(spark, out, 2), "patient_id", "description") == [("A7", "typed by staff"), ("A8", None)]
+    kept_notes = tuples(uploads.upload_results(spark, out, 2), "patient_id", "description")
+    assert kept_notes == [("A7", "typed by staff"), ("A8", None)]
     assert tuples(read_published(spark, f"{out}/quarantine")) == [(1, 2, '"broken', "bad_quoting")]
     assert tuples(read_published(spark, f"{out}/upload_files")) == [(1, "1.csv"), (2, "2.csv")]
 
@@ -146,7 +151,8 @@ def test_each_upload_gets_a_nested_report(spark, awkward_dir, out):
 def test_a_check_without_valid_pairs_fails_alone(spark, awkward_dir, out):
     checks = reconciliation.check_predictions_report(spark, awkward_dir, out)
     reports = {report["upload_id"]: report for report in published_json_lines(spark, f"{out}/check_reports")}
-    assert {key: report["status"] for key, report in reports.items()} == {1: "checked", 2: "checked", 3: "checked", 6: "failed"}
+    statuses = {key: report["status"] for key, report in reports.items()}
+    assert statuses == {1: "checked", 2: "checked", 3: "checked", 6: "failed"}
     assert sum(reports[1]["actual_distribution"].values()) == reports[1]["matched_rows"]
     assert read_published(spark, f"{out}/checked_pairs").count() == sum(row.matched_rows for row in checks.collect())
 
@@ -156,7 +162,8 @@ def test_two_files_are_checked_by_their_usual_column_names(spark, tmp_path, out)
     (tmp_path / "true.csv").write_text("id,Label\n2,red\n1,RED\n")
     report = reconciliation.check_files(spark, str(tmp_path / "mine.csv"), str(tmp_path / "true.csv"), out).first()
     assert (report.matched_by, report.matched_rows, report.accuracy, report.total_cost) == ("id", 2, 0.5, 10)
-    assert tuples(read_published(spark, f"{out}/checked_pairs"), "patient_id", "red_probability") == [("1", 0.1), ("2", 0.9)]
+    pairs = read_published(spark, f"{out}/checked_pairs")
+    assert tuples(pairs, "patient_id", "red_probability") == [("1", 0.1), ("2", 0.9)]
 
 
 def test_a_file_without_predictions_is_scored_before_it_is_checked(spark, small_dir, tmp_path, out):

@@ -134,7 +134,10 @@ def test_calibrating_a_timid_model_lowers_its_held_out_cost(spark, tmp_path):
         | dict(zip(PROBABILITIES, chances[i]))
         for i in range(2000)
     ]
-    odd_ones = [scores[0] | {"score_id": -1, "model_name": "lonely"}, scores[1] | {"score_id": -2, "red_probability": None}]
+    odd_ones = [
+        scores[0] | {"score_id": -1, "model_name": "lonely"},
+        scores[1] | {"score_id": -2, "red_probability": None},
+    ]
     data_dir = write_tables(tmp_path, model_scores=scores + odd_ones)
     effects = {row.model_name: row for row in calibration.calibration_effect(spark, data_dir).collect()}
     timid, lonely, costs = effects["timid"], effects["lonely"], np.array(COST_MATRIX)

@@ -50,7 +50,8 @@ def test_checkpoints_and_outputs_go_to_the_folder_that_the_session_names(spark,
 def test_any_text_survives_csv(spark, out):
     rng = Random(4)
     rows = [
-        tuple("".join(rng.choices('a", \\\n\r\t#é\xa0\'', k=rng.randrange(1, 6))) for _ in range(3)) for _ in range(1500)
+        tuple("".join(rng.choices('a", \\\n\r\t#é\xa0\'', k=rng.randrange(1, 6))) for _ in range(3))
+        for _ in range(1500)
     ]
     columns = dict.fromkeys("abc", "string")
     folder = publish_csv(local_table(spark, rows, "a string, b string, c string"), out)
