@@ -13,13 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redtag.errors import CheckFailed
+from redtag.errors import CheckFailed, InvalidInput
 from redtag.functions.sql import array
 from redtag.operators.frames import aggregate, derive, local_table
 from redtag.schema import ddl
 
 MAX_STEPS = 100
 
+# The histograms of all curves are gathered, and one row per curve is broadcast; this bounds both.
+MAX_BINS = 500_000
+
 # Newton's error squares with each step, so after a step this small it is negligible.
 _LAST_STEP = 1e-5
 # At most 1,025 bins, finest where probabilities and modest margins lie.
@@ -110,7 +113,10 @@ def fit_sigmoids(scores: DataFrame, keys: Sequence[str]) -> dict[tuple, Sigmoid]
         low="min(score)",
         high="max(score)",
     )
-    curves = {key: _Curve(bins) for key, bins in histogram.toArrow().to_pandas().groupby(list(keys))}
+    all_bins = histogram.limit(MAX_BINS + 1).toArrow()
+    if all_bins.num_rows > MAX_BINS:
+        raise InvalidInput("Too many models to calibrate in one go; pass a few hundred at a time.")
+    curves = {key: _Curve(bins) for key, bins in all_bins.to_pandas().groupby(list(keys))}
     schema = ddl({name: dict(scores.dtypes)[name] for name in keys} | _TRIAL_COLUMNS)
     while trials := [(*key, *curve.trial_row()) for key, curve in curves.items() if not curve.search.done]:
         for *key, sums in _newton_sums(scores, local_table(scores.sparkSession, trials, schema), keys).collect():

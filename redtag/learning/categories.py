@@ -4,6 +4,7 @@ Chief complaints are close to free text, so the list of categories grows with th
 and is joined, by broadcast only when it has been measured to be small.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -23,6 +24,8 @@ POSITIONS_SCHEMA = "category_name string, feature string, hot_index int"
 # Bytes that an entry of the positions table takes beside its category's text.
 _ENTRY_OVERHEAD = 64
 
+logger = logging.getLogger(__name__)
+
 
 def hot_index_column(feature: str) -> str:
     """The column in which ``Categories.encode`` leaves a feature's position."""
@@ -60,10 +63,18 @@ class Categories:
     positions: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "Categories":
-        """Fit all six features in one scan."""
+    def fit(cls, training: DataFrame, max_width: int | None = None) -> "Categories":
+        """Fit all six features in one scan.
+
+        A feature with more than ``max_width`` categories keeps the commonest; the others count as unseen.
+        """
         counts = checkpointed(value_counts(training, CATEGORICAL_FEATURES))
         features = _per_feature(counts)
+        if max_width and (crowded := [row.column_name for row in features if row.width > max_width]):
+            logger.warning("Only the %d commonest values of %s get a column.", max_width, ", ".join(crowded))
+            ranked = with_place(counts, [F.desc("n_rows"), "category"], ["column_name"])
+            counts = checkpointed(ranked.where(f"place <= {max_width}").drop("place"))
+            features = _per_feature(counts)
         modes, widths, n_bytes = (
             {row.column_name: row[figure] for row in features} for figure in ("mode", "width", "n_bytes")
         )

@@ -13,9 +13,6 @@ from redtag.schema import LABEL, SEED
 OUTER_FOLDS = 5
 INNER_FOLDS = 3
 
-# Each class is cut into 2^16 buckets by the leading bits of a row's hash.
-_BUCKET_SHIFT = 48
-
 Class = TypeVar("Class")
 
 
@@ -36,8 +33,10 @@ def with_turn(rows: DataFrame, seed: int = SEED) -> DataFrame:
     overall. The shuffle is a seeded hash of ``encounter_id``, so storage order does not matter. Rows are
     ranked within hash buckets and shifted by a bounded table of bucket sizes: no task holds a class.
     """
+    # A few buckets per shuffle partition. They are leading bits of the hash, so their number changes no turn.
+    bucket_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
     draw = f"xxhash64({seed}, encounter_id)"
-    drawn = derive(rows, _draw=draw, _bucket=f"shiftright({draw}, {_BUCKET_SHIFT})")
+    drawn = derive(rows, _draw=draw, _bucket=f"shiftright({draw}, {64 - bucket_bits})")
     bucket = ["actual_triage", "_bucket"]
     starts = project(
         drawn.groupBy(*bucket).count(), *bucket, _start=f"sum(count) OVER (ORDER BY {', '.join(bucket)}) - count"

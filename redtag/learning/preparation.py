@@ -37,13 +37,15 @@ class Preparation:
     text: TextWeights
 
     @classmethod
-    def fit(cls, training: DataFrame, stop_words: Sequence[str] | None) -> "Preparation":
+    def fit(
+        cls, training: DataFrame, stop_words: Sequence[str] | None, max_categories: int | None = None
+    ) -> "Preparation":
         """Fit the three parts side by side; with ``stop_words`` None, notes are left out."""
         return cls(
             *concurrently(
                 training.sparkSession,
                 lambda: NumericScaling.fit(training),
-                lambda: Categories.fit(training),
+                lambda: Categories.fit(training, max_categories),
                 lambda: _NO_TEXT if stop_words is None else TextWeights.fit(training, stop_words),
             )
         )

@@ -27,6 +27,9 @@ from redtag.sources.storage import checkpointed
 
 MAX_CONCURRENT_FITS = 16
 
+# MLlib sends a model to every task, so the one-hot columns of a free-text feature must end somewhere.
+MAX_MODEL_CATEGORIES = 1 << 16
+
 # Every task of a fit sends back statistics as large as the model, so a fit wants few, large tasks.
 MIN_ROWS_PER_FIT_TASK = 20_000
 
@@ -56,7 +59,7 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, stop_words: Sequence[str], permits: Semaphore | None = None):
-        self.preparation = Preparation.fit(rows, stop_words)
+        self.preparation = Preparation.fit(rows, stop_words, MAX_MODEL_CATEGORIES)
         if not self.preparation.width:
             raise InvalidInput("There are no labelled rows with feature values to train on.")
         fold = f"int(turn % {INNER_FOLDS})" if "turn" in rows.columns else "0"

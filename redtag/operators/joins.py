@@ -42,9 +42,17 @@ class Lookup:
         return _sliced_join(rows, self.table, keys, how, task_rows(rows.sparkSession))
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key that repeats on either side, or both, is spread over tasks."""
-    return _sliced_join(left, right, keys, "inner", isqrt(task_rows(left.sparkSession)))
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], most_repeats: int | None = None
+) -> DataFrame:
+    """An inner join in which a key that repeats on either side, or both, is spread over tasks.
+
+    Keys are counted first, unless the caller knows that the ``most_repeats`` on one side are few.
+    """
+    slice_rows = isqrt(task_rows(left.sparkSession))
+    if most_repeats is not None and most_repeats <= slice_rows:
+        return left.join(right, list(keys))
+    return _sliced_join(left, right, keys, "inner", slice_rows)
 
 
 def _value_bytes(column: str, sql_type: str) -> str:

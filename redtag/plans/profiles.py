@@ -1,5 +1,7 @@
 """Getting to know the tables before any model is trained on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import CheckFailed
@@ -47,9 +49,9 @@ PREVIEW_ROWS = 5
 COMPARED_ROWS = 3
 
 
-def _stored_encounters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    tables = map_concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), ENCOUNTER_TABLES.values())
-    return dict(zip(ENCOUNTER_TABLES, tables))
+def _as_stored(spark: SparkSession, data_dir: str, names: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Tables under the keys of ``names``, with whatever columns they really have."""
+    return dict(zip(names, map_concurrently(spark, lambda name: read_as_stored(spark, data_dir, name), names.values())))
 
 
 def dataset_inspection_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def train_test_compare(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Stores each table's shape and first rows, and the value counts of the inferred target.
     """
-    out, tables = output_folder(spark, output_dir), _stored_encounters(spark, data_dir)
+    out, tables = output_folder(spark, output_dir), _as_stored(spark, data_dir, ENCOUNTER_TABLES)
     target = profiling.infer_target(tables["train"].columns, tables["test"].columns)
 
     def outline(rows: DataFrame) -> dict:
@@ -132,10 +134,8 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns of the train, test and field cohorts by how often their value is missing."""
-    cohorts = ENCOUNTER_TABLES | {"field": "field_casualties"}
-    counts = tagged_union(
-        "dataset", {key: profiling.missing_counts(read_table(spark, data_dir, name)) for key, name in cohorts.items()}
-    )
+    cohorts = _as_stored(spark, data_dir, ENCOUNTER_TABLES | {"field": "field_casualties"})
+    counts = tagged_union("dataset", {key: profiling.missing_counts(rows) for key, rows in cohorts.items()})
     return project(
         counts.where("n_missing > 0"),
         "dataset",
@@ -148,8 +148,9 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits that occur more than once in the train or test table, and count the surplus copies."""
+    visits = tagged_union("dataset", _as_stored(spark, data_dir, ENCOUNTER_TABLES))
     return project(
-        profiling.copy_groups(read_encounters(spark, data_dir), "encounter_id").where("n_copies > 1"),
+        profiling.copy_groups(visits, "encounter_id").where("n_copies > 1"),
         "dataset",
         first_encounter_id="first_id",
         subject_id="subject_id",
@@ -201,10 +202,8 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values in every column of the visits and the bedside readings."""
-    names = (ENCOUNTER_TABLES["train"], "vital_readings")
-    return tagged_union(
-        "table_name", {name: profiling.estimated_distinct_counts(read_table(spark, data_dir, name)) for name in names}
-    )
+    tables = _as_stored(spark, data_dir, {name: name for name in (ENCOUNTER_TABLES["train"], "vital_readings")})
+    return tagged_union("table_name", {key: profiling.estimated_distinct_counts(rows) for key, rows in tables.items()})
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

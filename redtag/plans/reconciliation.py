@@ -98,7 +98,7 @@ def reconcile_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far id matching can be trusted per file: unmatched rows and ids that multiply pairs."""
-    return audit_ids(*_sides(spark, data_dir)).where("n_predictions > 0").drop("confusion")
+    return audit_ids(*_sides(spark, data_dir)).where("n_predictions > 0").drop("most_repeats", "confusion")
 
 
 def check_row_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,9 +129,9 @@ def _checked_files(rng: Random) -> tuple[list[dict], list[dict]]:
     return predictions, truth
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    """Rows for every table, the same on each call."""
-    rng = Random(11)
+def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
+    """Rows for every table, the same for the same seed."""
+    rng = Random(seed)
     train = _encounters(rng, 90, dbp=nan, n_diagnoses=0.1, consciousness_source=None)
     test = _encounters(rng, 60)
     predictions, truth = _checked_files(rng)

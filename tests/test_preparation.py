@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from redtag.learning.categories import Categories
 from redtag.learning.folds import labelled, with_turn, without_fold
 from redtag.learning.preparation import VECTOR, Preparation
 from redtag.learning.text import term_counts
@@ -13,7 +14,7 @@ from redtag.plans import features
 from redtag.schema import CLASSES
 from redtag.sources.storage import read_published
 from redtag.sources.tables import read_test, read_train
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_tables
 
 
 def imbalance(folds, n_folds):
@@ -36,7 +37,10 @@ def test_folds_are_balanced_in_every_class_and_shuffled(spark, request, folder):
 def test_folds_do_not_depend_on_storage_but_on_the_seed(spark, small_dir):
     rows = labelled(read_train(spark, small_dir))
     turns = tuples(with_turn(rows), "encounter_id", "turn")
-    assert tuples(with_turn(rows.repartition(7, "subject_id")), "encounter_id", "turn") == turns
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", "100")
+    scattered = labelled(read_train(wider, small_dir)).repartition(7, "subject_id")
+    assert tuples(with_turn(scattered), "encounter_id", "turn") == turns
     assert tuples(with_turn(rows, seed=1), "encounter_id", "turn") != turns
 
 
@@ -51,6 +55,14 @@ def test_pairs_span_punctuation_and_stop_words(spark):
     assert dict(tuples(term_counts(notes, ["the"]))) == {"ray": 1, "chest": 2, "ray chest": 1, "chest chest": 1}
 
 
+def test_a_bounded_encoding_keeps_the_commonest_categories_and_every_row(cramped, tmp_path):
+    complaints = ["z"] * 3 + ["m"] * 2 + ["a", "b", "c", "d", None]
+    visits = [{"encounter_id": i, "chiefcomplaint": text} for i, text in enumerate(complaints)]
+    train = read_train(cramped, write_tables(tmp_path, train_encounters=visits))
+    encoded = tuples(Categories.fit(train, max_width=3).encode(train), "encounter_id", "chiefcomplaint_hot_index")
+    assert [position for _, position in encoded] == [2, 2, 2, 1, 1, 0, None, None, None, 2]
+
+
 def test_stored_vectors_hold_the_named_values(spark, awkward_dir, out):
     named = features.assemble_features(spark, awkward_dir, out).toPandas()
     slots = tuples(read_published(spark, f"{out}/feature_names"))
