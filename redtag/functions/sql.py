@@ -1,9 +1,13 @@
 """Spelling Python names and constants as Spark SQL."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from typing import Any
 
+# Characters written as escapes: quoting, the dollar of Spark's ``${...}`` substitution, and invisible spaces.
+_UNSAFE = re.compile(r"['\\$]|[^\S ]")
+
 
 def quoted(name: str) -> str:
     """A column name, safe whatever characters it holds."""
@@ -15,8 +19,7 @@ def literal(value: Any) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        # An escaped dollar sign keeps Spark from substituting ``${...}`` inside the text.
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+        return "'" + _UNSAFE.sub(lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, int):

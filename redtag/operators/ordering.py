@@ -30,26 +30,29 @@ def with_place(
     within: Sequence[str] = (),
     name: str = "place",
     largest_group: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's 1-based place in its group. ``within`` must not be null, nor ``order_by`` tie.
 
     Groups are measured first, unless the caller knows the ``largest_group``. If all fit a task, a window
     numbers them. Otherwise groups are cut into ordered pieces that are numbered end to end: by arithmetic
-    where the order is a line or row number, else by range partitioning.
+    where the order is a line or row number, else by range partitioning. If ``rows`` is costly to compute,
+    ``keys_from`` can name a cheaper table with the same keys, on which the measuring is then done.
     """
-    limit = task_rows(rows.sparkSession)
-    if (_largest_group(rows, within) if largest_group is None else largest_group) <= limit:
+    limit, measured = task_rows(rows.sparkSession), rows if keys_from is None else keys_from
+    if (_largest_group(measured, within) if largest_group is None else largest_group) <= limit:
         return rows.withColumn(name, _row_number(within, order_by))
 
     key, *further = order_by
     if not further and isinstance(key, str) and dict(rows.dtypes)[key] == "bigint":
-        cut, keys = derive(rows, _piece=f"{key} div {limit}"), [*within, "_piece"]
-        sizes = checkpointed(aggregate(cut, keys, _size="count(*)"))
+        piece, keys = f"{key} div {limit}", [*within, "_piece"]
+        sizes = checkpointed(aggregate(derive(measured, _piece=piece), keys, _size="count(*)"))
         # Very sparse numbers give almost a piece per row, and then range partitioning does better.
         if _largest_group(sizes, within) <= limit:
             shifts = Lookup.of(sizes.select(*keys, _rows_before(within, ["_piece"]).alias("_shift")))
+            shifted = shifts.attach_to(derive(rows, _piece=piece), keys)
             place = F.col("_shift") + _row_number(keys, order_by)
-            return shifts.attach_to(cut, keys).select(*map(quoted, rows.columns), place.alias(name))
+            return shifted.select(*map(quoted, rows.columns), place.alias(name))
 
     ranged = rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by)
     return number_pieces(derive(ranged, _piece="spark_partition_id()"), ["_piece"], within, name).drop("_piece")

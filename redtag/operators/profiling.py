@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from redtag.errors import InvalidInput
 from redtag.functions.labels import triage_class
-from redtag.functions.sql import array, inline, literal, quoted
+from redtag.functions.sql import array, inline, literal, quoted, struct
 from redtag.functions.values import ratio_or_zero
 from redtag.operators.distributions import QUARTILES, summarise
 from redtag.operators.frames import (
     aggregate,
-    derive,
     local_table,
     present_values,
     project,
@@ -121,16 +120,23 @@ def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
 
     The tasks' sketches are merged in two steps, so that no task has to merge all those of a column.
     """
-    hashes = array(f"if({value} IS NULL, NULL, xxhash64({value}))" for value in present_values(rows).values())
-    stacked = rows.selectExpr(f"posexplode({hashes}) AS (slot, hash)")
-    sketches = aggregate(
-        derive(stacked, bundle=f"spark_partition_id() div {SKETCHES_PER_BUNDLE}"),
-        ["slot", "bundle"],
-        n="count(hash)",
-        sketch=f"hll_sketch_agg(hash, {SKETCH_PRECISION})",
+    hashes = {
+        f"hash_{slot}": f"if({value} IS NULL, NULL, xxhash64({value}))"
+        for slot, value in enumerate(present_values(rows).values())
+    }
+    bundles = aggregate(
+        project(rows, bundle=f"spark_partition_id() div {SKETCHES_PER_BUNDLE}", **hashes),
+        ["bundle"],
+        parts=array(
+            struct({"n": f"count({name})", "sketch": f"hll_sketch_agg({name}, {SKETCH_PRECISION})"}) for name in hashes
+        ),
+    )
+    merged = aggregate(
+        bundles.selectExpr("posexplode(parts) AS (slot, part)"),
+        ["slot"],
+        n_present="sum(part.n)",
+        approx_distinct="least(hll_sketch_estimate(hll_union_agg(part.sketch)), sum(part.n))",
     )
-    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n))"
-    merged = aggregate(sketches, ["slot"], n_present="sum(n)", approx_distinct=estimate)
     return _for_each_column(merged, rows.columns).fillna(0)
 
 

@@ -46,26 +46,26 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     unreadable = f"filter({literal(names)}, (name, i) -> texts[i] IS NOT NULL AND numbers[i] IS NULL)"
     coma_score = f"numbers[{names.index('gcs_total')}]"
 
-    def verdict(reason: str | None, fields: str) -> str:
+    def finding(reason: str | None, fields: str) -> str:
         return struct({"reason": f"string({literal(reason)})", "fields": fields})
 
-    judgement = first_match(
+    first_finding = first_match(
         [
-            ("sent IS NULL", verdict("bad_json", "unreadable")),
-            ("array_size(unreadable) > 0", verdict("bad_number", "unreadable")),
-            (f"{coma_score} < {GCS_MIN} OR {coma_score} > {GCS_MAX}", verdict("gcs_range", "array('gcs_total')")),
+            ("sent IS NULL", finding("bad_json", "unreadable")),
+            ("array_size(unreadable) > 0", finding("bad_number", "unreadable")),
+            (f"{coma_score} < {GCS_MIN} OR {coma_score} > {GCS_MAX}", finding("gcs_range", "array('gcs_total')")),
         ],
-        otherwise=verdict(None, "unreadable"),
+        otherwise=finding(None, "unreadable"),
     )
     stamp = f"concat('PAT_', {utc_text('received_at', 'yyyyMMdd_HHmmss')})"
     return project(
-        derive(derive(read, unreadable=unreadable), verdict=computed_once(judgement)),
+        derive(derive(read, unreadable=unreadable), finding=computed_once(first_finding)),
         "request_id",
         "received_at",
-        accepted="verdict.reason IS NULL",
-        reason="verdict.reason",
-        bad_fields="verdict.fields",
-        request_body="if(verdict.reason IS NULL, NULL, request_body)",
+        accepted="finding.reason IS NULL",
+        reason="finding.reason",
+        bad_fields="finding.fields",
+        request_body="if(finding.reason IS NULL, NULL, request_body)",
         subject_id=f"coalesce(nullif(sent.subject_id, ''), nullif(sent.patient_id, ''), {stamp})",
         **{
             name: f"sent.{name}" if name in STRING_FEATURES else finite(f"numbers[{names.index(name)}]")

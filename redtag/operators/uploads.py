@@ -21,6 +21,7 @@ from redtag.operators.ordering import with_place
 from redtag.operators.scoring import Scorer, assess
 from redtag.operators.standardise import HAS_NOTE, source_names, with_implied_features
 from redtag.schema import ALIASES, CLASSES, NOTE, NUMERIC_FEATURES, PROBABILITIES, STRING_FEATURES
+from redtag.sources.storage import checkpointed
 
 LINE_KEY = ("upload_id", "line_no")
 
@@ -117,24 +118,27 @@ def standardise_records(records: DataFrame, **further: str) -> DataFrame:
 
 
 class Uploads:
-    """The lines of many uploads together with their layouts, which are worked out once."""
+    """The lines of many uploads together with their layouts, which are worked out once.
 
-    def __init__(self, lines: DataFrame):
+    Given a table of ``wanted`` upload ids, all other uploads are treated as if they had no header.
+    """
+
+    def __init__(self, lines: DataFrame, wanted: DataFrame | None = None):
+        named = headers(lines) if wanted is None else headers(lines).join(wanted.distinct(), "upload_id", "semi")
         found = "filter(transform(candidates, name -> int(array_position(names, name)) - 1), at -> at >= 0)"
         positions = f"transform({literal(list(ROLES.values()))}, candidates -> get({found}, 0))"
-        self._layouts = Lookup.of(
-            project(headers(lines), "upload_id", n_columns="array_size(names)", positions=positions)
-        )
-        self._body = lines.where("line_no > 0 AND line_text != ''")
+        self._layouts = Lookup.of(project(named, "upload_id", n_columns="array_size(names)", positions=positions))
+        placed = self._layouts.attach_to(lines.where("line_no > 0 AND line_text != ''"), ["upload_id"])
+        # Jobs pass over the lines several times; if meeting the layouts takes a shuffle, it is done once.
+        self._placed = placed if self._layouts.fits_broadcast else checkpointed(placed)
 
     @property
     def layouts(self) -> DataFrame:
         """One row per upload with a header; ``has_column`` applies to it."""
         return self._layouts.table
 
-    def judged_lines(self) -> DataFrame:
+    def vetted_lines(self) -> DataFrame:
         """Every non-empty later line with its ``fields`` and the ``reason``, if any, it cannot be read."""
-        placed = self._layouts.attach_to(self._body, ["upload_id"])
         reason = first_match(
             [
                 ("n_columns IS NULL", "'no_header'"),
@@ -142,15 +146,16 @@ class Uploads:
                 ("array_size(fields) > n_columns", "'too_many_fields'"),
             ]
         )
-        return derive(derive(placed, fields=computed_once(csv_fields("line_text"))), reason=reason)
+        return derive(derive(self._placed, fields=computed_once(csv_fields("line_text"))), reason=reason)
 
     def bad_lines(self) -> DataFrame:
         """The unreadable lines as they were sent, with the reason."""
-        return self.judged_lines().where("reason IS NOT NULL").selectExpr(*LINE_KEY, "line_text", "reason")
+        return self.vetted_lines().where("reason IS NOT NULL").selectExpr(*LINE_KEY, "line_text", "reason")
 
     def records(self) -> DataFrame:
         """The readable lines; ``field`` and ``has_column`` apply to them."""
-        return self.judged_lines().where("reason IS NULL").selectExpr(*LINE_KEY, "positions", "fields")
+        readable = self.vetted_lines().where("n_columns IS NOT NULL AND reason IS NULL")
+        return readable.selectExpr(*LINE_KEY, "positions", "fields")
 
     def note_gate(self) -> DataFrame:
         """Per upload with records: how many have a note, and whether notes must be composed."""
@@ -188,7 +193,8 @@ class Uploads:
         kept = (*LINE_KEY, "has_id", "patient_id", *figures, NOTE)
         assessed = assess(self._with_notes(patients), scorer).selectExpr(*kept)
         largest = only_value(self._gate.table, "coalesce(max(n_records), 0)")
-        return with_place(assessed, ["line_no"], ["upload_id"], largest_group=largest).selectExpr(
+        placed = with_place(assessed, ["line_no"], ["upload_id"], largest_group=largest, keys_from=self.records())
+        return placed.selectExpr(
             *LINE_KEY,
             "if(has_id, patient_id, format_string('PAT_%04d', place)) AS patient_id",
             *figures,

@@ -8,7 +8,7 @@ _NUMBERS, _TEXTS = (
     for wanted in ("double", "string")
 )
 
-REQUEST_VERDICTS_SQL = f"""
+REQUEST_VALIDATION_SQL = f"""
 SELECT request_id, reason IS NULL AS accepted, reason,
        CASE reason WHEN 'gcs_range' THEN ['gcs_total'] ELSE unreadable END AS bad_fields
 FROM {REQUESTS}

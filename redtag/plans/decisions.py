@@ -1,4 +1,4 @@
-"""Deciding on stored class probabilities and judging the models that gave them."""
+"""Deciding on stored class probabilities and evaluating the models that gave them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,7 +8,7 @@ _WITH_LIKELIEST = f"""(
     SELECT *, list_position({_CHANCES}, list_max({_CHANCES})) AS top,
            ['RED', 'YELLOW', 'GREEN', 'BLACK'][top] AS likeliest_triage
     FROM {DECIDED_SCORES})"""
-_JUDGED = f"(SELECT * FROM {DECIDED_SCORES} JOIN {COSTS} USING (actual_triage, predicted_triage))"
+_COSTED = f"(SELECT * FROM {DECIDED_SCORES} JOIN {COSTS} USING (actual_triage, predicted_triage))"
 
 EXPECTED_COST_DECISION_SQL = f"""
 SELECT score_id, model_name, case_id, {each('@_cost', COLOURS)}, predicted_triage FROM {DECIDED_SCORES}
@@ -35,11 +35,11 @@ GROUP BY model_name
 """
 
 CONFUSION_MATRIX_SQL = f"""
-WITH judged AS {_JUDGED},
+WITH costed AS {_COSTED},
 cells AS (
     SELECT model_name, actual_triage, predicted_triage, costs.cost, count(score_id) AS n_rows
-    FROM (SELECT DISTINCT model_name FROM judged) JOIN {COSTS} ON true
-    LEFT JOIN judged USING (model_name, actual_triage, predicted_triage) GROUP BY ALL)
+    FROM (SELECT DISTINCT model_name FROM costed) JOIN {COSTS} ON true
+    LEFT JOIN costed USING (model_name, actual_triage, predicted_triage) GROUP BY ALL)
 SELECT model_name, actual_triage, predicted_triage, n_rows,
        100 * n_rows / nullif(sum(n_rows) OVER (PARTITION BY model_name, actual_triage), 0) AS row_pct,
        n_rows * cost AS total_cost
@@ -59,7 +59,7 @@ FROM (SELECT model_name, triage_class,
              count(*) FILTER (actual_triage = triage_class) AS support,
              count(*) FILTER (predicted_triage = triage_class) AS n_decided,
              count(*) FILTER (actual_triage = triage_class AND cost = 0) AS n_correct
-      FROM {_JUDGED}, {CLASSES} GROUP BY ALL)
+      FROM {_COSTED}, {CLASSES} GROUP BY ALL)
 """
 
 MODEL_COMPARISON_SQL = f"""
@@ -69,7 +69,7 @@ FROM (SELECT model_name, sum(support)::BIGINT AS n_rows, sum(n_correct)::BIGINT
              sum(f1_score * support) / sum(support) AS weighted_f1,
              max(recall_score) FILTER (triage_class = 'RED') AS red_recall
       FROM ({PER_CLASS_METRICS_SQL}) GROUP BY ALL)
-JOIN (SELECT model_name, sum(cost)::BIGINT AS total_cost FROM {_JUDGED} GROUP BY ALL) USING (model_name)
+JOIN (SELECT model_name, sum(cost)::BIGINT AS total_cost FROM {_COSTED} GROUP BY ALL) USING (model_name)
 """
 
 BEST_MODEL_METRICS_SQL = f"""

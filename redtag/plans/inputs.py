@@ -1,5 +1,8 @@
 """Inputs that jobs of several kinds share."""
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from redtag.errors import MissingInput
@@ -8,6 +11,8 @@ from redtag.learning.text import stop_word_list
 from redtag.operators.scoring import LinearScorer, Scorer
 from redtag.sources.tables import locate_table, read_table
 
+logger = logging.getLogger(__name__)
+
 
 def load_scorer(spark: SparkSession, data_dir: str | None, model_dir: str | None = None) -> Scorer:
     """The trained model saved in ``model_dir`` or, without one, the data folder's linear weights."""
@@ -19,5 +24,9 @@ def load_scorer(spark: SparkSession, data_dir: str | None, model_dir: str | None
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The words that text features leave out."""
-    return stop_word_list(read_table(spark, data_dir, "stop_words"))
+    """The words that text features leave out: the data folder's list or, without one, Spark's English list."""
+    if locate_table(spark, data_dir, "stop_words"):
+        return stop_word_list(read_table(spark, data_dir, "stop_words"))
+    logger.warning("%s has no stop_words table; using Spark's English stop words.", data_dir)
+    # Spark's list lacks the one filler word that nearly every composed note has.
+    return (*StopWordsRemover.loadDefaultStopWords("english"), "via")

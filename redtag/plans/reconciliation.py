@@ -20,7 +20,7 @@ from redtag.schema import LABEL, PROBABILITIES
 from redtag.sources.csv_files import read_uploaded_files
 from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table
-from redtag.sources.tables import read_table
+from redtag.sources.tables import read_spread, read_table
 
 __all__ = [
     "reconcile_by_id",
@@ -126,8 +126,9 @@ def check_unscored_upload(
 ) -> DataFrame:
     """Score uploaded patient files that hold no predictions, then check them against their ground truth."""
     scorer = load_scorer(spark, data_dir, model_dir)
-    predictions = clean_predictions(_scored_records(Uploads(read_table(spark, data_dir, "upload_lines")), scorer))
     truth = clean_truth(read_table(spark, data_dir, "outcome_rows"))
+    uploads = Uploads(read_spread(spark, data_dir, "upload_lines"), wanted=truth.select("upload_id"))
+    predictions = clean_predictions(_scored_records(uploads, scorer))
     return _run_checks(predictions, truth, output_folder(spark, output_dir)).selectExpr(
         "upload_id",
         "matched_by",

@@ -59,8 +59,8 @@ def upload_quarantine(
     One pass stores them under ``status=quarantine`` and the readable ones under ``status=record``.
     """
     out = output_folder(spark, output_dir)
-    judged = Uploads(_lines(spark, data_dir, uploads_path, out)).judged_lines()
-    sorted_out = project(judged, *LINE_KEY, "line_text", "reason", status="if(reason IS NULL, 'record', 'quarantine')")
+    vetted = Uploads(_lines(spark, data_dir, uploads_path, out)).vetted_lines()
+    sorted_out = project(vetted, *LINE_KEY, "line_text", "reason", status="if(reason IS NULL, 'record', 'quarantine')")
     stored = publish_table(sorted_out, f"{out}/vetted_lines", partition_by="status")
     return stored.where("status = 'quarantine'").drop("status")
 

@@ -25,6 +25,8 @@ from tests.support import physical_plan, tuples
         ((0.0, 0.0, 0.0, 1.0), (2, 2, 2, 0), "BLACK"),
         ((0.5, 0.5, 0.0, 0.0), (1, 2.5, 6.5, 3.5), "RED"),
         ((0.2, 0.2, 0.6, 0.0), (1, 1.6, 2.6, 2), "RED"),
+        ((0.1968, 0.7435, 0.0484, 0.0113), (1.558, 1.055, 4.2211, 2.5194), "YELLOW"),
+        ((0.1557, 0.2471, 0.5895, 0.0077), (1.0991, 1.3834, 2.3137, 1.8622), "RED"),
         ((0.2, 0.5, 0.3, 0.0), (1.3, 1.3, 3.5, 2.3), "RED"),
     ],
 )

@@ -1,4 +1,4 @@
-"""The scalar building blocks, on the values at their edges."""
+"""The scalar building blocks, on made-up values at their edges."""
 
 import csv
 from datetime import UTC, datetime

@@ -1,4 +1,4 @@
-"""Folds and feature vectors."""
+"""Folds and feature vectors. The visits and notes written here are made up for the tests."""
 
 from collections import Counter
 
@@ -55,6 +55,11 @@ def test_pairs_span_punctuation_and_stop_words(spark):
     assert dict(tuples(term_counts(notes, ["the"]))) == {"ray": 1, "chest": 2, "ray chest": 1, "chest chest": 1}
 
 
+def test_english_stop_words_stand_in_for_an_absent_list(spark, tmp_path):
+    data_dir = write_tables(tmp_path, train_encounters=[{"encounter_id": 1, "description": "Arrives via the taxi"}])
+    assert tuples(features.note_terms(spark, data_dir), "term") == [("arrives",), ("arrives taxi",), ("taxi",)]
+
+
 def test_a_bounded_encoding_keeps_the_commonest_categories_and_every_row(cramped, tmp_path):
     complaints = ["z"] * 3 + ["m"] * 2 + ["a", "b", "c", "d", None]
     visits = [{"encounter_id": i, "chiefcomplaint": text} for i, text in enumerate(complaints)]

@@ -48,6 +48,7 @@ def test_checkpoints_and_outputs_go_to_the_folder_that_the_session_names(spark,
 
 
 def test_any_text_survives_csv(spark, out):
+    # Made-up gibberish from the characters that CSV treats specially.
     rng = Random(4)
     rows = [
         tuple("".join(rng.choices('a", \\\n\r\t#é\xa0\'', k=rng.randrange(1, 6))) for _ in range(3))
