@@ -21,9 +21,9 @@ from redtag.schema import SEED
 MAX_ITERATIONS = 2000
 MIN_LEAF_ROWS = 2
 
-# A forest is shipped to every task that scores with it, so its size must not follow the data's. Beyond
-# 32,768 rows the smallest leaf grows in proportion instead.
-MAX_LEAVES_PER_TREE = 1 << 14
+# Every task that scores with a forest unpacks its own copy, so its size must not follow the data's. Beyond
+# 8,192 rows the smallest leaf grows in proportion instead.
+MAX_LEAVES_PER_TREE = 4096
 
 # A forest is grown as several groves at once. MLlib ships all open nodes of a fit with every task, so a
 # few smaller fits side by side finish much sooner than one large fit.
