@@ -49,7 +49,7 @@ PRODUCTION_SIZES = Sizes()
 EVALUATION_SIZES = Sizes(trees=200, boosting_steps=200, learning_rate=0.1)
 
 # Every tree level is a pass over the rows, and a comparison fits each candidate up to eighteen times.
-# These sizes rank the candidates with a small fraction of the passes.
+# These sizes give a first look at the candidates for a small fraction of the passes.
 SCREENING_SIZES = Sizes(trees=20, tree_depth=10, boosting_steps=5, learning_rate=0.5, boosting_depth=5)
 
 

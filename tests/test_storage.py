@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -47,6 +48,12 @@ def test_checkpoints_and_outputs_go_to_the_folder_that_the_session_names(spark,
     assert storage.output_folder(session, None).startswith(str(tmp_path))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MissingInput, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_any_text_survives_csv(spark, out):
     # Made-up gibberish from the characters that CSV treats specially.
     rng = Random(4)
