@@ -40,7 +40,7 @@ _OPTIONS = {
     "data_dir": {"help": "folder that holds the input tables"},
     "output_dir": {"help": "folder for the job's outputs (default: a new one below spark.checkpoint.dir)"},
     "model_dir": {"help": "folder of a trained model; where optional, the model_weights table stands in"},
-    "log_dir": {"help": "folder to which stream-log-append has appended"},
+    "log_dir": {"help": "folder to which a request stream appends the log"},
     "training_dir": {"help": "folder in which the training job keeps its own copy of the tables"},
     "uploads_path": {"help": "CSV file or folder of CSV files to read instead of the upload_lines table"},
     "predictions_path": {"help": "prediction CSV file, or a folder of them"},
@@ -55,6 +55,7 @@ _OPTIONS = {
     "boosting_steps": {"type": int, "help": "boosted trees per class (default: %(default)s)"},
     "learning_rate": {"type": float, "help": "boosting rate (default: %(default)s)"},
     "boosting_depth": {"type": int, "help": "depth of a boosted tree (default: %(default)s)"},
+    "max_fit_rows": {"type": int, "help": "most labelled rows in one fit; all are scored (default: %(default)s)"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch (default: %(default)s)"},
     "interval": {"help": "keep running and look for new files this often, e.g. '30 seconds'"},
 }

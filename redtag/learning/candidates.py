@@ -8,7 +8,6 @@ import logging
 from dataclasses import dataclass
 from enum import StrEnum
 from importlib import import_module
-from math import ceil
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator
@@ -21,9 +20,9 @@ from redtag.schema import SEED
 MAX_ITERATIONS = 2000
 MIN_LEAF_ROWS = 2
 
-# Every task that scores with a forest unpacks its own copy, so its size must not follow the data's. Beyond
-# 8,192 rows the smallest leaf grows in proportion instead.
-MAX_LEAVES_PER_TREE = 4096
+# Every level of every tree is a pass over the fitted rows, and every scoring task unpacks its own copy of the
+# model. This one bound therefore limits the time of a fit and the size of its trees and one-hot columns.
+MAX_FIT_ROWS = 100_000
 
 # A forest is grown as several groves at once. MLlib ships all open nodes of a fit with every task, so a
 # few smaller fits side by side finish much sooner than one large fit.
@@ -36,22 +35,19 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Sizes:
-    """How large the tree ensembles are. 30 is the deepest tree that MLlib grows."""
+    """How large the tree ensembles are, and the most labelled rows in one fit. MLlib grows no tree deeper than 30."""
 
     trees: int = 300
     tree_depth: int = 30
     boosting_steps: int = 300
     learning_rate: float = 0.08
     boosting_depth: int = 5
+    max_fit_rows: int = MAX_FIT_ROWS
 
 
 PRODUCTION_SIZES = Sizes()
 EVALUATION_SIZES = Sizes(trees=200, boosting_steps=200, learning_rate=0.1)
 
-# Every tree level is a pass over the rows, and a comparison fits each candidate up to eighteen times.
-# These sizes give a first look at the candidates for a small fraction of the passes.
-SCREENING_SIZES = Sizes(trees=20, tree_depth=10, boosting_steps=5, learning_rate=0.5, boosting_depth=5)
-
 
 class Combination(StrEnum):
     """How the raw outputs of a learner's models become one score per class."""
@@ -77,7 +73,7 @@ class Logistic:
     """Multinomial logistic regression that minimises the summed loss plus half the squared coefficients."""
 
     balanced: bool = True
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
 
     name: ClassVar[str] = "logistic"
     combination: ClassVar[Combination] = Combination.SOFTMAX
@@ -111,7 +107,7 @@ class Forest:
             return RandomForestClassifier(
                 numTrees=min(TREES_PER_GROVE, self.sizes.trees - first_tree),
                 maxDepth=self.sizes.tree_depth,
-                minInstancesPerNode=max(MIN_LEAF_ROWS, ceil(n_rows / MAX_LEAVES_PER_TREE)),
+                minInstancesPerNode=MIN_LEAF_ROWS,
                 featureSubsetStrategy="sqrt",
                 weightCol="weight",
                 seed=SEED + (first_tree << 32),

@@ -4,13 +4,12 @@ Chief complaints are close to free text, so the list of categories grows with th
 and is joined, by broadcast only when it has been measured to be small.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from redtag.functions.sql import literal
+from redtag.functions.sql import literal, translated
 from redtag.operators.frames import aggregate, derive, project
 from redtag.operators.joins import Lookup
 from redtag.operators.ordering import with_place
@@ -19,13 +18,11 @@ from redtag.schema import CATEGORICAL_FEATURES
 from redtag.session import broadcast_bytes
 from redtag.sources.storage import checkpointed
 
-POSITIONS_SCHEMA = "category_name string, feature string, hot_index int"
+POSITIONS_SCHEMA = "category_name string, feature string, hot_index int, share double"
 
 # Bytes that an entry of the positions table takes beside its category's text.
 _ENTRY_OVERHEAD = 64
 
-logger = logging.getLogger(__name__)
-
 
 def hot_index_column(feature: str) -> str:
     """The column in which ``Categories.encode`` leaves a feature's position."""
@@ -43,6 +40,7 @@ def _per_feature(counts: DataFrame) -> list[Row]:
         ["column_name"],
         mode="min(named_struct('rarity', -n_rows, 'category', category)).category",
         width="count(*)",
+        n_rows="sum(n_rows)",
         n_bytes=f"sum(octet_length(category) + {_ENTRY_OVERHEAD})",
     ).collect()
     return sorted(rows, key=lambda row: CATEGORICAL_FEATURES.index(row.column_name))
@@ -63,26 +61,21 @@ class Categories:
     positions: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, max_width: int | None = None) -> "Categories":
-        """Fit all six features in one scan.
-
-        A feature with more than ``max_width`` categories keeps the commonest; the others count as unseen.
-        """
+    def fit(cls, training: DataFrame) -> "Categories":
+        """Fit all six features in one scan. Every category gets a position."""
         counts = checkpointed(value_counts(training, CATEGORICAL_FEATURES))
         features = _per_feature(counts)
-        if max_width and (crowded := [row.column_name for row in features if row.width > max_width]):
-            logger.warning("Only the %d commonest values of %s get a column.", max_width, ", ".join(crowded))
-            ranked = with_place(counts, [F.desc("n_rows"), "category"], ["column_name"])
-            counts = checkpointed(ranked.where(f"place <= {max_width}").drop("place"))
-            features = _per_feature(counts)
-        modes, widths, n_bytes = (
-            {row.column_name: row[figure] for row in features} for figure in ("mode", "width", "n_bytes")
+        modes, widths, n_bytes, n_rows = (
+            {row.column_name: row[figure] for row in features} for figure in ("mode", "width", "n_bytes", "n_rows")
         )
+        # Every missing value becomes the mode, so all rows of a stream may have it.
+        share = f"if(category = {translated('column_name', modes)}, 1D, n_rows / {translated('column_name', n_rows)})"
         positions = project(
             with_place(counts, ["category"], ["column_name"], largest_group=max(widths.values(), default=0)),
             category_name=category_name("column_name", "category"),
             feature="column_name",
             hot_index="int(place - 1)",
+            share=share if features else "1D",
         )
         return cls(modes, widths, n_bytes, checkpointed(positions))
 
@@ -97,5 +90,6 @@ class Categories:
             listed = shared if feature in small else self.positions.where(f"feature = {literal(feature)}")
             table = project(listed, "category_name", **{hot_index_column(feature): "hot_index"})
             keyed = derive(patients, category_name=category_name(literal(feature), feature))
-            patients = Lookup(table, fits_broadcast=feature in small).attach_to(keyed, ["category_name"])
+            lookup = Lookup(table, fits_broadcast=feature in small, expected_shares=listed)
+            patients = lookup.attach_to(keyed, ["category_name"])
         return patients.drop("category_name")

@@ -1,12 +1,14 @@
-"""Labelled rows, balanced class weights and stratified folds."""
+"""Labelled rows, balanced class weights, and stratified samples and folds."""
 
 from collections.abc import Mapping
+from math import sqrt
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.labels import triage_class
+from redtag.functions.sql import translated
 from redtag.operators.frames import derive, project
 from redtag.schema import LABEL, SEED
 
@@ -26,6 +28,23 @@ def balanced_weights(counts: Mapping[Class, int]) -> dict[Class, float]:
     return {name: sum(counts.values()) / (len(counts) * count) for name, count in counts.items()}
 
 
+def stratified_sample(rows: DataFrame, counts: Mapping[str, int], most: int) -> DataFrame:
+    """At most ``most`` labelled rows, given the rows per class; all of them if there are no more.
+
+    Each class gets one row and its share of the rest. Rows are drawn by a hash of ``encounter_id``, so
+    storage order does not matter.
+    """
+    if sum(counts.values()) <= most:
+        return rows
+    quotas = {name: 1 + max(0, most - len(counts)) * count // sum(counts.values()) for name, count in counts.items()}
+    # Thinning to a little over the quota comes first, so that ranking a class is a task of bounded size.
+    shares = {name: (quota + 6 * sqrt(quota) + 20) / counts[name] for name, quota in quotas.items()}
+    draw = f"shiftrightunsigned(xxhash64(encounter_id, {SEED}), 11) / pow(2, 53)"
+    thinned = rows.where(f"{draw} < {translated('actual_triage', shares)}")
+    ranked = derive(thinned, _rank=f"row_number() OVER (PARTITION BY actual_triage ORDER BY {draw}, encounter_id)")
+    return ranked.where(f"_rank <= {translated('actual_triage', quotas)}").drop("_rank")
+
+
 def with_turn(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``turn``, each labelled row's place in a deck sorted by class and shuffled within each class.
 

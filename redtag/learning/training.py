@@ -1,9 +1,11 @@
 """Fitting learners on prepared rows, with or without calibration, and cross-validating them."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from math import ceil
 from threading import Semaphore
 
 from pyspark.ml import Model
@@ -12,10 +14,18 @@ from pyspark.sql import functions as F
 
 from redtag.errors import InvalidInput
 from redtag.functions.labels import class_code
-from redtag.functions.sql import literal, translated
+from redtag.functions.sql import array, literal, translated
 from redtag.learning.calibration import fit_sigmoids
-from redtag.learning.candidates import Fit, Learner
-from redtag.learning.folds import INNER_FOLDS, OUTER_FOLDS, balanced_weights, labelled, with_turn, without_fold
+from redtag.learning.candidates import MAX_FIT_ROWS, Fit, Learner
+from redtag.learning.folds import (
+    INNER_FOLDS,
+    OUTER_FOLDS,
+    balanced_weights,
+    labelled,
+    stratified_sample,
+    with_turn,
+    without_fold,
+)
 from redtag.learning.model import Classifier, TriageModel, with_mean_probabilities
 from redtag.learning.preparation import VECTOR, Preparation
 from redtag.operators.decisions import with_decision
@@ -27,11 +37,10 @@ from redtag.sources.storage import checkpointed
 
 MAX_CONCURRENT_FITS = 16
 
-# MLlib sends a model to every task, so the one-hot columns of a free-text feature must end somewhere.
-MAX_MODEL_CATEGORIES = 1 << 16
-
 # Every task of a fit sends back statistics as large as the model, so a fit wants few, large tasks.
-MIN_ROWS_PER_FIT_TASK = 20_000
+ROWS_PER_FIT_TASK = 8_000
+
+logger = logging.getLogger(__name__)
 
 
 def deal(encounters: DataFrame) -> DataFrame:
@@ -39,8 +48,13 @@ def deal(encounters: DataFrame) -> DataFrame:
     return checkpointed(with_turn(labelled(encounters)))
 
 
-def _fit_tasks(stored: DataFrame, n_rows: int) -> int:
-    return max(1, min(stored.rdd.getNumPartitions(), n_rows // MIN_ROWS_PER_FIT_TASK))
+def _fit_tasks(n_rows: int) -> int:
+    return max(1, ceil(n_rows / ROWS_PER_FIT_TASK))
+
+
+def _in_fixed_layout(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Store rows by their ids alone. MLlib's random draws follow the layout, so only then does a seed fix a model."""
+    return checkpointed(rows.repartition(n_tasks, "encounter_id").sortWithinPartitions("encounter_id"))
 
 
 def _fit_permits(spark: SparkSession, tasks_per_fit: int) -> Semaphore:
@@ -55,20 +69,31 @@ def _fit_permits(spark: SparkSession, tasks_per_fit: int) -> Semaphore:
 class TrainingSet:
     """Labelled rows as feature vectors, under a preparation fitted on those rows alone.
 
-    Calibration needs folds, so it is available only for rows that have a ``turn``.
+    More than ``max_fit_rows`` are reduced to a stratified sample; that bounds what is fitted, never what is
+    scored. Calibration needs folds, so it is available only for rows that have a ``turn``.
     """
 
-    def __init__(self, rows: DataFrame, stop_words: Sequence[str], permits: Semaphore | None = None):
-        self.preparation = Preparation.fit(rows, stop_words, MAX_MODEL_CATEGORIES)
+    def __init__(
+        self,
+        rows: DataFrame,
+        stop_words: Sequence[str],
+        max_fit_rows: int = MAX_FIT_ROWS,
+        permits: Semaphore | None = None,
+    ):
+        counts = dict(rows.groupBy("actual_triage").count().collect())
+        self.n_tasks = _fit_tasks(min(sum(counts.values()), max_fit_rows))
+        if sum(counts.values()) > max_fit_rows:
+            logger.warning("Fitting on at most %d of the %d labelled rows.", max_fit_rows, sum(counts.values()))
+        rows = _in_fixed_layout(stratified_sample(rows, counts, max_fit_rows), self.n_tasks)
+        self.preparation = Preparation.fit(rows, stop_words)
         if not self.preparation.width:
             raise InvalidInput("There are no labelled rows with feature values to train on.")
         fold = f"int(turn % {INNER_FOLDS})" if "turn" in rows.columns else "0"
         prepared = self.preparation.transform(rows)
-        vectors = checkpointed(project(prepared, VECTOR, fold=fold, code=class_code("actual_triage")))
-        self._sizes = vectors.groupBy("fold", "code").count().collect()
-        n_tasks = _fit_tasks(vectors, sum(size["count"] for size in self._sizes))
-        self._vectors = vectors.coalesce(n_tasks)
-        self._permits = permits or _fit_permits(rows.sparkSession, n_tasks)
+        vectors = project(prepared, "encounter_id", VECTOR, fold=fold, code=class_code("actual_triage"))
+        self._vectors = _in_fixed_layout(vectors, self.n_tasks)
+        self._sizes = self._vectors.groupBy("fold", "code").count().collect()
+        self._permits = permits or _fit_permits(rows.sparkSession, self.n_tasks)
 
     def fit(self, learner: Learner, calibrated: bool = False) -> TriageModel:
         """Fit once on all rows or, if ``calibrated``, once per inner fold with sigmoids from that fold."""
@@ -128,16 +153,17 @@ def out_of_fold(
     stop_words: Sequence[str],
     calibrated: bool = False,
     n_folds: int = OUTER_FOLDS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Each row's probabilities and decision per ``model_name``, from fits that never saw its ``fold_no``.
 
     The preparation is refitted for every fold and shared by the learners.
     """
     spark = dealt.sparkSession
-    permits = _fit_permits(spark, _fit_tasks(dealt, dealt.count()))
+    permits = _fit_permits(spark, _fit_tasks(min(dealt.count(), max_fit_rows)))
 
     def hold_out(fold: int) -> DataFrame:
-        training = TrainingSet(without_fold(dealt, fold, n_folds), stop_words, permits)
+        training = TrainingSet(without_fold(dealt, fold, n_folds), stop_words, max_fit_rows, permits)
         prepared = training.preparation.transform(dealt.where(f"turn % {n_folds} = {fold}"))
         held_out = prepared.selectExpr("encounter_id", "actual_triage", VECTOR)
         if len(learners) > 1:
@@ -156,22 +182,30 @@ def out_of_fold(
 class Contest:
     """Learners cross-validated on the same folds.
 
-    ``scores`` has one row of metrics per learner, with ``is_best`` on the ``winner``: the one of lowest
-    total cost, and the earlier one on ties.
+    ``scores`` has one row of metrics and ``mean_probabilities`` per learner, over all labelled rows. ``is_best``
+    marks the ``winner``: the one of lowest total cost, and the earlier one on ties.
     """
 
-    def __init__(self, encounters: DataFrame, learners: Sequence[Learner], stop_words: Sequence[str], calibrated: bool):
+    def __init__(
+        self,
+        encounters: DataFrame,
+        learners: Sequence[Learner],
+        stop_words: Sequence[str],
+        calibrated: bool,
+        max_fit_rows: int = MAX_FIT_ROWS,
+    ):
         self._learners = {learner.name: learner for learner in learners}
-        self._stop_words, self._calibrated = stop_words, calibrated
+        self._stop_words, self._calibrated, self._max_fit_rows = stop_words, calibrated, max_fit_rows
         self.rows = deal(encounters)
-        tallies = tally(out_of_fold(self.rows, learners, stop_words, calibrated), ["model_name"])
+        decided = out_of_fold(self.rows, learners, stop_words, calibrated, max_fit_rows=max_fit_rows)
+        tallies = tally(decided, ["model_name"], mean_probabilities=array(f"avg({name})" for name in PROBABILITIES))
         order = f"array_position({literal(list(self._learners))}, model_name)"
         self.scores = checkpointed(with_best(with_scores(tallies), order, "is_best"))
         self.winner: str = self.scores.where("is_best").first().model_name
 
     def refit(self, *names: str) -> dict[str, TriageModel]:
         """Fit the named learners on all labelled rows, under one shared preparation."""
-        training = TrainingSet(self.rows, self._stop_words)
+        training = TrainingSet(self.rows, self._stop_words, self._max_fit_rows)
         learners = [self._learners[name] for name in dict.fromkeys(names)]
         models = map_concurrently(self.rows.sparkSession, partial(training.fit, calibrated=self._calibrated), learners)
         return {model.name: model for model in models}

@@ -19,10 +19,15 @@ MAX_SPLIT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, computed once and measured so that it can be joined safely."""
+    """A table with one row per key, computed once and measured so that it can be joined safely.
+
+    A stream cannot be counted ahead, so its hot keys are taken from ``expected_shares``: a table of keys,
+    each with the ``share`` of the rows that it may have.
+    """
 
     table: DataFrame
     fits_broadcast: bool
+    expected_shares: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
@@ -36,10 +41,14 @@ class Lookup:
         """Join onto ``rows``: by broadcast if the table is small, else with the hot keys split."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        if rows.isStreaming:
-            # A stream cannot be counted ahead; its micro-batch size bounds each key instead.
-            return rows.join(self.table, list(keys), how)
-        return _sliced_join(rows, self.table, keys, how, task_rows(rows.sparkSession))
+        if not rows.isStreaming:
+            slices = _counted_slices(rows, self.table, keys, task_rows(rows.sparkSession))
+        elif self.expected_shares is not None:
+            n_slices = f"ceil(share * {rows.sparkSession.conf.get('spark.sql.shuffle.partitions')})"
+            slices = project(self.expected_shares, _key=_key_hash(keys), _left_slices=n_slices, _right_slices="1L")
+        else:
+            raise ValueError("Joining a stream with a large lookup needs the keys' expected shares.")
+        return _sliced_join(rows, self.table, keys, how, slices)
 
 
 def many_to_many_join(
@@ -52,7 +61,7 @@ def many_to_many_join(
     slice_rows = isqrt(task_rows(left.sparkSession))
     if most_repeats is not None and most_repeats <= slice_rows:
         return left.join(right, list(keys))
-    return _sliced_join(left, right, keys, "inner", slice_rows)
+    return _sliced_join(left, right, keys, "inner", _counted_slices(left, right, keys, slice_rows))
 
 
 def _value_bytes(column: str, sql_type: str) -> str:
@@ -63,24 +72,29 @@ def _value_bytes(column: str, sql_type: str) -> str:
     return "8L"
 
 
-def _sliced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, slice_rows: int
-) -> DataFrame:
-    """Cut each side of a hot key into slices and let every two slices meet in a cell of their own.
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
 
-    Adaptive execution splits skewed inputs too, but it judges by input bytes, so it misses a key whose
-    output is what explodes. An outer join is right only if ``right`` has one row per key.
-    """
-    key_hash = f"xxhash64({', '.join(keys)})"
+
+def _counted_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """Into how many slices each side of each key has to be cut."""
     sides = union_all(
-        project(side, _key=key_hash, _is_left=flag) for side, flag in ((left, "true"), (right, "false"))
+        project(side, _key=_key_hash(keys), _is_left=flag) for side, flag in ((left, "true"), (right, "false"))
     )
-    sizes = aggregate(
+    return aggregate(
         sides,
         ["_key"],
         _left_slices=f"greatest(1, ceil(count_if(_is_left) / {slice_rows}))",
         _right_slices=f"greatest(1, ceil(count_if(NOT _is_left) / {slice_rows}))",
     )
+
+
+def _sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame) -> DataFrame:
+    """Cut each side of a hot key into slices and let every two slices meet in a cell of their own.
+
+    Adaptive execution splits skewed inputs too, but it judges by input bytes, so it misses a key whose
+    output is what explodes. An outer join is right only if ``right`` has one row per key.
+    """
     cells = F.col("_left_slices") * F.col("_right_slices")
     hot = checkpointed(sizes.where(cells > 1).orderBy(cells.desc(), "_key").limit(MAX_SPLIT_KEYS))
     if hot.isEmpty():
@@ -93,7 +107,7 @@ def _sliced_join(
             own: f"if({own}s > 1, pmod({row_hash}, {own}s), 0)",
             other: f"explode(sequence(0L, coalesce({other}s, 1) - 1))",
         }
-        sized = derive(side, _key=key_hash).join(F.broadcast(hot), "_key", "left")
+        sized = derive(side, _key=_key_hash(keys)).join(F.broadcast(hot), "_key", "left")
         return derive(sized, **cell).drop(*hot.columns)
 
     slices = ["_left_slice", "_right_slice"]

@@ -5,7 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.functions.sql import array, literal
-from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Boosting, Forest, Learner, Logistic, Sizes
+from redtag.learning.candidates import (
+    EVALUATION_SIZES,
+    MAX_FIT_ROWS,
+    PRODUCTION_SIZES,
+    Boosting,
+    Forest,
+    Learner,
+    Logistic,
+    Sizes,
+)
 from redtag.learning.explain import feature_importances, fit_numeric_logistic, word_importances
 from redtag.learning.folds import labelled
 from redtag.learning.model import TriageModel
@@ -42,56 +51,59 @@ TOP_FEATURES = 10
 logger = logging.getLogger(__name__)
 
 
-def fit_model(spark: SparkSession, data_dir: str, learner: Learner, calibrated: bool = False) -> TriageModel:
-    """Fit feature preparation and one learner on all labelled training rows."""
-    train = read_train(spark, data_dir, spread=not calibrated)
+def fit_model(
+    spark: SparkSession, data_dir: str, learner: Learner, max_fit_rows: int = MAX_FIT_ROWS, calibrated: bool = False
+) -> TriageModel:
+    """Fit feature preparation and one learner on the labelled training rows."""
+    train = read_train(spark, data_dir)
     rows = deal(train) if calibrated else labelled(train)
-    return TrainingSet(rows, load_stop_words(spark, data_dir)).fit(learner, calibrated)
+    return TrainingSet(rows, load_stop_words(spark, data_dir), max_fit_rows).fit(learner, calibrated)
 
 
 def starter_model(spark: SparkSession, data_dir: str, out: str) -> str:
     """The folder of the model saved in ``out``; a logistic model is trained first if there is none."""
     path = f"{out}/model"
     if current_version(spark, path) is None:
+        logger.warning("No model is saved at %s; training a logistic one, which no comparison has selected.", path)
         fit_model(spark, data_dir, Logistic(balanced=False)).save(spark, path)
     return path
 
 
-def _probabilities(spark: SparkSession, data_dir: str, learner: Learner, calibrated: bool = False) -> DataFrame:
-    scored = fit_model(spark, data_dir, learner, calibrated).score(read_encounters(spark, data_dir, spread=True))
+def _probabilities(spark: SparkSession, data_dir: str, model: TriageModel) -> DataFrame:
+    scored = model.score(read_encounters(spark, data_dir, spread=True))
     return scored.selectExpr("dataset", "encounter_id", *PROBABILITIES)
 
 
-def model_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_logistic(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Train the balanced logistic classifier and give class probabilities for train and test."""
-    return _probabilities(spark, data_dir, Logistic())
+    return _probabilities(spark, data_dir, fit_model(spark, data_dir, Logistic(), max_fit_rows))
 
 
 def model_forest(spark: SparkSession, data_dir: str, sizes: Sizes = PRODUCTION_SIZES) -> DataFrame:
     """Train the balanced random forest and give class probabilities for train and test."""
-    return _probabilities(spark, data_dir, Forest(sizes))
+    return _probabilities(spark, data_dir, fit_model(spark, data_dir, Forest(sizes), sizes.max_fit_rows))
 
 
 def model_boosting(spark: SparkSession, data_dir: str, sizes: Sizes = PRODUCTION_SIZES) -> DataFrame:
     """Train gradient-boosted trees for the four classes and give probabilities for train and test."""
-    return _probabilities(spark, data_dir, Boosting(sizes))
+    return _probabilities(spark, data_dir, fit_model(spark, data_dir, Boosting(sizes), sizes.max_fit_rows))
 
 
-def calibrated_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_classifier(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Train the logistic classifier with cross-fitted sigmoid calibration and score train and test."""
-    return _probabilities(spark, data_dir, Logistic(), calibrated=True)
+    return _probabilities(spark, data_dir, fit_model(spark, data_dir, Logistic(), max_fit_rows, calibrated=True))
 
 
-def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Give each labelled training row the probabilities and decision of a model that never saw it."""
-    dealt = deal(read_train(spark, data_dir))
-    decided = out_of_fold(dealt, [Logistic(balanced=False)], load_stop_words(spark, data_dir))
+    dealt, stop_words = deal(read_train(spark, data_dir)), load_stop_words(spark, data_dir)
+    decided = out_of_fold(dealt, [Logistic(balanced=False)], stop_words, max_fit_rows=max_fit_rows)
     return decided.selectExpr("encounter_id", "actual_triage", "fold_no", *PROBABILITIES, "predicted_triage")
 
 
-def train_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_diagnostics(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Check the calibrated model on its own training rows: decisions and probabilities against the shares."""
-    model = fit_model(spark, data_dir, Logistic(), calibrated=True)
+    model = fit_model(spark, data_dir, Logistic(), max_fit_rows, calibrated=True)
     return training_fit(model, labelled(read_train(spark, data_dir)))
 
 
@@ -102,10 +114,12 @@ def training_fit(model: TriageModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def model_save_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_save_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Save a fitted model, load it again and show that it scores the test table as before."""
     path = f"{output_folder(spark, output_dir)}/model"
-    fitted = fit_model(spark, data_dir, Logistic())
+    fitted = fit_model(spark, data_dir, Logistic(), max_fit_rows)
     fitted.save(spark, path)
     loaded = TriageModel.load(spark, path)
     before = derive(fitted.score(read_test(spark, data_dir)), before=array(PROBABILITIES))
@@ -118,9 +132,12 @@ def model_save_reload(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def field_cohort_model_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def field_cohort_model_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Train on hospital visits and score the field casualties through aliases and composed notes."""
-    results = score_cohort(spark, data_dir, "ground_truth", fit_model(spark, data_dir, Logistic(balanced=False)))
+    model = fit_model(spark, data_dir, Logistic(balanced=False), max_fit_rows)
+    results = score_cohort(spark, data_dir, "ground_truth", model)
     return publish_table(results, f"{output_folder(spark, output_dir)}/ground_truth_results").drop(NOTE)
 
 
@@ -159,7 +176,7 @@ def word_importance(
 ) -> DataFrame:
     """Rank the note terms by their importance to the three forests of the calibrated model, and save them."""
     out = output_folder(spark, output_dir)
-    training = TrainingSet(deal(read_train(spark, data_dir)), load_stop_words(spark, data_dir))
+    training = TrainingSet(deal(read_train(spark, data_dir)), load_stop_words(spark, data_dir), sizes.max_fit_rows)
     publish_word_importances(spark, training.fit_per_fold(Forest(sizes)), out)
     return saved_word_importances(spark, out)
 
@@ -179,4 +196,4 @@ def top_features(forest: TriageModel) -> DataFrame:
 
 def feature_importance_top(spark: SparkSession, data_dir: str, sizes: Sizes = EVALUATION_SIZES) -> DataFrame:
     """Show what an unweighted forest relies on most, among measurements and among note terms."""
-    return top_features(fit_model(spark, data_dir, Forest(sizes, balanced=False)))
+    return top_features(fit_model(spark, data_dir, Forest(sizes, balanced=False), sizes.max_fit_rows))

@@ -49,6 +49,16 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of last change of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    files, states = file_system.listFiles(location, True), []
+    while files.hasNext():
+        status = files.next()
+        states.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(states)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same to every machine and library."""
     file_system, location = _resolve(spark, path)
@@ -108,7 +118,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _version_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+def version_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and folder of each version, complete or not, the newest first. It takes one listing."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
@@ -119,7 +130,7 @@ def _version_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 
 def complete_versions(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
     """Number and folder of each completely written version, the newest first."""
-    for number, folder in _version_folders(spark, path):
+    for number, folder in version_folders(spark, path):
         if exists(spark, f"{folder}/{COMPLETE_MARKER}"):
             yield number, folder
 
@@ -150,7 +161,7 @@ class Version:
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder, which becomes the current version of ``path`` if the block succeeds."""
-    newest = max((number for number, _ in _version_folders(spark, path)), default=0)
+    newest = max((number for number, _ in version_folders(spark, path)), default=0)
     version = Version(spark, path, newest + 1)
     yield version.folder
     version.complete()

@@ -14,6 +14,8 @@ from redtag.plans import features
 from redtag.schema import CLASSES
 from redtag.sources.storage import read_published
 from redtag.sources.tables import read_test, read_train
+from redtag.streaming.feeds import CATCH_UP, arrivals
+from redtag.streaming.sinks import append_to_folder
 from tests.support import assert_same_rows, tuples, write_tables
 
 
@@ -60,12 +62,21 @@ def test_english_stop_words_stand_in_for_an_absent_list(spark, tmp_path):
     assert tuples(features.note_terms(spark, data_dir), "term") == [("arrives",), ("arrives taxi",), ("taxi",)]
 
 
-def test_a_bounded_encoding_keeps_the_commonest_categories_and_every_row(cramped, tmp_path):
-    complaints = ["z"] * 3 + ["m"] * 2 + ["a", "b", "c", "d", None]
+def test_every_category_gets_a_position_however_many_there_are(spark, tmp_path):
+    visits = [{"encounter_id": i, "chiefcomplaint": f"complaint {i:05d}"} for i in range(70_000)]
+    train = read_train(spark, write_tables(tmp_path, train_encounters=visits))
+    assert Categories.fit(train).encode(train).where("encounter_id = chiefcomplaint_hot_index").count() == 70_000
+
+
+def test_a_stream_meets_a_large_category_list_with_its_hot_values_split(cramped, tmp_path, out):
+    complaints = ["z"] * 3 + ["m"] * 2 + ["a"] + [None] * 60
     visits = [{"encounter_id": i, "chiefcomplaint": text} for i, text in enumerate(complaints)]
-    train = read_train(cramped, write_tables(tmp_path, train_encounters=visits))
-    encoded = tuples(Categories.fit(train, max_width=3).encode(train), "encounter_id", "chiefcomplaint_hot_index")
-    assert [position for _, position in encoded] == [2, 2, 2, 1, 1, 0, None, None, None, 2]
+    data_dir = write_tables(tmp_path / "data", train_encounters=visits)
+    encoded = Categories.fit(read_train(cramped, data_dir)).encode(arrivals(cramped, data_dir, "train_encounters"))
+    shown = encoded.selectExpr("encounter_id", "chiefcomplaint_hot_index", "spark_partition_id() AS task")
+    rows = tuples(append_to_folder(shown, out, CATCH_UP))
+    assert [position for _, position, _ in rows] == [2, 2, 2, 1, 1, 0] + [2] * 60
+    assert len({task for _, position, task in rows if position == 2}) > 1
 
 
 def test_stored_vectors_hold_the_named_values(spark, awkward_dir, out):
