@@ -6,11 +6,33 @@
 from redtag.functions.sql import first_match, literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_ENCLOSED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_ENCLOSED}"|[^",]*+'
+_LEFT_OPEN = rf'(?:(?:{_FIELD}),)*+"{_ENCLOSED}'
 _RECORD = literal(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 _FIELD_AND_COMMA = literal(rf"({_FIELD}),")
 
 
+def _matches(line: str, pattern: str, without_quotes: bool) -> str:
+    whole_line = literal(rf"\A{pattern}\z")
+    return f"""if(contains({line}, '"'), {line} RLIKE {whole_line}, {literal(without_quotes)})"""
+
+
+def opens_field(line: str) -> str:
+    """Whether the line, read as the start of a record, is well-formed but ends inside quotes."""
+    return _matches(line, _LEFT_OPEN, without_quotes=False)
+
+
+def continues_field(line: str) -> str:
+    """Whether the line, read from inside quotes, is well-formed and ends inside quotes again."""
+    return _matches(line, f'{_ENCLOSED}(?:",{_LEFT_OPEN})?', without_quotes=True)
+
+
+def closes_field(line: str) -> str:
+    """Whether the line, read from inside quotes, completes a well-formed record."""
+    return _matches(line, f'{_ENCLOSED}"(?:,(?:{_FIELD}))*+', without_quotes=False)
+
+
 def csv_fields(line: str) -> str:
     """The unquoted fields of an RFC 4180 record; null if the line is not well-formed."""
     raw_fields = f"regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1)"

@@ -1,12 +1,11 @@
 """Reading many uploaded CSV files at once, each by its own header.
 
-The input is one row per line: ``upload_id``, ``line_no`` and ``line_text``. Every header is reduced to a
-fixed-width *layout* that says at which position each role's field stands. Lines meet their layout in one
+The input is a table of entries, as ``csv_records`` makes them from lines. Every header is reduced to a
+fixed-width *layout* that says at which position each role's field stands. Rows meet their layout in one
 join, after which files of all shapes go through the same projection.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -72,9 +71,8 @@ def field(role: str) -> str:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """The column ``names`` of each upload whose first line is non-empty and well-formed."""
-    first_lines = lines.where("line_no = 0 AND line_text != ''")
-    parsed = project(first_lines, "upload_id", names=computed_once(csv_fields("line_text")))
+    """The column ``names`` of each upload that has a well-formed header."""
+    parsed = project(lines.where("is_header"), "upload_id", names=computed_once(csv_fields("line_text")))
     return parsed.where("names IS NOT NULL")
 
 
@@ -117,6 +115,22 @@ def standardise_records(records: DataFrame, **further: str) -> DataFrame:
     return with_implied_features(typed, has_column).drop("positions")
 
 
+def unreadable(vetted: DataFrame) -> DataFrame:
+    """The rows that cannot be read, as they were sent and with the reason."""
+    return vetted.where("reason IS NOT NULL").selectExpr(*LINE_KEY, "line_text", "reason")
+
+
+def _note_gate(patients: DataFrame) -> DataFrame:
+    counts = aggregate(patients, ["upload_id"], n_records="count(*)", n_described=f"count_if({HAS_NOTE})")
+    n_left_blank = "if(n_described = 0, 0, n_records - n_described)"
+    return derive(counts, compose_notes="n_described = 0", n_left_blank=n_left_blank)
+
+
+def _with_notes(patients: DataFrame, gate: Lookup) -> DataFrame:
+    gated = gate.attach_to(patients, ["upload_id"])
+    return derive(gated, **{NOTE: f"if(compose_notes, {full_note()}, {NOTE})"}).select(*patients.columns)
+
+
 class Uploads:
     """The lines of many uploads together with their layouts, which are worked out once.
 
@@ -128,7 +142,7 @@ class Uploads:
         found = "filter(transform(candidates, name -> int(array_position(names, name)) - 1), at -> at >= 0)"
         positions = f"transform({literal(list(ROLES.values()))}, candidates -> get({found}, 0))"
         self._layouts = Lookup.of(project(named, "upload_id", n_columns="array_size(names)", positions=positions))
-        placed = self._layouts.attach_to(lines.where("line_no > 0 AND line_text != ''"), ["upload_id"])
+        placed = self._layouts.attach_to(lines.where("NOT is_header"), ["upload_id"])
         # Jobs pass over the lines several times; if meeting the layouts takes a shuffle, it is done once.
         self._placed = placed if self._layouts.fits_broadcast else checkpointed(placed)
 
@@ -138,7 +152,7 @@ class Uploads:
         return self._layouts.table
 
     def vetted_lines(self) -> DataFrame:
-        """Every non-empty later line with its ``fields`` and the ``reason``, if any, it cannot be read."""
+        """Every row below the header with its ``fields`` and the ``reason``, if any, it cannot be read."""
         reason = first_match(
             [
                 ("n_columns IS NULL", "'no_header'"),
@@ -148,10 +162,6 @@ class Uploads:
         )
         return derive(derive(self._placed, fields=computed_once(csv_fields("line_text"))), reason=reason)
 
-    def bad_lines(self) -> DataFrame:
-        """The unreadable lines as they were sent, with the reason."""
-        return self.vetted_lines().where("reason IS NOT NULL").selectExpr(*LINE_KEY, "line_text", "reason")
-
     def records(self) -> DataFrame:
         """The readable lines; ``field`` and ``has_column`` apply to them."""
         readable = self.vetted_lines().where("n_columns IS NOT NULL AND reason IS NULL")
@@ -159,45 +169,37 @@ class Uploads:
 
     def note_gate(self) -> DataFrame:
         """Per upload with records: how many have a note, and whether notes must be composed."""
-        notes = project(self.records(), "upload_id", **{NOTE: field(NOTE)})
-        counts = aggregate(notes, ["upload_id"], n_records="count(*)", n_described=f"count_if({HAS_NOTE})")
-        return derive(
-            counts,
-            compose_notes="n_described = 0",
-            n_left_blank="if(n_described = 0, 0, n_records - n_described)",
-        )
-
-    @cached_property
-    def _gate(self) -> Lookup:
-        return Lookup.of(self.note_gate().select("upload_id", "compose_notes", "n_records"))
-
-    def _with_notes(self, patients: DataFrame) -> DataFrame:
-        gated = self._gate.attach_to(patients, ["upload_id"])
-        return derive(gated, **{NOTE: f"if(compose_notes, {full_note()}, {NOTE})"}).drop("compose_notes", "n_records")
+        return _note_gate(project(self.records(), "upload_id", **{NOTE: field(NOTE)}))
 
     def assessed(self, scorer: Scorer, where: str = "true", **further: str) -> DataFrame:
         """The records that meet ``where``, scored and decided, beside the ``further`` expressions."""
         patients = standardise_records(self.records().where(where), **further)
-        return assess(self._with_notes(patients) if scorer.reads_notes else patients, scorer)
+        return assess(_with_notes(patients, Lookup.of(self.note_gate())) if scorer.reads_notes else patients, scorer)
 
-    def results(self, scorer: Scorer) -> DataFrame:
-        """Each record's patient id, decision, probabilities, label and note, clustered by upload.
+    def results(self, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
+        """Each record's patient id, decision, probabilities, label and note; and the unreadable rows.
 
-        Patients of an upload without an id column are numbered ``PAT_0001`` onward. The one shuffle that
-        numbers them also brings each upload's rows together in line order.
+        Both come from one parse. Only the patients of uploads without an id column are shuffled, to be
+        numbered ``PAT_0001`` onward. Within each task, results are ordered by upload and line.
         """
-        patients = standardise_records(
-            self.records(), has_id=has_column("id"), patient_id=field("id"), actual_triage=triage_class(field("label"))
+        parsed = standardise_records(
+            self.vetted_lines(),
+            last_line_no="last_line_no",
+            line_text="if(reason IS NULL, NULL, line_text)",
+            reason="reason",
+            has_id=has_column("id"),
+            patient_id=field("id"),
+            actual_triage=triage_class(field("label")),
         )
-        figures = ("predicted_triage", *PROBABILITIES, "actual_triage")
-        kept = (*LINE_KEY, "has_id", "patient_id", *figures, NOTE)
-        assessed = assess(self._with_notes(patients), scorer).selectExpr(*kept)
-        largest = only_value(self._gate.table, "coalesce(max(n_records), 0)")
-        placed = with_place(assessed, ["line_no"], ["upload_id"], largest_group=largest, keys_from=self.records())
-        return placed.selectExpr(
-            *LINE_KEY,
-            "if(has_id, patient_id, format_string('PAT_%04d', place)) AS patient_id",
-            *figures,
-            "predicted_triage = actual_triage AS is_correct",
-            NOTE,
+        parsed = checkpointed(parsed)
+        patients = parsed.where("reason IS NULL")
+        gate = Lookup.of(_note_gate(patients))
+        largest = only_value(gate.table, "coalesce(max(n_records), 0)")
+        placed = with_place(patients.where("NOT has_id"), ["line_no"], ["upload_id"], largest_group=largest)
+        numbered = derive(placed, patient_id="format_string('PAT_%04d', place)").drop("place")
+        identified = derive(patients.where("has_id").unionByName(numbered), sent_description=NOTE)
+        results = assess(_with_notes(identified, gate), scorer).selectExpr(
+            *LINE_KEY, "last_line_no", "patient_id", "sent_description", "predicted_triage", *PROBABILITIES,
+            "actual_triage", "predicted_triage = actual_triage AS is_correct", NOTE,
         )
+        return results.sortWithinPartitions(*LINE_KEY), unreadable(parsed)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redtag.functions.sql import first_match, literal
 from redtag.functions.values import numeral_value, rounded
 from redtag.operators import metrics
-from redtag.operators.frames import derive, project
+from redtag.operators.csv_records import csv_entries, file_names, single_line_entries
+from redtag.operators.frames import aggregate, derive, project, tagged_union, union_all
 from redtag.operators.reconcile import (
     Reconciliation,
     audit_ids,
@@ -14,9 +16,10 @@ from redtag.operators.reconcile import (
     pair_by_position,
 )
 from redtag.operators.scoring import Scorer
-from redtag.operators.uploads import Uploads, field, has_column
+from redtag.operators.uploads import LINE_KEY, Uploads, field, has_column, headers, unreadable
 from redtag.plans.inputs import load_scorer
 from redtag.schema import LABEL, PROBABILITIES
+from redtag.session import concurrently
 from redtag.sources.csv_files import read_uploaded_files
 from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table
@@ -31,11 +34,38 @@ __all__ = [
     "check_predictions_report",
     "check_unscored_upload",
     "check_files",
+    "check_csv_files",
 ]
 
 _RATIOS = ("accuracy", "macro_f1", "weighted_f1")
+_FIGURES = {
+    "total_in_predictions": "n_predictions",
+    "total_in_ground_truth": "n_truth",
+    "matched_rows": "n_rows",
+    "correct_count": "correct_count",
+    "incorrect_count": "n_rows - correct_count",
+    **{name: name for name in _RATIOS},
+    "total_cost": "if(n_rows > 0, total_cost, NULL)",
+}
 _NO_VALID_PAIRS = "'No matched pair has a triage class on both sides.'"
 
+# Why a check of raw files fails, the first that applies: its status, its condition and what the report says.
+_FAILURES = (
+    ("unpaired", "sent IS NULL", "'No prediction file belongs to this truth file.'"),
+    ("unpaired", "known IS NULL", "'No truth file belongs to this prediction file.'"),
+    (
+        "no_prediction_column",
+        "NOT sent.has_labels",
+        "concat('The prediction file has no prediction column. Found: ', concat_ws(', ', sent.names))",
+    ),
+    (
+        "no_truth_column",
+        "NOT known.has_labels",
+        "concat('The truth file has no label column. Found: ', concat_ws(', ', known.names))",
+    ),
+    ("no_valid_pairs", "n_rows IS NULL", _NO_VALID_PAIRS),
+)
+
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
@@ -52,33 +82,33 @@ def _scored_records(uploads: Uploads, scorer: Scorer, where: str = "true") -> Da
     )
 
 
-def _run_checks(predictions: DataFrame, truth: DataFrame, out: str) -> DataFrame:
-    """Store the matched pairs and a JSON report per check, and return each check's figures."""
+def _score_checks(predictions: DataFrame, truth: DataFrame, out: str) -> DataFrame:
+    """Store the matched pairs, and return the scores of each upload that has rows on both sides."""
     reconciliation = Reconciliation(predictions, truth)
     pairs = publish_table(reconciliation.pairs(), f"{out}/checked_pairs")
-    scores = metrics.with_scores(checkpointed(reconciliation.tallies(pairs)))
-    figures = {
-        "total_in_predictions": "n_predictions",
-        "total_in_ground_truth": "n_truth",
-        "matched_rows": "n_rows",
-        "correct_count": "correct_count",
-        "incorrect_count": "n_rows - correct_count",
-        **{name: name for name in _RATIOS},
-        "total_cost": "if(n_rows > 0, total_cost, NULL)",
-    }
+    return metrics.with_scores(checkpointed(reconciliation.tallies(pairs)))
+
+
+def _publish_reports(scores: DataFrame, out: str, **outcome: str) -> None:
     documents = project(
         scores,
         "upload_id",
         "matched_by",
-        status="if(n_rows > 0, 'checked', 'failed')",
-        error=f"if(n_rows > 0, NULL, {_NO_VALID_PAIRS})",
-        **figures | {name: rounded(name, 4) for name in _RATIOS},
+        **outcome,
+        **_FIGURES | {name: rounded(name, 4) for name in _RATIOS},
         predicted_distribution=metrics.by_class_name("decided"),
         actual_distribution=metrics.by_class_name("supports"),
         confusion_matrix=metrics.nested_confusion(),
     )
     publish_json_lines(documents, f"{out}/check_reports")
-    return project(scores, "upload_id", "matched_by", **figures)
+
+
+def _run_checks(predictions: DataFrame, truth: DataFrame, out: str) -> DataFrame:
+    """Store the matched pairs and a JSON report per check, and return each check's figures."""
+    scores = _score_checks(predictions, truth, out)
+    error = f"if(n_rows > 0, NULL, {_NO_VALID_PAIRS})"
+    _publish_reports(scores, out, status="if(n_rows > 0, 'checked', 'failed')", error=error)
+    return project(scores, "upload_id", "matched_by", **_FIGURES)
 
 
 def reconcile_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +157,7 @@ def check_unscored_upload(
     """Score uploaded patient files that hold no predictions, then check them against their ground truth."""
     scorer = load_scorer(spark, data_dir, model_dir)
     truth = clean_truth(read_table(spark, data_dir, "outcome_rows"))
-    uploads = Uploads(read_spread(spark, data_dir, "upload_lines"), wanted=truth.select("upload_id"))
+    uploads = Uploads(single_line_entries(read_spread(spark, data_dir, "upload_lines")), truth.select("upload_id"))
     predictions = clean_predictions(_scored_records(uploads, scorer))
     return _run_checks(predictions, truth, output_folder(spark, output_dir)).selectExpr(
         "upload_id",
@@ -139,7 +169,75 @@ def check_unscored_upload(
     )
 
 
-def check_files(
+class _CheckedFiles:
+    """The files on one side of a check, parsed once into ``rows``. An unreadable row has no values but stays."""
+
+    def __init__(self, lines: DataFrame, **values: str):
+        self._lines, self._entries = lines, csv_entries(lines)
+        self.uploads = Uploads(self._entries)
+        either = {"fields": "if(reason IS NULL, fields, NULL)", "line_text": "if(reason IS NULL, NULL, line_text)"}
+        kept = derive(self.uploads.vetted_lines(), **either)
+        self.rows = checkpointed(project(kept, *LINE_KEY, "line_text", "reason", row_no="line_no", **values))
+
+    def overview(self, name: str, has_labels: str) -> DataFrame:
+        """Per file a struct: its ``file_name``, header ``names``, whether it ``has_labels``, and ``n_unreadable``."""
+        files = file_names(self._lines)
+        for facts in (
+            headers(self._entries),
+            project(self.uploads.layouts, "upload_id", has_labels=has_labels),
+            aggregate(self.rows, ["upload_id"], n_unreadable="count(reason)"),
+        ):
+            files = files.join(facts, "upload_id", "left")
+        return project(files.fillna({"has_labels": False, "n_unreadable": 0}), "upload_id", **{name: "struct(*)"})
+
+
+def _check_lines(prediction_lines: DataFrame, truth_lines: DataFrame, out: str, scorer: Scorer | None) -> DataFrame:
+    """Check raw files. Stores the pairs, the unreadable rows, and a JSON report that says why a check failed."""
+    predicted = {"patient_id": field("checked_id"), "predicted_triage": field("prediction")}
+    sent, known = concurrently(
+        truth_lines.sparkSession,
+        lambda: _CheckedFiles(prediction_lines, **predicted, **{p: numeral_value(field(p)) for p in PROBABILITIES}),
+        lambda: _CheckedFiles(truth_lines, subject_id=field("truth_id"), **{LABEL: field("truth_label")}),
+    )
+    predictions, has_predictions = sent.rows, has_column("prediction")
+    if scorer:
+        scored = _scored_records(sent.uploads, scorer, f"NOT {has_predictions}")
+        predictions = checkpointed(union_all([scored, predictions.join(scored, ["upload_id", "row_no"], "anti")]))
+        has_predictions = "true"
+    bad_rows = tagged_union("side", {"predictions": unreadable(sent.rows), "truth": unreadable(known.rows)})
+    truth_files = known.overview("known", has_column("truth_label"))
+    files = sent.overview("sent", has_predictions).join(truth_files, "upload_id", "full")
+    scores, _ = concurrently(
+        files.sparkSession,
+        lambda: _score_checks(clean_predictions(predictions), clean_truth(known.rows), out),
+        lambda: publish_table(bad_rows, f"{out}/quarantine"),
+    )
+    checks = derive(
+        files.join(scores.where("n_rows > 0"), "upload_id", "left"),
+        status=first_match(((condition, literal(status)) for status, condition, _ in _FAILURES), "'ok'"),
+        error=first_match((condition, message) for _, condition, message in _FAILURES),
+        unreadable_rows="if(n_rows > 0, sent.n_unreadable + known.n_unreadable, NULL)",
+    )
+    checks = checkpointed(checks)
+    outcome = {name: name for name in ("status", "error", "unreadable_rows")}
+    _publish_reports(checks, out, predictions_file="sent.file_name", truth_file="known.file_name", **outcome)
+    return derive(checks, **_FIGURES).selectExpr(
+        "upload_id", "status", "matched_by", "total_in_predictions", "total_in_ground_truth", "unreadable_rows",
+        "matched_rows", "correct_count", *_RATIOS, "total_cost", "confusion",
+    )
+
+
+def check_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the raw files of ``prediction_lines`` against those of ``outcome_lines``, finding their columns by name.
+
+    Every file gets a row whose ``status`` is ``ok`` or says why it could not be checked. Rows match by id or,
+    failing that, by position, where an unreadable row keeps its place.
+    """
+    lines = (read_table(spark, data_dir, name) for name in ("prediction_lines", "outcome_lines"))
+    return _check_lines(*lines, output_folder(spark, output_dir), scorer=None)
+
+
+def check_csv_files(
     spark: SparkSession,
     predictions_path: str,
     truth_path: str,
@@ -149,23 +247,9 @@ def check_files(
 ) -> DataFrame:
     """Check a prediction CSV file against a truth CSV file, or two folders of files paired by name.
 
-    Id and label columns are recognised by their usual names. A file without a prediction column is
-    scored first, and only then is a model needed.
+    The rules are those of ``check_files``, and a folder of part files counts as one file. Given a model, or a
+    data folder with linear weights, a file without a prediction column is scored first.
     """
-    out = output_folder(spark, output_dir)
-    lines = read_uploaded_files(spark, predictions_path)
-    sent, known = Uploads(lines), Uploads(read_uploaded_files(spark, truth_path))
-    predictions = project(
-        sent.records().where(has_column("prediction")),
-        "upload_id",
-        row_no="line_no",
-        patient_id=field("checked_id"),
-        predicted_triage=field("prediction"),
-        **{name: numeral_value(field(name)) for name in PROBABILITIES},
-    )
-    unscored = f"NOT {has_column('prediction')}"
-    if not sent.layouts.where(unscored).isEmpty():
-        predictions = predictions.unionByName(_scored_records(sent, load_scorer(spark, data_dir, model_dir), unscored))
-    truth = derive(known.records(), row_no="line_no", subject_id=field("truth_id"), **{LABEL: field("truth_label")})
-    publish_table(lines.select("upload_id", "file_name").distinct(), f"{out}/upload_files")
-    return _run_checks(checkpointed(clean_predictions(predictions)), checkpointed(clean_truth(truth)), out)
+    scorer = load_scorer(spark, data_dir, model_dir) if data_dir or model_dir else None
+    lines = (read_uploaded_files(spark, path) for path in (predictions_path, truth_path))
+    return _check_lines(*lines, output_folder(spark, output_dir), scorer)

@@ -1,6 +1,7 @@
 """Uploaded patient files: vetted, standardised, scored and summarised.
 
-Every job reads the ``upload_lines`` table or, given ``uploads_path``, a folder of CSV files.
+Every job reads the ``upload_lines`` table or, given ``uploads_path``, a folder of CSV files. In the table each
+line is a record; in files a quoted field may span lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from redtag.functions.labels import triage_class
 from redtag.functions.sql import first_match
 from redtag.operators import metrics
+from redtag.operators.csv_records import csv_entries, file_names, single_line_entries
 from redtag.operators.frames import derive, project
+from redtag.operators.scoring import Scorer
 from redtag.operators.uploads import (
     LINE_KEY,
     Uploads,
@@ -26,7 +29,7 @@ from redtag.session import concurrently
 from redtag.sources.csv_files import read_uploaded_files
 from redtag.sources.documents import publish_json_lines
 from redtag.sources.storage import checkpointed, output_folder, publish_table, read_published
-from redtag.sources.tables import ENCOUNTER_TABLES, read_as_stored, read_spread
+from redtag.sources.tables import ENCOUNTER_TABLES, read_as_stored, read_spread, read_table
 
 __all__ = [
     "upload_quarantine",
@@ -36,19 +39,49 @@ __all__ = [
     "upload_description_gate",
     "description_default",
     "upload_batch_predict",
+    "upload_multiline_predict",
     "upload_model_predict",
     "upload_results",
     "upload_batch_report",
 ]
 
 
-def _lines(spark: SparkSession, data_dir: str, uploads_path: str | None, out: str | None = None) -> DataFrame:
+def _entries_and_names(spark: SparkSession, data_dir: str, uploads_path: str | None) -> tuple[DataFrame, DataFrame]:
     if uploads_path is None:
-        return read_spread(spark, data_dir, "upload_lines")
+        lines = read_spread(spark, data_dir, "upload_lines")
+        return single_line_entries(lines), file_names(lines)
     lines = read_uploaded_files(spark, uploads_path)
-    if out:
-        publish_table(lines.select("upload_id", "file_name").distinct(), f"{out}/upload_files")
-    return lines.drop("file_name")
+    return csv_entries(lines), file_names(lines)
+
+
+def _lines(spark: SparkSession, data_dir: str, uploads_path: str | None, out: str | None = None) -> DataFrame:
+    entries, names = _entries_and_names(spark, data_dir, uploads_path)
+    if uploads_path and out:
+        publish_table(names, f"{out}/upload_files")
+    return entries
+
+
+def _publish_results(uploads: Uploads, scorer: Scorer, out: str) -> DataFrame:
+    results, bad_rows = uploads.results(scorer)
+    stored, _ = concurrently(
+        results.sparkSession,
+        lambda: publish_table(results, f"{out}/upload_results"),
+        lambda: publish_table(bad_rows, f"{out}/quarantine"),
+    )
+    return stored
+
+
+def _publish_reports(uploads: Uploads, decided: DataFrame, names: DataFrame, out: str) -> DataFrame:
+    """Store one nested JSON report per upload, with its file's name, and return the same figures flat."""
+    files = project(uploads.layouts, "upload_id", has_actuals=has_column("label")).join(names, "upload_id")
+    sizes = {"confusion": len(metrics.CELLS), "all_decided": len(CLASSES)}
+    tallies = derive(
+        files.join(metrics.tally(decided, ["upload_id"]), "upload_id", "left"),
+        **{name: f"coalesce({name}, array_repeat(0L, {size}))" for name, size in sizes.items()},
+    )
+    summaries = metrics.batch_summaries(checkpointed(tallies), ["upload_id", "file_name"])
+    publish_json_lines(metrics.batch_documents(summaries), f"{out}/upload_reports")
+    return summaries.drop("file_name")
 
 
 def upload_quarantine(
@@ -114,12 +147,28 @@ def upload_batch_predict(
     out = output_folder(spark, output_dir)
     scorer = load_scorer(spark, data_dir, model_dir)
     uploads = Uploads(_lines(spark, data_dir, uploads_path, out))
-    stored, _ = concurrently(
-        spark,
-        lambda: publish_table(uploads.results(scorer), f"{out}/upload_results"),
-        lambda: publish_table(uploads.bad_lines(), f"{out}/quarantine"),
-    )
-    return stored.drop(NOTE)
+    return _publish_results(uploads, scorer, out).drop("last_line_no", "sent_description", NOTE)
+
+
+def upload_multiline_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    uploads_path: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Triage patient files whose quoted notes hold line breaks: one result per patient, with the note intact.
+
+    The files are those at ``uploads_path``, or else those of ``outcome_lines``. Stores the results, the
+    unreadable rows and a report per file.
+    """
+    out = output_folder(spark, output_dir)
+    scorer = load_scorer(spark, data_dir, model_dir)
+    lines = read_uploaded_files(spark, uploads_path) if uploads_path else read_table(spark, data_dir, "outcome_lines")
+    uploads = Uploads(csv_entries(lines))
+    stored = _publish_results(uploads, scorer, out)
+    _publish_reports(uploads, stored, file_names(lines), out)
+    return stored.drop("actual_triage", "is_correct", NOTE)
 
 
 def upload_model_predict(
@@ -152,14 +201,6 @@ def upload_batch_report(
     """
     out = output_folder(spark, output_dir)
     scorer = load_scorer(spark, data_dir, model_dir)
-    uploads = Uploads(_lines(spark, data_dir, uploads_path, out))
-    counts = metrics.tally(uploads.assessed(scorer, actual_triage=triage_class(field("label"))), ["upload_id"])
-    files = project(uploads.layouts, "upload_id", has_actuals=has_column("label"))
-    sizes = {"confusion": len(metrics.CELLS), "all_decided": len(CLASSES)}
-    tallies = derive(
-        files.join(counts, "upload_id", "left"),
-        **{name: f"coalesce({name}, array_repeat(0L, {size}))" for name, size in sizes.items()},
-    )
-    summaries = metrics.batch_summaries(checkpointed(tallies), ["upload_id"])
-    publish_json_lines(metrics.batch_documents(summaries), f"{out}/upload_reports")
-    return summaries
+    entries, names = _entries_and_names(spark, data_dir, uploads_path)
+    uploads = Uploads(entries)
+    return _publish_reports(uploads, uploads.assessed(scorer, actual_triage=triage_class(field("label"))), names, out)

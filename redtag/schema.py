@@ -79,6 +79,7 @@ def _feature_types(names: Iterable[str]) -> dict[str, str]:
 
 
 _ENCOUNTERS = _typed("bigint", *IDENTIFIERS) | _feature_types(FEATURES)
+_FILE_LINES = _typed("bigint", "upload_id", "line_no") | _typed("string", "line_text")
 
 TABLES: dict[str, dict[str, str]] = {
     "train_encounters": _ENCOUNTERS | _typed("string", LABEL),
@@ -97,7 +98,9 @@ TABLES: dict[str, dict[str, str]] = {
         | _typed("string", "radial_pulse_present", "major_hemorrhage", "ambulatory")
         | _typed("string", "injury_type", "injury_severity", "mechanism_of_injury", "triage_label")
     ),
-    "upload_lines": _typed("bigint", "upload_id", "line_no") | _typed("string", "line_text"),
+    "upload_lines": _FILE_LINES,
+    "prediction_lines": _FILE_LINES,
+    "outcome_lines": _FILE_LINES,
     "prediction_rows": (
         _typed("bigint", "upload_id", "row_no")
         | _typed("string", "patient_id", "predicted_triage")

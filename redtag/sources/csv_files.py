@@ -5,16 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import InvalidInput, MissingInput
-from redtag.functions.sql import literal, quoted
+from redtag.functions.csv_lines import csv_fields
+from redtag.functions.sql import computed_once, literal, quoted
 from redtag.functions.values import numeral_value, trimmed, unless_missing
-from redtag.operators.frames import aggregate, derive, present_values, project
-from redtag.operators.ordering import number_pieces
-from redtag.schema import ddl
-from redtag.sources.storage import exists, is_folder, publishing
+from redtag.operators.csv_records import csv_entries
+from redtag.operators.frames import aggregate, derive, only_value, present_values, project
+from redtag.operators.joins import Lookup
+from redtag.operators.ordering import number_pieces, with_place
+from redtag.sources.storage import current_version, exists, is_folder, publishing
 
 # RFC 4180: quotes are doubled and a backslash is ordinary. Padding is data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_PART_NUMBER = literal(r"^part-(\d+)")
+_PART_FILE = literal(r"/part-(\d{1,18})[^/]*$")
 _EXTENSION = literal(r"\.csv(\.\w+)?$")
 
 
@@ -30,14 +32,27 @@ def publish_csv(rows: DataFrame, path: str) -> str:
     return folder
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV files with the given ``columns``, or else as text under their header's names.
+def read_csv(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:
+    """Read a CSV file, or a folder of them as one, as text under the header's names.
 
-    Only empty fields become null. Reading fails if any file's header differs.
+    Only empty fields become null. A ``row_id`` column that the header lacks is added in front, and numbers the
+    rows from 1 in file order. Reading fails if any file's header differs or any row cannot be read.
     """
-    _require_files(spark, path)
-    schema = ddl(columns) if columns else None
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_DIALECT)
+    lines = _without_repeated_headers(_numbered_lines(spark, path, source="''"))
+    entries = csv_entries(derive(lines, upload_id="0L"))
+    parsed = derive(entries, fields=computed_once(csv_fields("line_text")))
+    header = parsed.where("is_header").first()
+    names = header and header.fields
+    if not names:
+        raise InvalidInput(f"The CSV header at {path} cannot be read.")
+    if broken := parsed.where(f"fields IS NULL OR array_size(fields) > {len(names)}").first():
+        raise InvalidInput(f"Line {broken.line_no + 1} at {path} cannot be read: {broken.line_text[:80]!r}")
+    rows = parsed.where("NOT is_header")
+    texts = {name: f"nullif(get(fields, {names.index(name)}), '')" for name in names}
+    if row_id is None or row_id in names:
+        return project(rows, **texts)
+    placed = with_place(rows, ["line_no"], name=row_id, keys_from=entries.where("NOT is_header"))
+    return project(placed, row_id, **texts)
 
 
 def typed_fields(texts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -59,45 +74,56 @@ def typed_fields(texts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return project(typed, **present_values(typed))
 
 
-def in_file_order(file_rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1: by part number, then path, then place in the file."""
-    located = derive(
-        file_rows,
-        _part=f"bigint(concat('0', regexp_extract(_metadata.file_name, {_PART_NUMBER})))",
-        _path="_metadata.file_path",
-        _split="_metadata.file_block_start",
-    )
-    piece = ["_part", "_path", "_split"]
-    return number_pieces(located, piece, [], name).drop(*piece)
-
-
 def read_uploaded_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of a folder of files: ``upload_id``, ``line_no``, ``line_text``, ``file_name``.
+    """The lines of uploaded files: ``upload_id``, ``line_no``, ``line_text``, ``line_end`` and ``file_name``.
 
-    In a folder a file's id follows from its name, so files of the same name in two folders belong
-    together: a name that is a number is the id itself, any other is hashed. A single file is upload 0.
-    Large files are split between tasks.
+    A folder of part files, or a result published as such, counts as one file. If ``path`` is one file, it is
+    upload 0. In a folder of files the id follows from the name, so files of the same name in two folders
+    belong together: a name that is a number is the id itself, any other is hashed.
     """
-    lines = _require_files(spark, path)
+    source = f"regexp_replace(_metadata.file_path, {_PART_FILE}, '')"
+    lines = _without_repeated_headers(_numbered_lines(spark, path, source))
+    one_folder_of_parts = "min(_source) = max(_source) AND every(_path != _source)"
+    is_one_file = not is_folder(spark, path) or only_value(lines, one_folder_of_parts)
     stem = f"regexp_replace(file_name, {_EXTENSION}, '')"
     from_name = f"if({stem} RLIKE '^[0-9]{{1,18}}$', bigint({stem}), shiftrightunsigned(xxhash64({stem}), 1))"
-    located = project(
-        lines, line_text="value", file_name="_metadata.file_name", _path="_metadata.file_path",
-        _split="_metadata.file_block_start",
-    )
-    numbered = derive(
-        number_pieces(located, ["_split"], ["_path"], "place"),
-        upload_id=from_name if is_folder(spark, path) else "0L",
-    )
-    owners = aggregate(numbered, ["upload_id"], one="min(_path)", other="max(_path)")
+    named = derive(lines, file_name="url_decode(replace(substring_index(_source, '/', -1), '+', '%2B'))")
+    identified = derive(named, upload_id="0L" if is_one_file else from_name)
+    owners = aggregate(identified, ["upload_id"], one="min(_source)", other="max(_source)")
     if clash := owners.where("one != other").first():
         raise InvalidInput(f"{clash.one} and {clash.other} would share an upload id; rename one of them.")
-    return numbered.selectExpr("upload_id", "place - 1 AS line_no", "line_text", "file_name")
+    return identified.selectExpr("upload_id", "line_no", "line_text", "line_end", "file_name")
+
 
+def _numbered_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The lines below ``path``, numbered from 0 in each ``_source``: by part number, path and place in the file.
 
-def _require_files(spark: SparkSession, path: str) -> DataFrame:
-    if exists(spark, path):
-        lines = spark.read.text(path)
-        if not lines.isEmpty():
-            return lines
-    raise MissingInput(f"There are no CSV files at {path}.")
+    Large files are split between tasks.
+    """
+    path = current_version(spark, path) or path
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True) if exists(spark, path) else None
+    if lines is None or lines.isEmpty():
+        raise MissingInput(f"There are no CSV files at {path}.")
+    has_return = r"endswith(value, '\r')"
+    located = project(
+        lines,
+        line_text=f"if({has_return}, left(value, length(value) - 1), value)",
+        line_end=rf"if({has_return}, '\r\n', '\n')",
+        _source=source,
+        _part=f"bigint(concat('0', regexp_extract(_metadata.file_path, {_PART_FILE})))",
+        _path="_metadata.file_path",
+        _split="_metadata.file_block_start",
+    )
+    return derive(number_pieces(located, ["_part", "_path", "_split"], ["_source"], "line_no"), line_no="line_no - 1")
+
+
+def _without_repeated_headers(lines: DataFrame) -> DataFrame:
+    """Leave out the first line of each later file of a source, which must equal that of its first file."""
+    first_line = {"line_no": "min(line_no)", "header": "min_by(xxhash64(line_text), line_no)"}
+    starts = aggregate(lines, ["_source", "_path"], **first_line)
+    in_order = "OVER (PARTITION BY _source ORDER BY line_no)"
+    compared = project(starts, "_path", "line_no", _repeats=f"header = lag(header) {in_order}")
+    later = Lookup.of(compared.where("_repeats IS NOT NULL"))
+    if odd := later.table.where("NOT _repeats").first():
+        raise InvalidInput(f"The header of {odd['_path']} differs from that of the file before it.")
+    return later.attach_to(lines, ["_path", "line_no"]).where("_repeats IS NULL").drop("_repeats")

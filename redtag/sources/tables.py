@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.errors import MissingInput
 from redtag.operators.frames import project, tagged_union
 from redtag.schema import TABLES, ddl
-from redtag.sources.csv_files import in_file_order, read_csv, typed_fields
+from redtag.sources.csv_files import read_csv, typed_fields
 from redtag.sources.storage import current_version, exists, stored_bytes
 
 ENCOUNTER_TABLES = {"train": "train_encounters", "test": "test_encounters"}
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema; a declared column that the files lack is null."""
     path = require_table(spark, data_dir, name)
     if path.endswith(".csv"):
-        return conform(load_csv_table(read_csv(spark, path), name), name)
+        return conform(load_csv_table(spark, path, name), name)
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
@@ -66,15 +66,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with exactly the columns that its files have."""
     path = require_table(spark, data_dir, name)
-    return load_csv_table(read_csv(spark, path), name) if path.endswith(".csv") else spark.read.parquet(path)
+    return load_csv_table(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
 
 
-def load_csv_table(texts: DataFrame, name: str) -> DataFrame:
-    """Type a CSV scan as the table ``name``, numbering its rows if it has no id column."""
+def load_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Type CSV files as the table ``name``, numbering their rows if they have no id column."""
     columns = TABLES[name]
     row_id = next(iter(columns))
-    if row_id in _FILE_ORDER_IDS and row_id not in texts.columns:
-        texts = in_file_order(texts, row_id).selectExpr(row_id, f"* EXCEPT ({row_id})")
+    texts = read_csv(spark, path, row_id if row_id in _FILE_ORDER_IDS else None)
     if "assessed_at" in columns:
         texts = texts.withColumnRenamed("timestamp", "assessed_at")
     return typed_fields(texts, columns)

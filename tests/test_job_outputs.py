@@ -160,7 +160,8 @@ def test_a_check_without_valid_pairs_fails_alone(spark, awkward_dir, out):
 def test_two_files_are_checked_by_their_usual_column_names(spark, tmp_path, out):
     (tmp_path / "mine.csv").write_text("Prediction,PatientID,RED Probability\ngreen, 1,0.1\nRED,2,0.9\nRED,9,0.5\n")
     (tmp_path / "true.csv").write_text("id,Label\n2,red\n1,RED\n")
-    report = reconciliation.check_files(spark, str(tmp_path / "mine.csv"), str(tmp_path / "true.csv"), out).first()
+    paths = str(tmp_path / "mine.csv"), str(tmp_path / "true.csv")
+    report = reconciliation.check_csv_files(spark, *paths, out).first()
     assert (report.matched_by, report.matched_rows, report.accuracy, report.total_cost) == ("id", 2, 0.5, 10)
     pairs = read_published(spark, f"{out}/checked_pairs")
     assert tuples(pairs, "patient_id", "red_probability") == [("1", 0.1), ("2", 0.9)]
@@ -170,5 +171,5 @@ def test_a_file_without_predictions_is_scored_before_it_is_checked(spark, small_
     (tmp_path / "mine.csv").write_text("hr\n70\n80\n90\n")
     (tmp_path / "true.csv").write_text("triage_label\nGREEN\nRED\n")
     paths = str(tmp_path / "mine.csv"), str(tmp_path / "true.csv")
-    report = reconciliation.check_files(spark, *paths, out, small_dir).first()
+    report = reconciliation.check_csv_files(spark, *paths, out, small_dir).first()
     assert (report.matched_by, report.total_in_predictions, report.matched_rows) == ("position", 3, 2)

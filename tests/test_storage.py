@@ -61,9 +61,8 @@ def test_any_text_survives_csv(spark, out):
         tuple("".join(rng.choices('a", \\\n\r\t#é\xa0\'', k=rng.randrange(1, 6))) for _ in range(3))
         for _ in range(1500)
     ]
-    columns = dict.fromkeys("abc", "string")
     folder = publish_csv(local_table(spark, rows, "a string, b string, c string"), out)
-    assert sorted(map(tuple, read_csv(spark, folder, columns).collect())) == sorted(rows)
+    assert sorted(map(tuple, read_csv(spark, folder).collect())) == sorted(rows)
     assert sorted(tuple(row) for file in published_files(spark, out) for row in csv_rows(file)[1:]) == sorted(rows)
 
 
