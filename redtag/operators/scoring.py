@@ -18,6 +18,7 @@ INTERCEPT = "intercept"
 class Scorer(Protocol):
     """Anything that can add the four class probabilities to patient rows, batch or stream."""
 
+    name: str
     reads_notes: bool
 
     def score(self, patients: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ class LinearScorer:
     fill_values: dict[str, float]
     weights: dict[str, tuple[float, ...]]
 
+    name: ClassVar[str] = "stored_weights"
     reads_notes: ClassVar[bool] = False
 
     @classmethod

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redtag.operators.ordering import first_rows
+from redtag.operators.frames import derive
+from redtag.operators.ordering import first_rows, with_place
 from redtag.operators.requests import validate_requests
 from redtag.schema import NOTE, PROBABILITIES
-from redtag.sources.assessment_log import export_log, read_log
+from redtag.sources.appended_tables import AppendedTable
+from redtag.sources.assessment_log import appended_entries, export_log, read_log
 from redtag.sources.storage import output_folder, publish_table
 from redtag.sources.tables import read_spread
 
-__all__ = ["request_validate", "recent_assessments", "assessment_log_export"]
+__all__ = ["request_validate", "recent_assessments", "assessment_log_export", "compact_log"]
 
 RECENT_ENTRIES = 50
 
@@ -44,3 +46,21 @@ def assessment_log_export(
 ) -> DataFrame:
     """Export the assessment log as CSV in append order; an empty or absent log gives the header alone."""
     return export_log(read_log(spark, data_dir, log_dir), f"{output_folder(spark, output_dir)}/log_export")
+
+
+def compacted(log: AppendedTable) -> DataFrame:
+    """Compact a log and read it back, with each entry's ``row_place`` and the data files before and after."""
+    files_before = len(log.read().inputFiles())
+    log.compact()
+    entries = log.read().drop("request_id")
+    placed = with_place(entries, ["log_id"], name="row_place")
+    return derive(placed, files_before=f"{files_before}L", files_after=f"{len(entries.inputFiles())}L")
+
+
+def compact_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Merge the appends of an assessment log into few files, without changing what its readers see.
+
+    It may be stopped at any point, repeated, and run while a stream appends. Folders that other runs wrote
+    are no longer read afterwards; they are named in a log message and left for their owner to remove.
+    """
+    return compacted(appended_entries(spark, log_dir))

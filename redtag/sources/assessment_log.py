@@ -8,17 +8,23 @@ from redtag.functions.values import utc_text
 from redtag.operators.frames import derive, local_table, project, union_all
 from redtag.operators.ordering import with_place
 from redtag.schema import LOG_COLUMNS, TABLES, ddl
+from redtag.sources.appended_tables import AppendedTable
 from redtag.sources.csv_files import publish_csv, read_csv
-from redtag.sources.storage import Version, checkpointed, complete_versions
+from redtag.sources.storage import checkpointed
 from redtag.sources.tables import locate_table, read_table
 
 TABLE = "assessment_log"
 
-_SEGMENT_COLUMNS = TABLES[TABLE] | {"request_id": "bigint"}
+_APPENDED_COLUMNS = TABLES[TABLE] | {"request_id": "bigint"}
 
 logger = logging.getLogger(__name__)
 
 
+def appended_entries(spark: SparkSession, log_dir: str) -> AppendedTable:
+    """The stored part of the log that streams append to."""
+    return AppendedTable(spark, log_dir, ddl(_APPENDED_COLUMNS), "log_id")
+
+
 def read_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The log table of ``data_dir`` followed by what has been appended in ``log_dir``.
 
@@ -27,50 +33,36 @@ def read_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) ->
     parts = []
     if locate_table(spark, data_dir, TABLE):
         parts.append(derive(read_table(spark, data_dir, TABLE), request_id="bigint(NULL)"))
-    if log_dir and (segments := [folder for _, folder in complete_versions(spark, log_dir)]):
-        parts.append(spark.read.schema(ddl(_SEGMENT_COLUMNS)).parquet(*segments))
-    return union_all(parts) if parts else local_table(spark, [], ddl(_SEGMENT_COLUMNS))
+    if log_dir:
+        parts.append(appended_entries(spark, log_dir).read())
+    return union_all(parts) if parts else local_table(spark, [], ddl(_APPENDED_COLUMNS))
 
 
 def export_log(log: DataFrame, path: str) -> DataFrame:
     """Publish the log as CSV in append order and return the files' contents."""
     time, *others = LOG_COLUMNS
     download = log.orderBy("log_id").selectExpr(f"{utc_text(time, 'yyyy-MM-dd HH:mm:ss')} AS timestamp", *others)
-    folder = publish_csv(download, path)
-    return read_csv(log.sparkSession, folder, dict(download.dtypes)).withColumnRenamed("timestamp", time)
+    texts = read_csv(log.sparkSession, publish_csv(download, path))
+    typed = project(texts, **{name: f"cast({name} AS {sql_type})" for name, sql_type in download.dtypes})
+    return typed.withColumnRenamed("timestamp", time)
 
 
 class LogAppender:
-    """A ``foreachBatch`` sink that adds each micro-batch to the log as one new segment.
-
-    Earlier rows are never rewritten or copied. A segment is numbered after its micro-batch, so a batch
-    that is replayed after a stop is recognised and not added again.
-    """
+    """A ``foreachBatch`` sink that numbers each micro-batch's entries and appends them to the log exactly once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, log_dir: str):
-        self._spark, self._log_dir = spark, log_dir
-        self._last_segment = next((number for number, _ in complete_versions(spark, log_dir)), None)
-        if self._last_segment is None:
-            self._last_segment = 0
-            if not locate_table(spark, data_dir, TABLE):
-                self._write(read_log(spark, data_dir), 0)
+        self._stored = appended_entries(spark, log_dir)
         log = read_log(spark, data_dir, log_dir)
+        if not locate_table(spark, data_dir, TABLE):
+            self._stored.append(log.limit(0), 0)
         self.total_rows, self._last_id = log.selectExpr("count(*)", "coalesce(max(log_id), 0)").collect()[0]
 
     def __call__(self, entries: DataFrame, batch_id: int) -> None:
         # The batch is computed even when it is a replay, since that is what restores the stream's state.
         entries = checkpointed(entries)
-        if batch_id < self._last_segment:
-            return
         n_new = entries.count()
         numbered = with_place(entries, ["assessed_at", "request_id"], largest_group=n_new)
-        self._write(project(derive(numbered, log_id=f"place + {self._last_id}"), *_SEGMENT_COLUMNS), batch_id + 1)
-        self._last_id += n_new
-        self.total_rows += n_new
-        logger.info("Appended %d assessments; the log now holds %d.", n_new, self.total_rows)
-
-    def _write(self, rows: DataFrame, number: int) -> None:
-        segment = Version(self._spark, self._log_dir, number)
-        rows.write.parquet(segment.folder)
-        segment.complete()
-        self._last_segment = number
+        if self._stored.append(derive(numbered, log_id=f"place + {self._last_id}"), batch_id + 1):
+            self._last_id += n_new
+            self.total_rows += n_new
+            logger.info("Appended %d assessments; the log now holds %d.", n_new, self.total_rows)
