@@ -12,6 +12,7 @@ from redtag.functions.values import ratio_or_zero
 from redtag.operators.distributions import QUARTILES, summarise
 from redtag.operators.frames import (
     aggregate,
+    derive,
     local_table,
     present_values,
     project,
@@ -20,6 +21,7 @@ from redtag.operators.frames import (
     tagged_union,
     union_all,
 )
+from redtag.operators.joins import Lookup
 from redtag.operators.metrics import for_each_class
 from redtag.operators.ordering import with_place
 from redtag.schema import CATEGORICAL_FEATURES, CLASSES, IDENTIFIERS, LABEL, NOTE, NUMERIC_FEATURES
@@ -141,21 +143,23 @@ def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
 
 
 def copy_groups(rows: DataFrame, row_id: str) -> DataFrame:
-    """One row per set of rows equal in all but ``row_id``, with ``first_id`` and ``n_copies``."""
+    """One row per set of two or more rows equal in all but ``row_id``, with ``first_id`` and ``n_copies``.
+
+    Hashes are counted first, and only the rows whose hash repeats are compared in full.
+    """
     compared = {name: value for name, value in present_values(rows).items() if name != row_id}
-    return aggregate(
-        project(rows, row_id, **compared),
-        [quoted(name) for name in compared],
-        first_id=f"min({row_id})",
-        n_copies="count(*)",
-    )
+    names = [quoted(name) for name in compared]
+    hashed = derive(project(rows, row_id, **compared), _row_hash=f"xxhash64({', '.join(names)})")
+    repeated = Lookup.of(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"))
+    suspects = repeated.attach_to(hashed, ["_row_hash"], "inner")
+    return aggregate(suspects, names, first_id=f"min({row_id})", n_copies="count(*)").where("n_copies > 1")
 
 
 def shape(rows: DataFrame, row_id: str) -> DataFrame:
     """One row: ``n_rows``, ``n_columns`` and ``duplicate_rows``, all without regard to ``row_id``."""
     return project(
-        copy_groups(rows, row_id),
-        n_rows="coalesce(sum(n_copies), 0)",
+        union_all([project(rows, n_all="count(*)"), copy_groups(rows, row_id).select("n_copies")]),
+        n_rows="sum(n_all)",
         n_columns=str(len(rows.columns) - 1),
         duplicate_rows="coalesce(sum(n_copies - 1), 0)",
     )

@@ -150,7 +150,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits that occur more than once in the train or test table, and count the surplus copies."""
     visits = tagged_union("dataset", _as_stored(spark, data_dir, ENCOUNTER_TABLES))
     return project(
-        profiling.copy_groups(visits, "encounter_id").where("n_copies > 1"),
+        profiling.copy_groups(visits, "encounter_id"),
         "dataset",
         first_encounter_id="first_id",
         subject_id="subject_id",

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from redtag.operators.csv_records import single_line_entries
+from redtag.operators.uploads import Uploads
 from redtag.plans import assessments, cohorts, decisions, features, notes, profiles, reconciliation, uploads
+from redtag.plans.inputs import load_scorer
+from redtag.sources.tables import read_table
+from redtag.streaming.feeds import arrivals, once_per_id
 from tests.support import physical_plan
 
 
@@ -51,6 +56,23 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     assert read == ["struct<subject_id:bigint>"] * 2
 
 
+def test_scoring_uploads_parses_nothing_twice_and_shuffles_only_to_number_patients(spark, small_dir):
+    entries = single_line_entries(read_table(spark, small_dir, "upload_lines"))
+    results, quarantine = Uploads(entries).results(load_scorer(spark, small_dir))
+    assert not re.search("regexp_extract_all|Scan parquet", physical_plan(results) + physical_plan(quarantine))
+    assert [operators(rows).count("Exchange") for rows in (results, quarantine)] == [1, 0]
+
+
+def test_only_rows_with_a_repeated_hash_are_shuffled_to_find_duplicates(spark, small_dir):
+    names = operators(profiles.duplicate_rows(spark, small_dir))
+    assert names.count("Exchange") == 1 and names.index("BroadcastHashJoin") < names.index("Exchange")
+
+
+def test_streams_drop_repeated_deliveries_inside_the_jvm(spark, small_dir):
+    plan = physical_plan(once_per_id(arrivals(spark, small_dir, "triage_requests"), "request_id"))
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_each_note_and_each_line_is_split_once(spark, small_dir):
     for job in (features.note_terms, uploads.description_default):
         assert physical_plan(job(spark, small_dir)).count("regexp_extract_all") == 1
