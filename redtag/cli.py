@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +72,15 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands. A settings object such as ``Sizes`` gives one option per field."""
+def build_parser(
+    named_jobs: Mapping[str, Job] | None = None, further_options: Mapping[str, dict] | None = None
+) -> argparse.ArgumentParser:
+    """The parser for the given jobs, or else for all. A settings object such as ``Sizes`` gives an option per field."""
+    known_options = _OPTIONS | dict(further_options or {})
     parser = argparse.ArgumentParser(prog="redtag", description="Cost-sensitive triage analytics on Apache Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (named_jobs or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -87,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
             defaults |= asdict(parameter.default) if is_settings else {parameter.name: parameter.default}
         for option, default in defaults.items():
             need = {"required": True} if default is inspect.Parameter.empty else {"default": default}
-            command.add_argument(f"--{option.replace('_', '-')}", **need, **_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **need, **known_options[option])
     return parser
 
 
@@ -102,9 +105,11 @@ def job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one job, publish its whole result below ``results`` in the output folder, and show its first rows."""
-    options = build_parser().parse_args(argv)
+    options = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("redtag").setLevel(logging.INFO)
     spark = spark or (local_session(options.local) if options.local else start_session())
