@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.llm import checksums
@@ -24,6 +24,7 @@ DOUBT_PENALTY = 0.25
 _DOUBTING_WORDS = frozenset("dummy example invoice isbn order sample serial sku test tracking version".split())
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile móvil phone portable tel telefon telephone teléfono téléphone whatsapp"
+_EMAIL_WORDS = "contact correo courriel email mail mailto write"
 _ADDRESS_WORDS = "address client host ip ipv login server"
 _WORD = regex.compile(r"\p{L}+")
 
@@ -70,7 +71,7 @@ CERTAIN = (
     Recognizer(
         "email",
         regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
-        needs="@", validator=None, score=0.9, supporting_words="contact correo courriel email mail mailto write",
+        needs="@", validator=None, score=0.9, supporting_words=_EMAIL_WORDS,
     ),
     Recognizer(
         "ip",
@@ -91,6 +92,11 @@ CERTAIN = (
 
 # Shapes that their context can tip either way.
 CONTEXTUAL = (
+    Recognizer(
+        "disguised_email",
+        regex.compile(r"(?i)(?<![\w.%+-])[\w.%+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)+"),
+        needs="([", validator=None, score=0.7, supporting_words=_EMAIL_WORDS,
+    ),
     Recognizer(
         "iban",
         regex.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b"),
@@ -139,6 +145,15 @@ class Detector:
         spans += [span for span in self._found(self.contextual, text) if not all(covered[span.start : span.end])]
         return sorted(spans, key=lambda span: span.start)
 
+    def redacted(self, text: str) -> str:
+        """The text with the first kind of each run of overlapping spans in its place."""
+        pieces, position = [], 0
+        for span in self.spans(text):
+            if span.start >= position:
+                pieces.append(f"{text[position : span.start]}<{span.kind}>")
+            position = max(position, span.end)
+        return "".join(pieces) + text[position:]
+
 
 def find_personal_data(docs: DataFrame, detector: Detector = Detector()) -> DataFrame:
     """Add ``spans``, an array of ``Span`` for the whole ``text``; it is empty for a null or empty text."""
@@ -150,18 +165,10 @@ def find_personal_data(docs: DataFrame, detector: Detector = Detector()) -> Data
     return docs.withColumn("spans", from_texts(docs.sparkSession, spans, span_type))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``<kind>`` in place of each span. Overlapping spans become one, and null stays null."""
-
-    def progress(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.alias("position"))
-
-    def replace(so_far: Column, span: Column) -> Column:
-        gap = F.substr(text, so_far.position + 1, span.start - so_far.position)
-        piece = F.when(span.start >= so_far.position, F.concat(gap, F.lit("<"), span.kind, F.lit(">"))).otherwise("")
-        return progress(F.concat(so_far.done, piece), F.greatest(so_far.position, span.end))
+def redact(docs: DataFrame, detector: Detector = Detector()) -> DataFrame:
+    """Put ``<kind>`` in place of each span in ``text``. Overlapping spans become one, and null stays null."""
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far.done, F.substr(text, so_far.position + 1))
+    def cleaned(texts: list[bytes]) -> list[str]:
+        return [detector.redacted(text.decode(errors="replace")) for text in texts]
 
-    return F.aggregate(spans, progress(F.lit(""), F.lit(0)), replace, finish)
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), from_texts(docs.sparkSession, cleaned, "string")))

@@ -7,10 +7,9 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from redtag.llm import queries
-from redtag.llm.pii import Detector, find_personal_data, redacted
+from redtag.llm.pii import Detector, find_personal_data, redact
 from tests.llm.support import bag, documents, odd_documents, stored_texts, with_clashes
 
 
@@ -45,6 +44,7 @@ def test_the_certain_kinds_are_exactly_those_of_the_plain_patterns(text):
 @pytest.mark.parametrize(
     ("text", "kinds"),
     [
+        ("jo.doe [at] post (dot) invalid, or meet (at) noon", ["disguised_email"]),
         ("pay DE89 3704 0044 0532 0130 00 now", ["iban"]),
         ("pay GB82WEST12345698765432.", ["iban"]),
         ("pay GB83WEST12345698765432.", []),
@@ -79,8 +79,10 @@ def test_long_runs_take_linear_time(unit):
 
 def test_odd_rows_and_redaction(spark):
     rows = [(1, "😀 write to 1.2.3.4@example.com or +44 20 7946 0958."), *odd_documents()]
-    found = find_personal_data(with_clashes(documents(spark, rows)))
-    cleaned = found.select("doc_id", redacted(F.col("text"), F.col("spans"))).collect()
+    docs = with_clashes(documents(spark, rows))
+    found = [[span[:3] for span in row.spans] for row in find_personal_data(docs).collect()]
+    assert found == [[("email", 11, 30), ("ip", 11, 18), ("phone", 34, 50)], *[[]] * len(odd_documents())]
+    cleaned = redact(docs).select("doc_id", "text").collect()
     assert list(map(tuple, cleaned)) == [(1, "😀 write to <email> or <phone>."), *rows[1:]]
     assert find_personal_data(documents(spark, [])).collect() == []
 
