@@ -37,9 +37,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _prediction() -> list[Column]:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]
+def _prediction() -> dict[str, Column]:
+    return {"held_out": is_held_out(), "predicted": (F.col("score") >= 0.5).cast("int")}
 
 
 def _ids_sha256(token_ids: pa.Array) -> pa.Array:
@@ -143,7 +142,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with co-trained classifiers of its content and of its page metadata."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return cotraining.score_quality(docs, labels).select(*_prediction(), "content_score", "metadata_score")
+    scores = cotraining.score_quality(docs, labels).withColumns({"kept": F.col("score") >= 0.5, **_prediction()})
+    return scores.select("doc_id", "kept", "score", "predicted", "content_score", "metadata_score", "held_out")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +151,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     scored = ToxicityModel().fit(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
     terms = F.array_join(F.sort_array(F.array_distinct("hits.term")), ",")
-    return scored.select(*_prediction(), F.size("hits").cast("long").alias("n_hits"), terms.alias("terms"))
+    report = scored.withColumns({**_prediction(), "n_hits": F.size("hits").cast("long"), "terms": terms})
+    return report.select("doc_id", "held_out", "score", "predicted", "n_hits", "terms")

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from redtag.llm import commands
 from redtag.operators.frames import local_table
 from redtag.sources.storage import read_published
 from tests.llm.support import bag, documents, labels, odd_documents, prose, with_clashes
@@ -57,5 +58,11 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, stage, n_rows):
     assert len(stage(spark, docs, data_folder(spark, tmp_path, [])).collect()) == n_rows
 
 
+def test_a_report_can_be_run_as_a_command(spark, small_dir, out):
+    arguments = ["license-notices", "--data-dir", small_dir, "--output-dir", out]
+    assert commands.main(arguments, spark, further_jobs=[corpus_pipeline.run]) == 0
+    assert read_published(spark, f"{out}/results/license_notices").where("n_matches > 0").count() > 0
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
