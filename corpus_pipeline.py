@@ -2,11 +2,16 @@
 
 Every stage takes the documents that the one before kept. All but the last return them with the columns they
 came with, extra ones included, and any stage turns an empty table into an empty one.
+
+As a script, this file offers the pipeline as the command ``run`` and each operator's report as a command too.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redtag.llm import commands
 from redtag.llm.decontamination import drop_contaminated
 from redtag.llm.line_dedup import drop_repeated_lines
 from redtag.llm.quality_rules import drop_rejected
@@ -59,3 +64,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = publish_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(commands.main(further_jobs=[run]))
