@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.llm.arrays import chunks, expand, run_offsets
-from redtag.llm.components import LINK_SCHEMA, link_batch, stars
+from redtag.llm.components import LINK_SCHEMA, connected_components, link_batch, stars
 from redtag.llm.workers import Batches, map_batches, whole_groups
 from redtag.operators.joins import Lookup
+from redtag.sources.storage import checkpointed
 
-TILE_ROWS = 4096
+TILE_ROWS = 512
 
-_SAMPLED_PER_TILE = 64
+_CELL = ("chain", "key", "low_tile", "high_tile")
+_SAMPLED_PER_TILE = 16
+_MATRIX_ROWS = 64
 _ROWS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -81,37 +84,62 @@ class Ring:
             alive = alive[np.bitwise_count(differences[alive] & masks[chains[alive]]) <= self.budget(length)]
         return alive
 
+    def longest_chain_holds(self, left: np.ndarray, right: np.ndarray, chain: int) -> np.ndarray:
+        """For each left and each right fingerprint, whether all but the chain's last segment are within budget."""
+        length = self.n_segments - 1
+        mask = np.uint64(self._bits(self._chains[chain][0], range(length)))
+        return np.bitwise_count((left & mask)[:, None] ^ (right & mask)) <= self.budget(length)
+
 
 def _run_ends(*columns: np.ndarray) -> np.ndarray:
     offsets = run_offsets(*columns)
     return np.repeat(offsets[1:], np.diff(offsets))
 
 
-def _link_cells(rows: pa.Table, ring: Ring) -> np.ndarray:
-    """Stars that connect what the near pairs of each cell connect. Rows are sorted by cell and tile."""
-    cells, tiles, others, chains, fingerprints = (
-        rows[name].to_numpy() for name in ("cell", "tile", "other_tile", "chain", "fingerprint")
-    )
-    first_partners = np.where(tiles == others, np.arange(1, len(cells) + 1), _run_ends(cells, tiles))
-    cell_ends, links = _run_ends(cells), np.empty((2, 0), np.int64)
+def _meetings(rows: dict[str, np.ndarray], ring: Ring) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that meet, a bounded number at a time: those of a cell's one tile, or of its two different tiles.
+
+    Rows are sorted by cell and tile. Small cells are listed together. A large one is laid out as a matrix, from
+    which only the pairs within the budget of the longest chain are listed.
+    """
+    cells, fingerprints = [rows[name] for name in _CELL], rows["fingerprint"].view(np.uint64)
+    has_one_tile, next_rows = rows["low_tile"] == rows["high_tile"], np.arange(1, len(fingerprints) + 1)
+    first_partners = np.where(has_one_tile, next_rows, _run_ends(*cells, rows["tile"]))
+    cell_ends, offsets = _run_ends(*cells), run_offsets(*cells)
+    for first in offsets[:-1][np.diff(offsets) >= _MATRIX_ROWS].tolist():
+        partner, end = first_partners[first], cell_ends[first]
+        own = fingerprints[first:end][first_partners[first:end] < end]
+        left, right = np.nonzero(ring.longest_chain_holds(own, fingerprints[partner:end], rows["chain"][first]))
+        in_order = first + left < partner + right
+        yield first + left[in_order], partner + right[in_order]
+        first_partners[first:end] = end
     for part in chunks(cell_ends - first_partners, _PAIRS_AT_ONCE):
         left, right = expand(first_partners[part], cell_ends[part])
-        left += part.start
+        yield part.start + left, right
+
+
+def _link_cells(table: pa.Table, ring: Ring) -> np.ndarray:
+    """Stars that connect what the near pairs of the cells connect."""
+    rows = {name: table[name].to_numpy() for name in table.column_names}
+    fingerprints, links, n_pending = rows["fingerprint"], [np.empty((2, 0), np.int64)], 0
+    for left, right in _meetings(rows, ring):
         differences = (fingerprints[left] ^ fingerprints[right]).view(np.uint64)
-        candidates = ring.viable(differences, chains[left])
+        candidates = ring.viable(differences, rows["chain"][left])
         near = candidates[np.bitwise_count(differences[candidates]) <= ring.max_distance]
-        links = stars(np.hstack([links, [fingerprints[left[near]], fingerprints[right[near]]]]))
-    return links
+        links.append(np.stack([fingerprints[left[near]], fingerprints[right[near]]]))
+        if (n_pending := n_pending + len(near)) > _PAIRS_AT_ONCE:
+            links, n_pending = [stars(np.hstack(links))], 0
+    return stars(np.hstack(links))
 
 
-def _bucket(ring: Ring) -> Column:
+def _key(ring: Ring) -> Column:
     masks = F.array(*(F.lit(mask).cast("long") for mask in ring.key_masks.view(np.int64).tolist()))
-    return F.xxhash64("chain", F.col("fingerprint").bitwiseAND(masks[F.col("chain")]))
+    return F.col("fingerprint").bitwiseAND(masks[F.col("chain")])
 
 
 def _in_buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     chains = F.explode(F.sequence(F.lit(0), F.lit(len(ring.key_masks) - 1)))
-    return fingerprints.select("fingerprint", chains.alias("chain")).withColumn("bucket", _bucket(ring))
+    return fingerprints.withColumn("chain", chains).withColumn("bucket", F.xxhash64("chain", _key(ring)))
 
 
 def _crowded_buckets(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> Lookup:
@@ -122,26 +150,53 @@ def _crowded_buckets(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> Loo
     return Lookup.of(sizes.where("n_tiles > 1"))
 
 
-def near_links(fingerprints: DataFrame, ring: Ring, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Links that connect distinct values of ``fingerprint`` exactly as all pairs within the distance would.
+def _links(tiled: DataFrame, ring: Ring) -> DataFrame:
+    """Compare each row's ``tile`` of its bucket with its ``other_tile``.
 
-    Pairs never leave a task: it returns at most one link per row it read. A crowded bucket is cut into tiles
-    of about ``tile_rows``, and every two tiles meet in a cell of their own, so no task gets the whole of it.
+    Pairs never leave a task: it returns at most one link per row it read.
     """
-    crowded = _crowded_buckets(fingerprints, ring, tile_rows)
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
-    tiled = crowded.attach_to(_in_buckets(fingerprints, ring), ["bucket"]).select(
+    # Computed again after the shuffle, because carrying them would double the bytes moved.
+    cell = [F.col("chain"), _key(ring), F.least("tile", "other_tile"), F.greatest("tile", "other_tile")]
+    dealt = tiled.select("fingerprint", "chain", "tile", "other_tile").repartition(F.xxhash64(*cell))
+    cells = dealt.withColumns(dict(zip(_CELL, cell), cell_hash=F.xxhash64(*cell))).drop("other_tile")
+
+    def in_task(batches: Batches) -> Batches:
+        for rows in whole_groups(batches, "cell_hash", _ROWS_AT_ONCE):
+            yield link_batch(_link_cells(rows, ring))
+
+    return map_batches(cells.sortWithinPartitions("cell_hash", *_CELL, "tile"), in_task, LINK_SCHEMA)
+
+
+def _stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tile the buckets anew, so that all rows meet except two of a bucket's largest component."""
+    sizes = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.expr("max(struct(count, root)).root AS largest"),
+        F.expr(f"ceil(max(count) / {tile_rows}) AS n_core_tiles"),
+        F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS n_stray_tiles"),
+    )
+    draw, is_core = "xxhash64(fingerprint)", "root = largest"
+    return Lookup.of(sizes.where("n_stray_tiles > 0")).attach_to(members, ["bucket"], "inner").selectExpr(
         "fingerprint",
         "chain",
-        F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other_tile"),
+        f"if({is_core}, n_stray_tiles + pmod({draw}, n_core_tiles), pmod({draw}, n_stray_tiles)) AS tile",
+        f"explode(sequence(0, n_stray_tiles + if({is_core}, 0, n_core_tiles) - 1)) AS other_tile",
     )
-    # Computed again after the shuffle, because carrying a hash would nearly double the bytes moved.
-    cell = F.xxhash64(_bucket(ring), F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
-    cells = tiled.repartition(cell).withColumn("cell", cell).sortWithinPartitions("cell", "tile")
 
-    def in_task(batches: Batches) -> Batches:
-        for rows in whole_groups(batches, "cell", _ROWS_AT_ONCE):
-            yield link_batch(_link_cells(rows, ring))
 
-    return map_batches(cells, in_task, LINK_SCHEMA)
+def near_components(fingerprints: DataFrame, ring: Ring, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The ``connected_components`` of all pairs within the distance, for a stored table of distinct ``fingerprint``.
+
+    A crowded bucket, such as many near copies make, is cut into tiles of about ``tile_rows``. At first rows
+    meet only within their tile, which takes linear time and already joins nearly all of a large group. Then
+    the strays of each crowded bucket meet all its other rows. The pairs that never meet are connected anyway.
+    """
+    crowded = _crowded_buckets(fingerprints, ring, tile_rows)
+    tile = F.pmod(F.xxhash64("fingerprint", "chain"), F.coalesce("n_tiles", F.lit(1)))
+    bucketed = crowded.attach_to(_in_buckets(fingerprints, ring), ["bucket"])
+    roots = connected_components(_links(bucketed.withColumns({"tile": tile, "other_tile": tile}), ring))
+    if crowded.table.isEmpty():
+        return roots
+    rooted = fingerprints.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    rooted = rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+    members = checkpointed(crowded.attach_to(_in_buckets(rooted, ring), ["bucket"], "inner"))
+    return connected_components(roots.union(_links(_stray_tiles(members, tile_rows), ring)))

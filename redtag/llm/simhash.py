@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from redtag.functions.sql import quoted
-from redtag.llm.components import connected_components
-from redtag.llm.pigeonring import TILE_ROWS, Ring, near_links
+from redtag.llm.pigeonring import TILE_ROWS, Ring, near_components
 from redtag.llm.rows import row_key, spare_name
 from redtag.llm.workers import from_texts
 from redtag.sources.storage import checkpointed
@@ -55,7 +54,7 @@ def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first_equal")))
 
     ring = Ring(method.max_distance, method.max_distance + method.key_segments)
-    roots = connected_components(near_links(distinct.select("fingerprint"), ring, method.tile_rows))
+    roots = near_components(distinct.select("fingerprint"), ring, method.tile_rows)
     # Both are stored, so that the joins start from plain shuffles and Spark can split those of a huge group.
     rooted = checkpointed(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     firsts = checkpointed(rooted.groupBy("root").agg(F.min("first_equal").alias("first_near")))

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from redtag.llm import queries
 from redtag.llm.components import connected_components
-from redtag.llm.pigeonring import Ring, near_links
+from redtag.llm.pigeonring import Ring, near_components
 from redtag.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from redtag.operators.frames import local_table
 from tests.llm.support import bag, documents, odd_documents, prose, stored_texts, with_clashes
@@ -88,13 +88,15 @@ def test_chains_prune_nearly_all_chance_meetings():
     assert len(ring.key_masks) == 35 and len(ring.viable(differences, chains)) < 20
 
 
-def test_a_crowded_bucket_cut_into_tiles_loses_no_link(cramped):
+@pytest.mark.parametrize(("session", "tile_rows"), [("cramped", 8), ("spark", 70), ("spark", 1_000)])
+def test_a_crowded_bucket_cut_into_tiles_loses_no_link(request, session, tile_rows):
     draw = random.Random(3)
-    values = {-(2**63) ^ sum(1 << bit for bit in draw.sample(range(0, 60, 2), draw.randint(4, 8))) for _ in range(700)}
-    fingerprints = local_table(cramped, [(value,) for value in values], "fingerprint long")
-    links = near_links(fingerprints, Ring(4, 7), tile_rows=8).collect()
-    expected = groups_of(values, near_pairs(values, 4))
-    assert groups_of(values, links) == expected and 10 < len(set(expected.values())) < 600
+    values = {-(2**63) ^ sum(1 << bit for bit in draw.sample(range(30), draw.randint(4, 8))) for _ in range(700)}
+    fingerprints = local_table(request.getfixturevalue(session), zip(values), "fingerprint long")
+    groups = groups_of(values, near_pairs(values, 4))
+    expected = Counter((value, min(group)) for value, group in groups.items() if len(group) > 1)
+    assert bag(near_components(fingerprints, Ring(4, 7), tile_rows)) == expected
+    assert 10 < len(set(groups.values())) < 600
 
 
 def test_components_of_a_long_path_and_a_hub(cramped):
