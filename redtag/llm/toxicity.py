@@ -50,9 +50,9 @@ class ToxicityModel:
         """
         known = label_sample(docs, labels.where(~is_held_out()), "toxic", max_fit_rows)
         labelled = docs.select("doc_id", "text").join(known, "doc_id")
-        firsts = labelled.groupBy(F.xxhash64("text", "label").alias("content")).agg(F.min("doc_id").alias("doc_id"))
-        chosen = labelled.join(F.broadcast(firsts.select("doc_id").distinct()), "doc_id")
-        sample = checkpointed(chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        labelled = checkpointed(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        firsts = labelled.groupBy(F.xxhash64("text", "label")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        sample = labelled.join(F.broadcast(checkpointed(firsts)), "doc_id")
 
         lexicon = learn_lexicon(sample, self.lexicon, max_terms, max_harmless)
         searched = with_fields(sample, lexicon.found_in_text(docs.sparkSession))
