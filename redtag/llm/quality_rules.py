@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from redtag.llm.binomial import upper_bound
 from redtag.llm.labels import known_labels
-from redtag.llm.rows import row_key, spare_name
 from redtag.llm.text_measures import text_measures
 from redtag.operators.joins import Lookup
 from redtag.sources.storage import checkpointed
@@ -81,13 +80,14 @@ class QualityPolicy:
 
 
 def measure(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Each row's ``row_key``, ``stratum``, text measures, ``base_failed`` and the ``failing_steps`` of the rules."""
+    """Each whole ``row`` with its ``stratum``, text measures, ``base_failed`` and the rules' ``failing_steps``."""
     stratum = F.to_json(F.struct(*policy.strata)).alias("stratum")
     too_repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < policy.min_words) | too_repetitive
     failing_steps = F.when(F.col("n_words") > 0, F.array(*(rule.first_failing_step() for rule in policy.rules)))
-    measures = docs.select(row_key(), stratum, "text").select("row_key", "stratum", text_measures(F.col("text")))
-    return checkpointed(measures.withColumns({"base_failed": base_failed, "failing_steps": failing_steps}))
+    identity = F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), stratum
+    measures = docs.select(*identity).select("*", text_measures(F.col("row.text")))
+    return measures.withColumns({"base_failed": base_failed, "failing_steps": failing_steps})
 
 
 def _evidence(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataFrame:
@@ -95,7 +95,7 @@ def _evidence(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
 
     Copies of a text are no independent trials, so they count once and fall on the same side of the split.
     """
-    passed = measured.where("NOT base_failed").select("row_key.*", "stratum", "failing_steps")
+    passed = measured.where("NOT base_failed").select("doc_id", "text_hash", "stratum", "failing_steps")
     texts = passed.join(known_labels(labels, "quality"), "doc_id").drop("doc_id").distinct()
     sides = F.expr("label = 1 AS is_good"), F.expr("pmod(text_hash, 3) > 0 AS in_holdout")
     counts = checkpointed(texts.groupBy("stratum", *sides, "failing_steps").agg(F.count("*").alias("n")))
@@ -147,26 +147,33 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
     return settings.select("stratum", "setting.*").withColumn("cutoffs", cutoffs)
 
 
-def judge(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Each row's ``doc_id`` and what ``measure`` gives, its ``failed_rules``, and whether it is ``kept``.
-
-    ``labels.quality`` is 1 for good documents and 0 for bad ones. Without usable labels only the base rules
-    apply. A null or empty text has counts of 0 and fails those. A null in a stratum column is a value like
-    any other, and repeated rows get equal verdicts.
-    """
-    measured = measure(docs, policy)
+def _with_verdicts(measured: DataFrame, calibration: DataFrame, policy: QualityPolicy) -> DataFrame:
     all_off = F.array_repeat(F.lit(0), len(policy.rules))
-    settings = Lookup.of(calibrate(measured, labels, policy).select("stratum", F.nvl("steps", all_off).alias("steps")))
+    settings = Lookup.of(calibration.select("stratum", F.nvl("steps", all_off).alias("steps")))
     pooled = settings.table.where(F.col("stratum") == POOLED).first()
     steps = F.coalesce("steps", F.lit(pooled.steps) if pooled else all_off)
     failed = (F.when(F.col("failing_steps")[n] <= steps[n], rule.name) for n, rule in enumerate(policy.rules))
     judged = settings.attach_to(measured, ["stratum"]).withColumn("failed_rules", F.array_compact(F.array(*failed)))
-    kept = "NOT base_failed AND size(failed_rules) = 0 AS kept"
-    return judged.selectExpr("row_key.doc_id", "* EXCEPT (steps, failing_steps)", kept)
+    return judged.selectExpr("* EXCEPT (steps, failing_steps)", "NOT base_failed AND size(failed_rules) = 0 AS kept")
+
+
+def judge(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+    """Each row's ``doc_id``, text measures and ``base_failed``, its ``failed_rules``, and whether it is ``kept``.
+
+    ``labels.quality`` is 1 for good documents and 0 for bad ones. Without usable labels only the base rules
+    apply. A null or empty text has counts of 0 and fails those. A null in a stratum column is a value like
+    any other, and repeated rows get equal verdicts. Other columns are left out.
+    """
+    measured = checkpointed(measure(docs, policy).drop("row"))
+    return _with_verdicts(measured, calibrate(measured, labels, policy), policy).drop("text_hash")
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The unchanged rows that ``judge`` keeps. Rows equal in id and text all go if one is rejected."""
-    key = spare_name(docs)
-    rejected = judge(docs, labels, policy).where("NOT kept").select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).join(rejected, key, "left_anti").drop(key)
+    """The unchanged rows that ``judge`` keeps. No text is shuffled: the labelled ones are measured twice instead.
+
+    If there are too many labels to pick those out by a broadcast, all texts are.
+    """
+    labelled_ids = Lookup.of(labels.select("doc_id").distinct())
+    evidence = labelled_ids.attach_to(docs, ["doc_id"], "left_semi") if labelled_ids.fits_broadcast else docs
+    calibration = calibrate(measure(evidence, policy), labels, policy)
+    return _with_verdicts(measure(docs, policy), calibration, policy).where("kept").select("row.*")

@@ -43,9 +43,10 @@ def test_without_labels_the_measures_and_base_rules_decide(spark):
     assert bag(verdicts, *columns) == Counter((doc_id, *plain_measures(text or "")) for doc_id, text in rows)
 
 
-def test_kept_rows_are_unchanged(spark):
+def test_kept_rows_are_unchanged_and_not_shuffled(spark):
     docs, none = with_clashes(documents(spark, odd_documents())), labels(spark, "quality", [])
-    assert bag(drop_rejected(docs, none)) == bag(docs.where("n_chars > 100"))
+    kept = drop_rejected(docs, none)
+    assert ") Exchange" not in physical_plan(kept) and bag(kept) == bag(docs.where("n_chars > 100"))
     assert drop_rejected(documents(spark, []), none).collect() == []
 
 
