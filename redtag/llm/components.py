@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redtag.llm.intermediates import condensed
 from redtag.llm.workers import Batches, map_batches, whole_groups
 from redtag.session import task_rows
-from redtag.sources.storage import checkpointed
 
 LINK_SCHEMA = "node long, anchor long"
 
@@ -45,7 +45,8 @@ def _contract(links: DataFrame) -> DataFrame:
         for part in whole_groups(batches, "node", rows_at_once):
             yield link_batch(stars(np.stack([part["node"].to_numpy(), part["anchor"].to_numpy()])))
 
-    return map_batches(links.repartition("node").sortWithinPartitions("node"), in_task, LINK_SCHEMA)
+    # Many tasks may have found the same link, and would otherwise all send it to its node's one task.
+    return map_batches(links.distinct().repartition("node").sortWithinPartitions("node"), in_task, LINK_SCHEMA)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("anchor"))
     while True:
-        links = checkpointed(_contract(links))
-        lowest = checkpointed(links.groupBy("node").agg(F.min("anchor").alias("root"), F.max("anchor").alias("rival")))
+        links = condensed(_contract(links))
+        lowest = condensed(links.groupBy("node").agg(F.min("anchor").alias("root"), F.max("anchor").alias("rival")))
         onward = lowest.select(F.col("node").alias("anchor"), "root")
         if lowest.where("root != rival").isEmpty() and links.join(onward, "anchor").isEmpty():
             centres = lowest.select(F.col("root").alias("node"), "root").distinct()

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redtag.sources.storage import checkpointed
+from redtag.llm.intermediates import condensed
 
 _DRAWS = 1 << 48
 
@@ -36,5 +36,5 @@ def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
 
 def label_sample(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
     """At most ``most`` of the documents' ``known_labels``; that bound makes them safe to broadcast."""
-    present = checkpointed(known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    present = condensed(known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi"))
     return F.broadcast(bounded_sample(present, most))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from redtag.llm.abuse_context import Context
 from redtag.llm.arrays import as_lists, offsets_of, owner_of
+from redtag.llm.intermediates import condensed
 from redtag.llm.levenshtein import NO_TERM, LexiconAutomaton, Term
 from redtag.llm.words import CharacterTable, code_points
 from redtag.llm.workers import Batches, from_texts, map_batches, slabs, utf8_text
-from redtag.sources.storage import checkpointed
 
 # Common English insults, which a lexicon knows before it has seen any label.
 SEED_WORDS = ("asshole", "bastard", "cretin", "dimwit", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
@@ -119,10 +119,10 @@ def _telling_entries(sample: DataFrame) -> DataFrame:
     words = from_texts(sample.sparkSession, lambda texts: _FoldedWords(texts).as_lists(), "array<string>")
     placed = sample.where("label = 1").select("doc_id", words.alias("words")).select("*", F.posexplode("words"))
     neighbours = F.expr("hash(get(words, pos - 1), get(words, pos + 1)) AS neighbours")
-    uses = checkpointed(placed.groupBy(F.col("col").alias("word"), neighbours).agg(F.min("doc_id").alias("doc_id")))
+    uses = condensed(placed.groupBy(F.col("col").alias("word"), neighbours).agg(F.min("doc_id").alias("doc_id")))
     clean_texts = sample.where("label = 0").select(utf8_text().alias("text"))
     partial_counts = map_batches(clean_texts, _count_words, "word string, n long")
-    clean = checkpointed(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    clean = condensed(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_toxic, n_clean = uses.count() + 1, (clean.agg(F.sum("n")).first()[0] or 0) + 1
 
     tallies = F.expr("count(*) AS a"), F.expr("min(doc_id) != max(doc_id) AS in_several_texts")
@@ -147,10 +147,10 @@ def _unrelated(entries: Iterable[str]) -> list[str]:
 def _weighed(lexicon: Lexicon, sample: DataFrame, max_harmless: int) -> Lexicon:
     """Judge the matches by how much more of them is in toxic texts than those texts' share of all words."""
     searched = sample.select("label", lexicon.found_in_text(sample.sparkSession).alias("found"))
-    searched = checkpointed(searched.select("label", "found.*"))
+    searched = condensed(searched.select("label", "found.*"))
     share = searched.selectExpr("(coalesce(sum(label * n_words), 0) + 1) / (coalesce(sum(n_words), 0) + 2)").first()[0]
     counts = F.sum("label").alias("toxic"), F.count("*").alias("n")
-    words = checkpointed(searched.select("label", F.inline("hits")).groupBy("word", "term", "edits").agg(*counts))
+    words = condensed(searched.select("label", F.inline("hits")).groupBy("word", "term", "edits").agg(*counts))
     lookalikes = words.where(~F.col("word").isin([term.text for term in lexicon.terms if not term.is_stem]))
     ordinary = lookalikes.where(f"n - toxic >= 2 AND toxic / n < (1 + {share}) / 2")
     harmless = ordinary.orderBy(F.desc("n"), "word").limit(max_harmless).select("word")

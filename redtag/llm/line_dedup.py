@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from redtag.llm.arrays import as_lists, offsets_of
 from redtag.llm.bloom import RepeatFilter
+from redtag.llm.intermediates import condensed
 from redtag.llm.rows import attach, let, row_key
 from redtag.llm.workers import from_texts
 from redtag.session import broadcast_bytes
@@ -104,7 +105,7 @@ def drop_repeated_lines(
     keeper = _FIRST_OCCURRENCE[keep]("doc_id").alias("keeper")
     tallies = holders.groupBy("key").agg(F.count("*").alias("n_docs"), keeper)
     # Stored, so that the join starts from two plain shuffles and Spark can split the partition of a hot line.
-    confirmed = checkpointed(tallies.where(F.col("n_docs") >= min_docs))
+    confirmed = condensed(tallies.where(F.col("n_docs") >= min_docs))
     losses = (
         suspects.join(confirmed, "key")
         .where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from redtag.llm.arrays import chunks, expand, run_offsets
 from redtag.llm.components import LINK_SCHEMA, connected_components, link_batch, stars
+from redtag.llm.intermediates import condensed, lookup
 from redtag.llm.workers import Batches, map_batches, whole_groups
 from redtag.operators.joins import Lookup
-from redtag.sources.storage import checkpointed
 
 TILE_ROWS = 512
 
@@ -147,7 +147,7 @@ def _crowded_buckets(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> Loo
     one_in = max(1, tile_rows // _SAMPLED_PER_TILE)
     sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
     sizes = _in_buckets(sample, ring).groupBy("bucket").agg(F.ceil(F.count("*") * one_in / tile_rows).alias("n_tiles"))
-    return Lookup.of(sizes.where("n_tiles > 1"))
+    return lookup(sizes.where("n_tiles > 1"))
 
 
 def _links(tiled: DataFrame, ring: Ring) -> DataFrame:
@@ -175,7 +175,7 @@ def _stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
         F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS n_stray_tiles"),
     )
     draw, is_core = "xxhash64(fingerprint)", "root = largest"
-    return Lookup.of(sizes.where("n_stray_tiles > 0")).attach_to(members, ["bucket"], "inner").selectExpr(
+    return lookup(sizes.where("n_stray_tiles > 0")).attach_to(members, ["bucket"], "inner").selectExpr(
         "fingerprint",
         "chain",
         f"if({is_core}, n_stray_tiles + pmod({draw}, n_core_tiles), pmod({draw}, n_stray_tiles)) AS tile",
@@ -198,5 +198,5 @@ def near_components(fingerprints: DataFrame, ring: Ring, tile_rows: int = TILE_R
         return roots
     rooted = fingerprints.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
-    members = checkpointed(crowded.attach_to(_in_buckets(rooted, ring), ["bucket"], "inner"))
+    members = condensed(crowded.attach_to(_in_buckets(rooted, ring), ["bucket"], "inner"))
     return connected_components(roots.union(_links(_stray_tiles(members, tile_rows), ring)))

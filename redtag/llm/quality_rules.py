@@ -16,14 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.llm.binomial import upper_bound
+from redtag.llm.intermediates import condensed, lookup
 from redtag.llm.labels import known_labels
 from redtag.llm.text_measures import text_measures
-from redtag.operators.joins import Lookup
+from redtag.session import broadcast_bytes
 from redtag.sources.storage import checkpointed
 
 POOLED = "pooled"
 N_STEPS = 24
 
+_BROADCAST_BYTES_PER_ID = 64
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -98,9 +101,9 @@ def _evidence(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
     passed = measured.where("NOT base_failed").select("doc_id", "text_hash", "stratum", "failing_steps")
     texts = passed.join(known_labels(labels, "quality"), "doc_id").drop("doc_id").distinct()
     sides = F.expr("label = 1 AS is_good"), F.expr("pmod(text_hash, 3) > 0 AS in_holdout")
-    counts = checkpointed(texts.groupBy("stratum", *sides, "failing_steps").agg(F.count("*").alias("n")))
+    counts = condensed(texts.groupBy("stratum", *sides, "failing_steps").agg(F.count("*").alias("n")))
     sizes = counts.where("is_good AND in_holdout").groupBy("stratum").agg(F.sum("n").alias("size"))
-    sized = Lookup.of(sizes.where(F.col("size") >= policy.min_holdout)).attach_to(counts, ["stratum"])
+    sized = lookup(sizes.where(F.col("size") >= policy.min_holdout)).attach_to(counts, ["stratum"])
     return sized.withColumn("stratum", F.nvl2("size", "stratum", F.lit(POOLED))).drop("size")
 
 
@@ -129,7 +132,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
     bounds its true rate of false rejection by ``risk_bound``.
     """
     evidence = _evidence(measured, labels, policy)
-    proposals = Lookup.of(_proposals(evidence.where("NOT in_holdout"), len(policy.rules)))
+    proposals = lookup(_proposals(evidence.where("NOT in_holdout"), len(policy.rules)))
     is_rejected = F.array_contains(F.zip_with("failing_steps", "steps", lambda first, step: first <= step), True)
     levels = (
         proposals.attach_to(evidence.where("in_holdout AND is_good"), ["stratum"], "inner")
@@ -149,7 +152,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
 
 def _with_verdicts(measured: DataFrame, calibration: DataFrame, policy: QualityPolicy) -> DataFrame:
     all_off = F.array_repeat(F.lit(0), len(policy.rules))
-    settings = Lookup.of(calibration.select("stratum", F.nvl("steps", all_off).alias("steps")))
+    settings = lookup(calibration.select("stratum", F.nvl("steps", all_off).alias("steps")))
     pooled = settings.table.where(F.col("stratum") == POOLED).first()
     steps = F.coalesce("steps", F.lit(pooled.steps) if pooled else all_off)
     failed = (F.when(F.col("failing_steps")[n] <= steps[n], rule.name) for n, rule in enumerate(policy.rules))
@@ -173,7 +176,7 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
 
     If there are too many labels to pick those out by a broadcast, all texts are.
     """
-    labelled_ids = Lookup.of(labels.select("doc_id").distinct())
-    evidence = labelled_ids.attach_to(docs, ["doc_id"], "left_semi") if labelled_ids.fits_broadcast else docs
+    are_few = labels.count() * _BROADCAST_BYTES_PER_ID <= broadcast_bytes(docs.sparkSession)
+    evidence = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi") if are_few else docs
     calibration = calibrate(measure(evidence, policy), labels, policy)
     return _with_verdicts(measure(docs, policy), calibration, policy).where("kept").select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from redtag.functions.sql import quoted
+from redtag.llm.intermediates import condensed
 from redtag.llm.pigeonring import TILE_ROWS, Ring, near_components
 from redtag.llm.rows import row_key, spare_name
 from redtag.llm.workers import from_texts
@@ -51,18 +52,18 @@ def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
     fingerprint = from_texts(docs.sparkSession, lambda texts: list(map(method.fingerprint, texts)), "long")
     rows = checkpointed(docs.select(row_key(), fingerprint.alias("fingerprint")))
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("has_no_id"), "row_key")
-    distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first_equal")))
+    distinct = condensed(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first_equal")))
 
     ring = Ring(method.max_distance, method.max_distance + method.key_segments)
     roots = near_components(distinct.select("fingerprint"), ring, method.tile_rows)
     # Both are stored, so that the joins start from plain shuffles and Spark can split those of a huge group.
-    rooted = checkpointed(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    firsts = checkpointed(rooted.groupBy("root").agg(F.min("first_equal").alias("first_near")))
+    rooted = condensed(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    firsts = condensed(rooted.groupBy("root").agg(F.min("first_equal").alias("first_near")))
     linked = rooted.join(firsts, "root").select("fingerprint", "first_near")
     keepers = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first_near", "first_equal").row_key.alias("keeper")
     )
-    return rows.join(checkpointed(keepers), "fingerprint")
+    return rows.join(condensed(keepers), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -11,11 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redtag.llm.intermediates import condensed
 from redtag.llm.labels import is_held_out, label_sample
 from redtag.llm.lexicon import Lexicon, learn_lexicon
 from redtag.llm.logistic import Linear, as_matrix, fit_logistic, probability
 from redtag.llm.rows import let, with_fields
-from redtag.sources.storage import checkpointed
+
+_TEXTS_PER_FILE = 2_000
 
 # Without labels, one plain insult makes a remark toxic, and about three a text of a thousand words.
 _UNTRAINED_CURVE = Linear(np.array([2.0, 3.0]), -3.5)
@@ -50,9 +52,9 @@ class ToxicityModel:
         """
         known = label_sample(docs, labels.where(~is_held_out()), "toxic", max_fit_rows)
         labelled = docs.select("doc_id", "text").join(known, "doc_id")
-        labelled = checkpointed(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        labelled = condensed(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")), _TEXTS_PER_FILE)
         firsts = labelled.groupBy(F.xxhash64("text", "label")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-        sample = labelled.join(F.broadcast(checkpointed(firsts)), "doc_id")
+        sample = labelled.join(F.broadcast(condensed(firsts)), "doc_id")
 
         lexicon = learn_lexicon(sample, self.lexicon, max_terms, max_harmless)
         searched = with_fields(sample, lexicon.found_in_text(docs.sparkSession))

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from redtag.errors import MissingInput
+from redtag.llm.intermediates import condensed
 from redtag.llm.seekable import SeekableReader, SeekableWriter
 from redtag.llm.warc_records import RECORD_SCHEMA, Identity, format_record, parse_record
 from redtag.llm.workers import Batches, map_batches
@@ -56,7 +57,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     keys = checkpointed(keyed.where(F.length("payload") >= min_revisit_bytes).select("key"))
     tallies = keys.groupBy("key.content").agg(F.min("key.page_id").alias("page_id"), F.count("*").alias("n_pages"))
-    shared = checkpointed(tallies.where("n_pages > 1").select(F.struct("page_id", "content").alias("original")))
+    shared = condensed(tallies.where("n_pages > 1").select(F.struct("page_id", "content").alias("original")))
     originals = keys.join(shared, F.col("key.content") == F.col("original.content")).distinct()
 
     # Payloads travel by page and not by content, so the copies of a very common one spread over all tasks.
@@ -145,7 +146,7 @@ class Archive:
 
         The columns are the fields of ``Record``. Every payload is checked against its digest.
         """
-        entries = self.index if wanted is None else checkpointed(self.index.join(wanted, wanted.columns, "left_semi"))
+        entries = self.index if wanted is None else condensed(self.index.join(wanted, wanted.columns, "left_semi"))
         # Index rows are tiny, so tasks are sized by the records that they stand for.
         n_bytes = entries.agg(F.sum("length")).first()[0] or 0
         n_tasks = max(self.spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_READER)

@@ -46,7 +46,11 @@ def arrow_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], re
     prepare_workers(spark)
 
     def in_python(values: pa.Array) -> pa.Array:
-        return work(values)
+        result = work(values)
+        # Workers outlive their task, and an idle one should not keep the memory of its busiest moment.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
 
     # The results are deterministic, but only this mark keeps the optimiser from repeating the call for each use.
     return F.arrow_udf(in_python, result_type).asNondeterministic()

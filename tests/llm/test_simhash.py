@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from redtag.llm import queries
 from redtag.llm.components import connected_components
+from redtag.llm.intermediates import condensed
 from redtag.llm.pigeonring import Ring, near_components
 from redtag.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from redtag.operators.frames import local_table
@@ -107,6 +108,12 @@ def test_components_of_a_long_path_and_a_hub(cramped):
     assert bag(found) == Counter((node, min(group)) for node, group in groups.items())
 
 
+def test_a_small_result_of_a_wide_shuffle_is_stored_in_few_files(cramped):
+    rows = cramped.range(250).repartition(40, "id")
+    stored = condensed(rows, rows_per_file=100)
+    assert (stored.rdd.getNumPartitions(), stored.count()) == (3, 250) and not rows.storageLevel.useDisk
+
+
 def test_the_report_equals_brute_force(spark, small_dir):
     expected = {(n, f"{value:016x}", component) for n, value, component in brute_force(stored_texts(small_dir))}
     assert set(bag(queries.near_duplicates(spark, small_dir))) == expected
