@@ -134,3 +134,13 @@ class Tokenizer:
         """
         shared = self._vocabulary
         return arrow_function(self._spark, lambda ids: decode_ids(ids, shared.value), "string")(token_ids)
+
+    def round_trip(self, index_bytes: int = BATCH_BYTES) -> Column:
+        """A struct of the ``token_ids`` of the column ``text`` and their ``decoded`` text, made in one worker."""
+        shared = self._vocabulary
+
+        def both_ways(texts: list[bytes]) -> pa.StructArray:
+            ids = encode_texts(texts, shared.value)
+            return pa.StructArray.from_arrays([ids, decode_ids(ids, shared.value)], ["token_ids", "decoded"])
+
+        return from_texts(self._spark, both_ways, "struct<token_ids: array<int>, decoded: string>", index_bytes)

@@ -4,6 +4,9 @@ The reports hold digests in place of bulky outputs such as texts and token ids,
 """
 
 import hashlib
+from collections.abc import Iterable
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,27 +44,40 @@ def _prediction() -> dict[str, Column]:
     return {"held_out": is_held_out(), "predicted": (F.col("score") >= 0.5).cast("int")}
 
 
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    ids, offsets = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string())
+def _sha256(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
-def encoded_with_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's ``token_ids``, their number and digest, and the digest of the text that they decode to."""
+def _token_report(round_trips: pa.StructArray, keep_ids: bool) -> pa.StructArray:
+    token_ids, decoded = round_trips.flatten()
+    ids = token_ids.values.to_numpy().astype("<u4")
+    fields = {
+        "n_tokens": token_ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": _sha256(ids[first:end] for first, end in pairwise(token_ids.offsets.to_pylist())),
+        "decoded_sha256": _sha256(text.as_buffer() for text in decoded),
+    }
+    if keep_ids:
+        fields["token_ids"] = token_ids
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def encoded_with_digests(docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """The number and digest of each document's token ids, and the digest of the text that they decode to.
+
+    The decoded text never leaves the worker that made it, and the ``token_ids`` only with ``keep_ids``.
+    """
     spark = docs.sparkSession
-    tokenizer = Tokenizer(spark, Vocabulary.load(tokenizer_path))
-    return tokenizer.encode(docs).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        arrow_function(spark, _ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decoded("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    fields = "n_tokens: long, ids_sha256: string, decoded_sha256: string"
+    if keep_ids:
+        fields += ", token_ids: array<int>"
+    report = arrow_function(spark, partial(_token_report, keep_ids=keep_ids), f"struct<{fields}>")
+    round_trip = Tokenizer(spark, Vocabulary.load(tokenizer_path)).round_trip()
+    return docs.select("doc_id", report(round_trip).alias("report")).select("doc_id", "report.*")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    return encoded_with_digests(_texts(spark, data_dir), tokenizer_path).drop("token_ids")
+    return encoded_with_digests(_texts(spark, data_dir), tokenizer_path, keep_ids=False)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

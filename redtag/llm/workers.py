@@ -2,8 +2,13 @@
 
 import io
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import islice
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +24,7 @@ from redtag.sources.storage import output_folder, write_bytes
 
 BATCH_BYTES = 8 << 20
 SLAB_BYTES = 512 << 10
+STALL_SECONDS = 3.0
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CODE_ARCHIVE = "redtag-code.zip"
@@ -41,17 +47,51 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def without_stalls(work: Callable[[Iterator], Iterable], inputs: Iterable, patience: float = STALL_SECONDS) -> Iterator:
+    """The results of ``work(inputs)``. If one is not taken within ``patience`` seconds, an input is read ahead.
+
+    A worker gets its input and sends its results over one connection. If unread input overflows while a large
+    result is being sent, TCP can stop in both directions until the worker reads again. The wait doubles with
+    every input that is held, so a consumer that is merely slow costs little memory.
+    """
+    unread, held = iter(inputs), deque()
+
+    def read_one() -> bool:
+        held.extend(islice(unread, 1))
+        return bool(held)
+
+    def in_order() -> Iterator:
+        while held or read_one():
+            yield held.popleft()
+
+    def read_until(taken: Event) -> None:
+        while not taken.wait(patience * 2 ** len(held)):
+            read_one()
+
+    with ThreadPoolExecutor(1) as watcher:
+        for result in work(in_order()):
+            reading = watcher.submit(read_until, taken := Event())
+            try:
+                yield result
+            finally:
+                taken.set()
+            reading.result()
+
+
 def arrow_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
-    """``work`` as a function of one column."""
+    """``work`` as a function of one column. Applied directly to the result of another, it runs in the same worker."""
     prepare_workers(spark)
 
-    def in_python(values: pa.Array) -> pa.Array:
+    def one_batch(values: pa.Array) -> pa.Array:
         result = work(values)
         # Workers outlive their task, and an idle one should not keep the memory of its busiest moment.
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
         return result
 
+    def in_python(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return without_stalls(partial(map, one_batch), batches)
+
     # The results are deterministic, but only this mark keeps the optimiser from repeating the call for each use.
     return F.arrow_udf(in_python, result_type).asNondeterministic()
 
@@ -85,7 +125,7 @@ def from_texts(
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with this package at hand."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: without_stalls(work, batches), schema)
 
 
 def whole_groups(batches: Batches, key: str, min_rows: int) -> Iterator[pa.Table]:

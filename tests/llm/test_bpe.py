@@ -60,16 +60,23 @@ def test_odd_rows_survive_the_round_trip_whatever_the_index_size(spark, vocabula
     assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
-def test_the_report_digests_ids_and_text_and_encodes_once(spark, small_dir, library):
-    def expected(doc_id, text):
-        ids = library.encode(text).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+def digests(library, text):
+    ids = library.encode(text).ids
+    packed = struct.pack(f"<{len(ids)}I", *ids)
+    return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
+
+def test_the_report_digests_ids_and_text_in_one_worker(spark, small_dir, library):
     report = queries.token_round_trip(spark, small_dir)
     plan = physical_plan(report)
-    assert plan.count(") ArrowEvalPython") == 2 and "Exchange" not in plan
-    assert set(bag(report)) == {expected(*row) for row in stored_texts(small_dir)}
+    assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert set(bag(report)) == {(doc_id, *digests(library, text)) for doc_id, text in stored_texts(small_dir)}
+
+
+def test_odd_rows_keep_their_ids_beside_the_digests(spark, library):
+    rows = [(doc_id, text or "") for doc_id, text in odd_documents()]
+    found = queries.encoded_with_digests(with_clashes(documents(spark, odd_documents()))).collect()
+    assert list(map(tuple, found)) == [(n, *digests(library, text), library.encode(text).ids) for n, text in rows]
 
 
 def test_unsuitable_vocabularies_are_refused(tmp_path):
