@@ -47,8 +47,8 @@ class SimHash:
         return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
-    """Each row's ``row_key`` and ``fingerprint``, and as ``keeper`` the first row key of its group."""
+def _rows_and_keepers(docs: DataFrame, method: SimHash) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``row_key`` and ``fingerprint``, and each fingerprint's ``keeper``: its group's first row key."""
     fingerprint = from_texts(docs.sparkSession, lambda texts: list(map(method.fingerprint, texts)), "long")
     rows = checkpointed(docs.select(row_key(), fingerprint.alias("fingerprint")))
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("has_no_id"), "row_key")
@@ -63,7 +63,7 @@ def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
     keepers = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first_near", "first_equal").row_key.alias("keeper")
     )
-    return rows.join(condensed(keepers), "fingerprint")
+    return rows, condensed(keepers)
 
 
 def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -73,8 +73,9 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     Null and empty texts have the fingerprint 0, which links like any other. Repeated rows get equal results.
     A row without an id links others as usual, and a group of only such rows has a null ``component_id``.
     """
-    rows = _with_keepers(docs, method)
-    return rows.select("row_key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows, keepers = _rows_and_keepers(docs, method)
+    component_id = F.col("keeper.doc_id").alias("component_id")
+    return rows.join(keepers, "fingerprint").select("row_key.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -82,9 +83,12 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 
     Rows without an id come last. A tie is settled by the rows' contents, whatever their order.
     """
+    _, keepers = _rows_and_keepers(docs, method)
     key = spare_name(docs)
-    keepers = _with_keepers(docs, method).where("row_key = keeper").select(F.col("keeper").alias(key))
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    numbered = kept.withColumn(key, F.row_number().over(Window.partitionBy(key).orderBy(details)))
-    return numbered.where(F.col(key) == 1).drop(key)
+    keyed = docs.withColumn(key, row_key())
+    copy, details = spare_name(keyed), F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(details)))
+    # Filtered before the join, each task sends one row per key however often a row repeats, and the join
+    # reuses that shuffle. Spark would move a semi join below the window and lose this.
+    firsts = numbered.where(F.col(copy) == 1)
+    return firsts.join(keepers.select(F.col("keeper").alias(key)).distinct(), key).drop(key, copy)

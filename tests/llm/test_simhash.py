@@ -16,6 +16,7 @@ from redtag.llm.pigeonring import Ring, near_components
 from redtag.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from redtag.operators.frames import local_table
 from tests.llm.support import bag, documents, odd_documents, prose, stored_texts, with_clashes
+from tests.support import physical_plan
 
 
 def plain_fingerprint(text):
@@ -71,6 +72,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_a_much_repeated_row_is_thinned_before_the_only_shuffle_of_texts(cramped):
+    kept = drop_near_duplicates(documents(cramped, [(None, None)] * 300 + [(1, prose(1, 60))] * 300 + [(2, "alone")]))
+    steps = physical_plan(kept).split("\n\n")[1:]
+    moves_texts = [n for n, step in enumerate(steps) if ") Exchange" in step and "text#" in step]
+    thins = [n for n, step in enumerate(steps) if ") WindowGroupLimit" in step and "Partial" in step]
+    assert len(moves_texts) == 1 and thins[0] < moves_texts[0]
+    assert bag(kept, "doc_id") == {(None,): 1, (1,): 1, (2,): 1}
+
+
 @pytest.mark.parametrize("ring", [Ring(4, 7), Ring(4, 5), Ring(3, 8), Ring(0, 1)])
 def test_every_difference_within_the_distance_has_a_bucket_and_a_viable_chain(ring):
     choices = (bits for count in range(ring.max_distance + 1) for bits in combinations(range(64), count))
