@@ -1,6 +1,6 @@
 """The wordings by which common licenses are recognised."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -44,6 +44,15 @@ _WORDINGS = {
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
     ),
+    ("BSL-1.0", "permissive"): ("Boost Software License, Version 1.0",),
+    ("Zlib", "permissive"): (
+        "under the zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely",
+    ),
+    ("EPL-1.0", "copyleft"): ("Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "copyleft"): ("Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    ("ODbL-1.0", "copyleft"): ("Open Database License", "Open Data Commons Open Database License"),
     ("MPL-2.0", "copyleft"): ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     ("LicenseRef-All-Rights-Reserved", "proprietary"): (
         "All rights reserved",
@@ -88,8 +97,15 @@ def _creative_commons_templates() -> Iterator[Template]:
             yield from (Template(f"CC-{code}-{version}", category, text) for text in wordings)
 
 
-TEMPLATES = (
+def _spdx_templates(notices: Iterable[Template]) -> Iterator[Template]:
+    """The one-line tag by which source files name each of the licenses."""
+    for license_id, category in dict.fromkeys((notice.license_id, notice.category) for notice in notices):
+        yield Template(license_id, category, f"SPDX-License-Identifier: {license_id}")
+
+
+_NOTICES = (
     *(Template(*license_and_category, text) for license_and_category, texts in _WORDINGS.items() for text in texts),
     *_gnu_templates(),
     *_creative_commons_templates(),
 )
+TEMPLATES = (*_NOTICES, *_spdx_templates(_NOTICES))
