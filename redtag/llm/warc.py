@@ -3,10 +3,13 @@
 An archive is a folder of ``.warc.zst`` bundles and a Parquet index, which maps each record's identifier to
 its bundle, its frame and its offset in that frame. Reading a record decompresses that one frame.
 
+Revisits are written from digests alone, so no task receives all copies of a very common page.
+
 Tasks write the bundles themselves, to any file system that PyArrow reaches. Every attempt picks new file
 names and Spark commits the index rows of one attempt only, so a lost task leaves no trace in the index.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,8 +27,9 @@ from pyspark.sql.types import StructType
 from redtag.errors import MissingInput
 from redtag.llm.intermediates import condensed
 from redtag.llm.seekable import SeekableReader, SeekableWriter
-from redtag.llm.warc_records import RECORD_SCHEMA, Identity, format_record, parse_record
+from redtag.llm.warc_records import RECORD_SCHEMA, Identity, Revisited, format_record, parse_record
 from redtag.llm.workers import Batches, map_batches
+from redtag.session import task_rows
 from redtag.sources.storage import checkpointed, current_version, full_uri, publishing
 
 _INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame long, offset long, length long"
@@ -45,25 +49,52 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _identity(page_id: int | None, content: bytes, copy: int = 1) -> Identity:
-    return Identity(uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id}/{content.hex()}/{copy}").urn, page_id)
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Each row's ``payload``, its hash as ``content``, and a ``page`` that sorts by the claim to be the response."""
+    page_id, payload = F.col("page_id").cast("long"), F.coalesce("html", F.lit("")).cast("binary")
+    url = F.col("url").cast("string").alias("url")
+    page = F.struct(page_id.isNull().alias("has_no_id"), page_id.alias("page_id"), url)
+    return pages.select(page.alias("page"), F.unhex(F.sha2(payload, 256)).alias("content"), payload.alias("payload"))
+
+
+def _first_records(keyed: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The response of each payload that can be revisited. A task sends a payload once, however often it has it."""
+    copy = F.row_number().over(Window.partitionBy("content").orderBy("page"))
+    return keyed.where(F.length("payload") >= min_revisit_bytes).withColumn("copy", copy).where("copy = 1")
+
+
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number the equal rows of a stored table from 1. They are counted, and made anew in runs that tasks share."""
+    run_rows = task_rows(rows.sparkSession)
+    runs = rows.groupBy(*rows.columns).count().withColumn("first", F.expr(f"explode(sequence(1, count, {run_rows}))"))
+    dealt = runs.repartition(1 + rows.count() // run_rows, *runs.columns)
+    return dealt.selectExpr(*rows.columns, f"explode(sequence(first, least(first + {run_rows - 1}, count))) AS copy")
+
+
+def _further_records(keyed: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The revisits, which name their ``original`` and carry no payload, and the pages too small to be revisits."""
+    size = F.length("payload")
+    description = size.alias("payload_bytes"), F.unhex(F.sha1("payload")).alias("sha1")
+    small_payload = F.when(size < min_revisit_bytes, F.col("payload")).alias("payload")
+    heads = checkpointed(keyed.select("page", "content", small_payload, *description))
+    by_content = heads.where("payload IS NULL").groupBy("content")
+    tallies = by_content.agg(F.min("page").alias("original"), F.count("*").alias("n"))
+    shared = condensed(tallies.where("n > 1").drop("n"))
+    # Stored before it is grouped, so that Spark is free to split the join partition of a very common payload.
+    further = condensed(heads.join(shared, "content", "left").where("original IS NOT NULL OR payload IS NOT NULL"))
+    return _with_copy_numbers(further).where("copy > 1 OR NOT page <=> original")
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page's ``payload`` and ``key``, its ``copy`` number under that key, and the ``original`` it revisits."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    key = F.struct(F.col("page_id").cast("long").alias("page_id"), F.unhex(F.sha2(payload, 256)).alias("content"))
-    keyed = pages.select(key.alias("key"), F.col("url").cast("string"), payload.alias("payload"))
+def _identity(page: dict, content: bytes, copy: int = 1) -> Identity:
+    name = json.dumps([page["page_id"], page["url"], content.hex(), copy])
+    return Identity(uuid.uuid5(uuid.NAMESPACE_URL, name).urn, page["page_id"])
 
-    keys = checkpointed(keyed.where(F.length("payload") >= min_revisit_bytes).select("key"))
-    tallies = keys.groupBy("key.content").agg(F.min("key.page_id").alias("page_id"), F.count("*").alias("n_pages"))
-    shared = condensed(tallies.where("n_pages > 1").select(F.struct("page_id", "content").alias("original")))
-    originals = keys.join(shared, F.col("key.content") == F.col("original.content")).distinct()
 
-    # Payloads travel by page and not by content, so the copies of a very common one spread over all tasks.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("url"))
-    numbered = keyed.join(originals, "key", "left").withColumn("copy", copy)
-    return numbered.withColumn("original", F.expr("CASE WHEN key != original OR copy > 1 THEN original END"))
+def _record(row: dict, date: str) -> tuple[Identity, bytes]:
+    own, body = _identity(row["page"], row["content"], row["copy"]), row["payload"]
+    if row["original"]:
+        body = Revisited(_identity(row["original"], row["content"]), row["payload_bytes"], row["sha1"])
+    return own, format_record(own, row["page"]["url"], date, body)
 
 
 def _write_bundles(batches: Batches, folder_uri: str, date: str, layout: Layout, schema: pa.Schema) -> Batches:
@@ -75,9 +106,7 @@ def _write_bundles(batches: Batches, folder_uri: str, date: str, layout: Layout,
         with file_system.open_output_stream(f"{folder}/{bundle}", compression=None) as file:
             writer = SeekableWriter(file, layout.frame_bytes, layout.level)
             for page in chain([first_page], pages):
-                own = _identity(**page["key"], copy=page["copy"])
-                original = page["original"] and _identity(**page["original"])
-                record = format_record(own, page["url"], date, page["payload"], original)
+                own, record = _record(page, date)
                 entries.append((*own, bundle, *writer.append(record), len(record)))
                 if writer.stored_bytes >= layout.bundle_bytes:
                     break
@@ -119,11 +148,13 @@ class Archive:
         html is an empty payload. A URL is percent-encoded where it has white space or non-ASCII characters,
         and a missing one is ``about:blank``. No pages give an archive without bundles.
         """
-        spark = pages.sparkSession
+        spark, keyed = pages.sparkSession, _keyed(pages)
+        further = _further_records(keyed, min_revisit_bytes)
+        planned = _first_records(keyed, min_revisit_bytes).unionByName(further, allowMissingColumns=True)
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         schema = to_arrow_schema(StructType.fromDDL(_INDEX_SCHEMA))
         with publishing(spark, path) as folder:
-            uri, planned = full_uri(spark, f"{folder}/bundles"), _with_originals(pages, min_revisit_bytes)
+            uri = full_uri(spark, f"{folder}/bundles")
             index = map_batches(planned, lambda part: _write_bundles(part, uri, date, layout, schema), _INDEX_SCHEMA)
             index.write.parquet(f"{folder}/index")
         return cls(spark, folder)

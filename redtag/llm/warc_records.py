@@ -22,6 +22,14 @@ class Identity(NamedTuple):
     page_id: int | None
 
 
+class Revisited(NamedTuple):
+    """A payload that the record ``original`` holds."""
+
+    original: Identity
+    payload_bytes: int
+    sha1: bytes
+
+
 class Record(NamedTuple):
     """A record as read. A revisit has no ``payload``, but states the size and digest of the one it refers to."""
 
@@ -54,16 +62,20 @@ def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
 
 
-def format_record(own: Identity, url: str | None, date: str, payload: bytes, original: Identity | None) -> bytes:
-    """A response with the payload, or, given the ``original`` that has it, a revisit with the HTTP head alone."""
-    block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+def format_record(own: Identity, url: str | None, date: str, payload: bytes | Revisited) -> bytes:
+    """A response with the payload, or, if another record holds that, a revisit with the HTTP head alone."""
+    if isinstance(payload, Revisited):
+        original, size, digest = payload.original, payload.payload_bytes, base64.b32encode(payload.sha1).decode()
+    else:
+        original, size, digest = None, len(payload), _digest(payload)
+    block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": size})
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<{own.record_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or NO_URL, safe=string.punctuation),
         "WARC-Page-ID": own.page_id,
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if original:
         fields["WARC-Profile"] = _IDENTICAL_PAYLOAD

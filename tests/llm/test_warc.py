@@ -84,6 +84,24 @@ def test_small_payloads_can_be_exempt_from_revisiting(spark, out):
     assert set(bag(records, "page_id", "refers_to")) == {(1, None), (2, 1), (3, None), (4, None)}
 
 
+def test_the_repeats_of_one_row_are_written_by_several_tasks(cramped, out):
+    pages = local_table(cramped, [(7, "u", "same")] * 41 + [(7, None, "same")] + [(8, "u", "x")] * 9, SCHEMA)
+    written = Archive.write(pages, out, min_revisit_bytes=2)
+    assert bag(written.read(), "page_id", "url", "record_type", "payload_bytes", "refers_to") == {
+        (7, "about:blank", "response", 4, None): 1,
+        (7, "u", "revisit", 4, 7): 41,
+        (8, "u", "response", 1, None): 9,
+    }
+    assert len(bag(written.index, "record_id")) == 51
+    assert max(bag(written.index.where("page_id = 7"), "bundle").values()) < 21
+
+
+def test_record_identifiers_do_not_depend_on_the_layout_of_the_pages(spark, archive, out):
+    again = Archive.write(local_table(spark, PAGES[::-1], SCHEMA).repartition(5), out)
+    columns = "record_id", "page_id", "url", "refers_to_record"
+    assert bag(again.read(), *columns) == bag(archive.read(), *columns)
+
+
 def test_the_leftovers_of_a_lost_task_are_never_read(spark, out):
     written = Archive.write(local_table(spark, PAGES[:5], SCHEMA), out)
     Path(written.folder, "bundles", "half-written.warc.zst").write_bytes(b"\x28\xb5\x2f\xfd")
@@ -109,7 +127,7 @@ def test_damage_is_noticed_and_spares_other_frames():
     with pytest.raises(InvalidInput):
         SeekableReader(file, size - 1)
     with pytest.raises(InvalidInput):
-        parse_record(format_record(Identity("urn:x", 1), "u", "now", b"payload", None).replace(b"payload", b"paylord"))
+        parse_record(format_record(Identity("urn:x", 1), "u", "now", b"payload").replace(b"payload", b"paylord"))
 
 
 def test_the_report_equals_its_sql(spark, medium_dir):
