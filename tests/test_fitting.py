@@ -1,14 +1,18 @@
 """What reaches MLlib: full-size settings, a bounded sample, and rows in a fixed layout."""
 
+from random import Random
+from threading import Barrier
+
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from redtag.learning.candidates import Forest, Logistic, Sizes
+from redtag.learning.candidates import Boosting, Forest, Logistic, Sizes
 from redtag.learning.folds import labelled, stratified_sample
 from redtag.learning.training import TrainingSet
 from redtag.plans import models, selection
-from redtag.schema import PROBABILITIES
+from redtag.schema import CLASSES, PROBABILITIES
 from redtag.sources.tables import read_test, read_train
-from tests.support import tuples
+from tests.support import tuples, write_tables
 
 
 class Intercepted(Exception):
@@ -78,3 +82,41 @@ def test_the_seed_fixes_a_forest_fitted_in_several_tasks_however_the_rows_are_st
         assert training.n_tasks == 2
         results.append(tuples(forest.score(read_test(spark, large_dir)), "encounter_id", *PROBABILITIES))
     assert results[0] == results[1]
+
+
+@pytest.fixture(scope="module")
+def ward(spark, tmp_path_factory):
+    # Made-up visits whose complaint mostly tells their class.
+    rng = Random(9)
+    visits = [
+        {"encounter_id": i, "sbp": float(rng.randrange(9)), "gender": rng.choice("FMX"), "race": "UNKNOWN"}
+        | {"chiefcomplaint": f"complaint {kind}", "description": rng.choice(["pale", "calm", "faint"])}
+        | {"start_category": CLASSES[kind % 4] if rng.random() < 0.8 else rng.choice(CLASSES)}
+        for i, kind in enumerate(rng.choices(range(7), range(3, 10), k=650))
+    ]
+    return labelled(read_train(spark, write_tables(tmp_path_factory.mktemp("ward"), train_encounters=visits)))
+
+
+@pytest.fixture(scope="module")
+def widely_spread(ward):
+    """The ward in as many tasks as the largest training set has."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("redtag.learning.training.ROWS_PER_FIT_TASK", 50)
+        return TrainingSet(ward, [])
+
+
+@pytest.mark.parametrize(
+    ("learner", "estimator", "n_fits"),
+    [(Forest(), RandomForestClassifier, 6), (Boosting(), GBTClassifier, 4)],
+    ids=["forest", "boosting"],
+)
+def test_large_tree_fits_run_side_by_side_in_few_tasks(spark, widely_spread, monkeypatch, learner, estimator, n_fits):
+    together = Barrier(min(2, spark.sparkContext.defaultParallelism), timeout=30)
+
+    def count_tasks(_, rows):
+        together.wait()
+        return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(estimator, "fit", count_tasks)
+    assert widely_spread.n_tasks == 13
+    assert widely_spread.fit(learner).members[0].parts == [2] * n_fits
