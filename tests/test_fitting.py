@@ -3,11 +3,13 @@
 from random import Random
 from threading import Barrier
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from redtag.learning.candidates import Boosting, Forest, Logistic, Sizes
 from redtag.learning.folds import labelled, stratified_sample
+from redtag.learning.model import TriageModel
 from redtag.learning.training import TrainingSet
 from redtag.plans import models, selection
 from redtag.schema import CLASSES, PROBABILITIES
@@ -120,3 +122,14 @@ def test_large_tree_fits_run_side_by_side_in_few_tasks(spark, widely_spread, mon
     monkeypatch.setattr(estimator, "fit", count_tasks)
     assert widely_spread.n_tasks == 13
     assert widely_spread.fit(learner).members[0].parts == [2] * n_fits
+
+
+def test_boosting_on_paired_categories_scores_like_boosting_on_one_hot_slots(spark, ward, widely_spread, out):
+    learner = Boosting(Sizes(boosting_steps=3, boosting_depth=2))
+    one_hot, paired = TrainingSet(ward, []).fit(learner), widely_spread.fit(learner)
+    assert [model.members[0].parts[0].numFeatures for model in (one_hot, paired)] == [15, 11]
+    paired.save(spark, out)
+    expected = tuples(one_hot.score(ward), "encounter_id", *PROBABILITIES)
+    averaged = TriageModel(paired.name, paired.preparation, [*paired.members, *one_hot.members])
+    for model in (TriageModel.load(spark, out), averaged):
+        np.testing.assert_allclose(tuples(model.score(ward), "encounter_id", *PROBABILITIES), expected, atol=1e-9)
