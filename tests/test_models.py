@@ -14,6 +14,7 @@ from redtag.plans import models
 from redtag.plans.shared_sql import LABELLED_TRAIN
 from redtag.schema import CLASSES, NUMERIC_FEATURES, PROBABILITIES
 from redtag.session import map_concurrently
+from redtag.sources.documents import load_document
 from redtag.sources.tables import read_test, read_train
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -130,6 +131,25 @@ def test_published_coefficients_reach_the_minimum(spark, request, folder):
     assert theta[:, -1].sum() == pytest.approx(0, abs=1e-9)
 
 
+def test_closely_related_features_take_few_passes_and_a_stopped_fit_says_so(spark, tmp_path, out, monkeypatch):
+    # Made-up visits whose measurements all follow one hidden severity.
+    rng = Random(10)
+    visits = [
+        {"encounter_id": i, "start_category": CLASSES[int(severity)]}
+        | {name: severity + rng.gauss(0, 0.01 * 3**k) for k, name in enumerate(["sbp", "dbp", "heartrate", "o2sat"])}
+        for i, severity in enumerate(4 * rng.random() for _ in range(2000))
+    ]
+    data_dir = write_tables(tmp_path, train_encounters=visits)
+    models.logistic_coefficients(spark, data_dir, out)
+    solved = load_document(spark, f"{out}/logistic_fit")
+    assert solved["converged"] and solved["iterations"] <= 15
+
+    monkeypatch.setattr("redtag.learning.explain.MAX_ITERATIONS", 2)
+    models.logistic_coefficients(spark, data_dir, out)
+    stopped = load_document(spark, f"{out}/logistic_fit")
+    assert (stopped["converged"], stopped["iterations"]) == (False, 2) and stopped["objective"] > solved["objective"]
+
+
 def test_importances_single_out_the_features_that_decide_the_label(spark, tmp_path, out):
     # Made-up visits in which one word and one vital tell everything.
     rng = Random(7)
