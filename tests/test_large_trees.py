@@ -5,14 +5,16 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from redtag.learning.binning import Bins, Block
-from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Forest, Sizes
+from redtag.learning.binning import Bins, Block, subdivided
+from redtag.learning.boosting import BoostedGrowth
+from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Boosting, Forest, Sizes
 from redtag.learning.forest import ForestGrowth
 from redtag.learning.model import TriageModel
 from redtag.learning.training import TrainingSet, deal
 from redtag.llm.workers import prepare_workers
+from redtag.operators.frames import derive
 from redtag.schema import CLASSES, PROBABILITIES
 from redtag.sources.tables import read_train
 from tests.support import tuples, write_tables
@@ -123,3 +125,29 @@ def test_a_large_forest_learns_from_every_row_and_is_saved_whole(spark, ward, la
     assert (fitted.argmax(axis=1) == np.arange(N_VISITS) % 4).mean() >= 0.8
     forest.save(spark, out)
     np.testing.assert_array_equal(chances(TriageModel.load(spark, out), ward), fitted)
+
+
+def test_large_boosting_gives_the_probabilities_of_mllib_and_is_saved_whole(spark, ward, monkeypatch, out):
+    # Rare complaints offer many equally good splits, among which MLlib chooses by rounding error.
+    ward = derive(ward, chiefcomplaint="string(crc32(binary(chiefcomplaint)) % 3)")
+    training = TrainingSet(ward, [])
+
+    def leaving_out_a_fold():
+        learner = Boosting(Sizes(boosting_steps=4, learning_rate=0.3, boosting_depth=3))
+        return TriageModel(learner.name, training.preparation, [training._fit(learner, held_out=2)])
+
+    # Splits that part the fitted rows alike may be chosen either way, so only those rows are compared.
+    fitted_rows = ward.where("turn % 3 != 2")
+    expected = chances(leaving_out_a_fold(), fitted_rows)
+    monkeypatch.setattr("redtag.learning.training.MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.setattr("redtag.learning.boosting._STEPS_PER_LINEAGE", 2)
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    leaving_out_a_fold().save(spark, out)
+    np.testing.assert_allclose(chances(TriageModel.load(spark, out), fitted_rows), expected, atol=1e-5)
+
+
+def test_boosted_trees_do_not_depend_on_how_rows_are_spread_over_tasks(spark, coded):
+    bins, rows = coded
+    growth = BoostedGrowth(bins, [0, 1, 3], Sizes(boosting_steps=2, boosting_depth=3))
+    trees = growth.grow(spark.sparkContext.parallelize([rows], 1))
+    assert len(trees) == 6 and growth.grow(subdivided(in_blocks(spark, rows), 2)) == trees
