@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from redtag.learning.binning import Bins, Block, subdivided
 from redtag.learning.boosting import BoostedGrowth
 from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Boosting, Forest, Sizes
+from redtag.learning.explain import word_importances
 from redtag.learning.forest import ForestGrowth
 from redtag.learning.model import TriageModel
 from redtag.learning.training import TrainingSet, deal
@@ -151,3 +152,12 @@ def test_boosted_trees_do_not_depend_on_how_rows_are_spread_over_tasks(spark, co
     growth = BoostedGrowth(bins, [0, 1, 3], Sizes(boosting_steps=2, boosting_depth=3))
     trees = growth.grow(spark.sparkContext.parallelize([rows], 1))
     assert len(trees) == 6 and growth.grow(subdivided(in_blocks(spark, rows), 2)) == trees
+
+
+def test_large_forests_leave_out_different_folds_and_find_the_telling_words(large):
+    forest = large.fit_per_fold(Forest(Sizes(trees=40, tree_depth=4)))
+    shares = [member.parts[0].featureImportances.toArray() for member in forest.members]
+    assert len(set(map(tuple, shares))) == 3 and np.sum(shares, axis=1) == pytest.approx([1, 1, 1])
+    words = {entry["word"]: entry["importance"] for entry in word_importances(forest)}
+    assert words["patient"] > 0 and min(words["bleeding"], words["patient bleeding"]) > 0.05
+    assert sum(words.values()) < 1
