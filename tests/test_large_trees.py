@@ -161,3 +161,13 @@ def test_large_forests_leave_out_different_folds_and_find_the_telling_words(larg
     words = {entry["word"]: entry["importance"] for entry in word_importances(forest)}
     assert words["patient"] > 0 and min(words["bleeding"], words["patient bleeding"]) > 0.05
     assert sum(words.values()) < 1
+
+
+@pytest.mark.parametrize("learner", [Forest, Boosting])
+def test_large_tree_models_are_calibrated_on_the_folds_they_left_out(ward, large, learner):
+    model = large.fit(learner(Sizes(trees=50, tree_depth=5, boosting_steps=1, boosting_depth=2)), calibrated=True)
+    assert all(member.binned for member in model.members)
+    assert [member.sigmoids[0].n_positive + member.sigmoids[0].n_negative for member in model.members] == [300] * 3
+    fitted = chances(model, ward)
+    assert (fitted.argmax(axis=1) == np.arange(N_VISITS) % 4).mean() >= 0.8
+    np.testing.assert_allclose(fitted.mean(axis=0), 0.25, atol=0.04)
