@@ -16,7 +16,9 @@ from redtag.learning.model import TriageModel
 from redtag.learning.training import TrainingSet, deal
 from redtag.llm.workers import prepare_workers
 from redtag.operators.frames import derive
+from redtag.plans import selection
 from redtag.schema import CLASSES, PROBABILITIES
+from redtag.sources.documents import publish_document
 from redtag.sources.tables import read_train
 from tests.support import tuples, write_tables
 
@@ -171,3 +173,12 @@ def test_large_tree_models_are_calibrated_on_the_folds_they_left_out(ward, large
     fitted = chances(model, ward)
     assert (fitted.argmax(axis=1) == np.arange(N_VISITS) % 4).mean() >= 0.8
     np.testing.assert_allclose(fitted.mean(axis=0), 0.25, atol=0.04)
+
+
+def test_a_stored_run_on_a_sample_does_not_serve_the_default_report(spark, tmp_path, out, monkeypatch):
+    data_dir, runs = write_tables(tmp_path, train_encounters=[{"encounter_id": 1}]), []
+    sampled = selection._run_id(spark, data_dir, Sizes(max_fit_rows=100_000))
+    publish_document(spark, f"{out}/candidate_report", {"run_id": sampled})
+    monkeypatch.setattr(selection, "train", lambda *arguments: runs.append(arguments[-1].max_fit_rows))
+    selection.train_candidate_report(spark, data_dir, out)
+    assert runs == [None]
