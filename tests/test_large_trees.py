@@ -13,7 +13,7 @@ from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Boost
 from redtag.learning.explain import word_importances
 from redtag.learning.forest import ForestGrowth
 from redtag.learning.model import TriageModel
-from redtag.learning.training import TrainingSet, deal
+from redtag.learning.training import TrainingSet, deal, out_of_fold
 from redtag.llm.workers import prepare_workers
 from redtag.operators.frames import derive
 from redtag.plans import selection
@@ -182,3 +182,13 @@ def test_a_stored_run_on_a_sample_does_not_serve_the_default_report(spark, tmp_p
     monkeypatch.setattr(selection, "train", lambda *arguments: runs.append(arguments[-1].max_fit_rows))
     selection.train_candidate_report(spark, data_dir, out)
     assert runs == [None]
+
+
+def test_large_tree_models_are_cross_validated_on_every_row(ward, large, caplog):
+    sizes = Sizes(trees=50, tree_depth=5, boosting_steps=1, boosting_depth=2)
+    decided = out_of_fold(ward, [Forest(sizes), Boosting(sizes)], [], n_folds=2, max_fit_rows=sizes.max_fit_rows)
+    by_model = dict(list(decided.toPandas().groupby("model_name")))
+    assert set(by_model) == {"forest", "boosting"} and "Fitting on at most" not in caplog.text
+    for rows in by_model.values():
+        assert sorted(rows.encounter_id) == list(range(N_VISITS))
+        assert (rows[list(PROBABILITIES)].to_numpy().argmax(axis=1) == rows.encounter_id % 4).mean() >= 0.7
