@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from redtag.learning.binning import Bins, Block, subdivided
@@ -156,6 +157,13 @@ def test_boosted_trees_do_not_depend_on_how_rows_are_spread_over_tasks(spark, co
     assert len(trees) == 6 and growth.grow(subdivided(in_blocks(spark, rows), 2)) == trees
 
 
+def test_a_forest_frees_the_shuffled_counts_of_each_level(spark, coded, monkeypatch):
+    (bins, rows), freed = coded, []
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda counts: freed.append(counts.id()))
+    ForestGrowth(bins, dict.fromkeys([0, 1, 3], 1.0), max_depth=3, min_leaf_rows=2).grow(in_blocks(spark, rows), [0])
+    assert len(set(freed)) == 3
+
+
 def test_large_forests_leave_out_different_folds_and_find_the_telling_words(large):
     forest = large.fit_per_fold(Forest(Sizes(trees=40, tree_depth=4)))
     shares = [member.parts[0].featureImportances.toArray() for member in forest.members]
