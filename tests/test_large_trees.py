@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -120,6 +121,38 @@ def test_a_forest_grown_in_several_tasks_is_that_of_a_plain_search(spark, coded)
         np.testing.assert_allclose(gains, expected_gains, atol=1e-9)
 
 
+def test_a_task_sends_counts_of_drawn_slots_alone_and_each_nodes_total(coded):
+    bins, rows = coded
+    growth = ForestGrowth(bins, dict.fromkeys([0, 1, 3], 1.0), max_depth=3, min_leaf_rows=2)
+    _, bags = state = growth._bootstrap(range(20), rows)
+    for tree, (steps, draws) in growth._count(0, state):
+        _, cells = growth._nodes_and_cells(np.cumsum(steps, dtype=np.int64))
+        is_total = cells == bins.n_cells
+        assert draws[is_total].sum() == (bags[tree].tags % 16).sum() and bins.first_cell[3] not in cells
+        assert set(bins.slot[cells[~is_total]]) == set(growth._drawn_slots(tree, 0, np.arange(1))[0])
+
+
+def test_a_forest_does_not_depend_on_how_many_nodes_are_counted_at_once(coded, monkeypatch):
+    bins, rows = coded
+    growth = ForestGrowth(bins, dict.fromkeys([0, 1, 3], 1.0), max_depth=9, min_leaf_rows=2)
+    state = growth._bootstrap(range(5), rows)
+    for depth in range(3):
+        levels = growth._choose(depth, growth._count(depth, state))
+        routes = {tree: (level.splits, level.is_open) for tree, level, _ in levels}
+        state = growth._descend(SimpleNamespace(value=routes), state)
+    at_once = list(growth._count(3, state))
+    monkeypatch.setattr("redtag.learning.forest._CELLS_PER_STEP", 2 * bins.n_cells)
+    assert max(len(bag.nodes) for bag in state[1].values()) > 2
+    np.testing.assert_equal(list(growth._count(3, state)), at_once)
+
+
+def test_forests_per_fold_leave_mllib_at_fewer_rows_than_a_single_forest(training, monkeypatch):
+    monkeypatch.setattr("redtag.learning.training.MAX_MLLIB_FOLD_ROWS", N_VISITS - 1)
+    forest = Forest(Sizes(trees=2, tree_depth=2))
+    assert all(member.binned for member in training.fit_per_fold(forest).members)
+    assert not training.fit(forest).members[0].binned
+
+
 def test_a_large_forest_learns_from_every_row_and_is_saved_whole(spark, ward, large, out):
     forest = large.fit(Forest(Sizes(trees=60, tree_depth=8)))
     assert large._binned_rows().blocks.map(lambda block: len(block.classes)).sum() == N_VISITS
@@ -164,6 +197,13 @@ def test_a_forest_frees_the_shuffled_counts_of_each_level(spark, coded, monkeypa
     assert len(set(freed)) == 3
 
 
+def test_a_forest_keeps_its_rows_uncompressed_between_levels(spark, coded, monkeypatch):
+    (bins, rows), levels = coded, []
+    monkeypatch.setattr(RDD, "persist", lambda state, level: levels.append(level) or state)
+    ForestGrowth(bins, dict.fromkeys([0, 1, 3], 1.0), max_depth=2, min_leaf_rows=2).grow(in_blocks(spark, rows), [0])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
 def test_large_forests_leave_out_different_folds_and_find_the_telling_words(large):
     forest = large.fit_per_fold(Forest(Sizes(trees=40, tree_depth=4)))
     shares = [member.parts[0].featureImportances.toArray() for member in forest.members]
