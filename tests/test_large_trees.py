@@ -190,6 +190,22 @@ def test_boosted_trees_do_not_depend_on_how_rows_are_spread_over_tasks(spark, co
     assert len(trees) == 6 and growth.grow(subdivided(in_blocks(spark, rows), 2)) == trees
 
 
+def test_folds_boosted_together_get_the_trees_of_their_own_rows_alone(spark, coded, monkeypatch):
+    bins, rows = coded
+    growth = BoostedGrowth(bins, [0, 1, 3], Sizes(boosting_steps=3, boosting_depth=3))
+    parts = [Block(*(values[..., rows.folds != fold] for values in rows)) for fold in range(3)]
+    apart = [growth.grow(spark.sparkContext.parallelize([part], 1)) for part in parts]
+    monkeypatch.setattr("redtag.learning.boosting._STEPS_PER_LINEAGE", 2)
+    assert growth.grow_without(subdivided(in_blocks(spark, rows), 2), range(3)) == apart and apart[0] != apart[1]
+
+
+def test_boosting_per_fold_takes_one_job_per_level_for_all_folds(large, monkeypatch):
+    jobs, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda sums, add: jobs.append(add) or reduce(sums, add))
+    model = large.fit_per_fold(Boosting(Sizes(boosting_steps=2, boosting_depth=2)))
+    assert len(jobs) == 4 and [member.parts[0].getNumTrees for member in model.members] == [8] * 3
+
+
 def test_a_forest_frees_the_shuffled_counts_of_each_level(spark, coded, monkeypatch):
     (bins, rows), freed = coded, []
     monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda counts: freed.append(counts.id()))
