@@ -15,7 +15,7 @@ from redtag.learning.candidates import EVALUATION_SIZES, PRODUCTION_SIZES, Boost
 from redtag.learning.explain import word_importances
 from redtag.learning.forest import ForestGrowth
 from redtag.learning.model import TriageModel
-from redtag.learning.training import TrainingSet, deal, out_of_fold
+from redtag.learning.training import TrainingSet, _takes_many_jobs, deal, out_of_fold
 from redtag.llm.workers import prepare_workers
 from redtag.operators.frames import derive
 from redtag.plans import selection
@@ -256,3 +256,12 @@ def test_large_tree_models_are_cross_validated_on_every_row(ward, large, caplog)
     for rows in by_model.values():
         assert sorted(rows.encounter_id) == list(range(N_VISITS))
         assert (rows[list(PROBABILITIES)].to_numpy().argmax(axis=1) == rows.encounter_id % 4).mean() >= 0.7
+
+
+def test_long_boosting_is_cross_validated_on_binned_rows_however_few_they_are(ward, monkeypatch):
+    assert all(_takes_many_jobs([Boosting(sizes)]) for sizes in (PRODUCTION_SIZES, EVALUATION_SIZES))
+    monkeypatch.setattr("redtag.learning.training.MAX_MLLIB_BOOSTING_LEVELS", 3)
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    rows = out_of_fold(ward, [Boosting(Sizes(boosting_steps=2, boosting_depth=2))], [], n_folds=2).toPandas()
+    assert sorted(rows.encounter_id) == list(range(N_VISITS))
+    assert (rows[list(PROBABILITIES)].to_numpy().argmax(axis=1) == rows.encounter_id % 4).mean() >= 0.8
