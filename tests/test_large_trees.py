@@ -16,6 +16,7 @@ from redtag.learning.explain import word_importances
 from redtag.learning.forest import ForestGrowth
 from redtag.learning.model import TriageModel
 from redtag.learning.training import TrainingSet, _takes_many_jobs, deal, out_of_fold
+from redtag.learning.trees import TreeEnsemble
 from redtag.llm.workers import prepare_workers
 from redtag.operators.frames import derive
 from redtag.plans import selection
@@ -265,3 +266,28 @@ def test_long_boosting_is_cross_validated_on_binned_rows_however_few_they_are(wa
     rows = out_of_fold(ward, [Boosting(Sizes(boosting_steps=2, boosting_depth=2))], [], n_folds=2).toPandas()
     assert sorted(rows.encounter_id) == list(range(N_VISITS))
     assert (rows[list(PROBABILITIES)].to_numpy().argmax(axis=1) == rows.encounter_id % 4).mean() >= 0.8
+
+
+@pytest.fixture
+def scoring_tasks(monkeypatch):
+    """The number of tasks of each scoring by binned trees, when the ward is taken for a large table."""
+    tasks, transform = [], TreeEnsemble._transform
+
+    def counting(model, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return transform(model, rows)
+
+    monkeypatch.setattr(TreeEnsemble, "_transform", counting)
+    monkeypatch.setattr("redtag.learning.training.MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.setattr("redtag.learning.training.ROWS_PER_FIT_TASK", 150)
+    return tasks
+
+
+def test_calibration_scores_in_as_many_tasks_as_its_rows_need(ward, scoring_tasks, monkeypatch):
+    training = TrainingSet(ward, [])
+    members = training.fit(Forest(Sizes(trees=10, tree_depth=3)), calibrated=True).members
+    assert scoring_tasks == [2] * 3
+    monkeypatch.setattr("redtag.learning.training.ROWS_PER_SCORING_TASK", 50)
+    spread = training._calibrate(members)
+    assert scoring_tasks[3:] == [6] * 3
+    np.testing.assert_allclose(*([member.sigmoids for member in some] for some in (members, spread)), rtol=1e-9)
