@@ -22,6 +22,7 @@ from redtag.operators.frames import derive
 from redtag.plans import selection
 from redtag.schema import CLASSES, PROBABILITIES
 from redtag.sources.documents import publish_document
+from redtag.sources.storage import checkpointed
 from redtag.sources.tables import read_train
 from tests.support import tuples, write_tables
 
@@ -291,3 +292,11 @@ def test_calibration_scores_in_as_many_tasks_as_its_rows_need(ward, scoring_task
     spread = training._calibrate(members)
     assert scoring_tasks[3:] == [6] * 3
     np.testing.assert_allclose(*([member.sigmoids for member in some] for some in (members, spread)), rtol=1e-9)
+
+
+def test_candidates_score_every_held_out_row_in_few_tasks(ward, scoring_tasks):
+    sizes = Sizes(trees=2, tree_depth=1, boosting_steps=1, boosting_depth=1)
+    decided = out_of_fold(checkpointed(ward.repartition(5)), [Forest(sizes), Boosting(sizes)], [], n_folds=2)
+    assert scoring_tasks == [2] * 4
+    expected = [(name, visit) for name in ("boosting", "forest") for visit in range(N_VISITS)]
+    assert sorted(tuples(decided, "model_name", "encounter_id")) == expected
